@@ -49,19 +49,21 @@ def position_key(lat: Column, lon: Column) -> Column:
     return F.struct(microdegrees(lat).alias("lat_e6"), microdegrees(lon).alias("lon_e6"))
 
 
-def is_on_route(lat: Column = F.col("lat"), lon: Column = F.col("lon"), keys: Column = F.col("point_keys")) -> Column:
+def is_on_route(lat: str = "lat", lon: str = "lon", keys: str = "point_keys") -> Column:
     """Position equals one of the next station's valid points at microdegree precision."""
-    return F.coalesce(F.array_contains(keys, position_key(lat, lon)), F.lit(False))
+    return F.coalesce(F.array_contains(F.col(keys), position_key(F.col(lat), F.col(lon))), F.lit(False))
 
 
-def is_overspeed(speed: Column = F.col("speed_kmh"), limit: Column = F.col("max_speed")) -> Column:
+def is_overspeed(speed: str = "speed_kmh", limit: str = "max_speed") -> Column:
     """Speed strictly above the limit. Spark orders NaN above every number, so exclude it."""
-    return F.coalesce((speed > limit) & ~F.isnan(speed), F.lit(False))
+    s = F.col(speed)
+    return F.coalesce((s > F.col(limit)) & ~F.isnan(s), F.lit(False))
 
 
-def is_harsh_brake(accel: Column = F.col("acceleration_ms2"), threshold: float = HARSH_BRAKE_THRESHOLD) -> Column:
+def is_harsh_brake(accel: str = "acceleration_ms2", threshold: float = HARSH_BRAKE_THRESHOLD) -> Column:
     """Acceleration strictly below the threshold, in the unit the trackers send."""
-    return F.coalesce((accel < F.lit(threshold)) & ~F.isnan(accel), F.lit(False))
+    a = F.col(accel)
+    return F.coalesce((a < F.lit(threshold)) & ~F.isnan(a), F.lit(False))
 
 
 def event_type(threshold: float = HARSH_BRAKE_THRESHOLD) -> Column:

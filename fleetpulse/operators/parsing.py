@@ -71,12 +71,14 @@ REQUIRED_LIVE_FIELDS = (
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ("not_object", "missing_field", "bad_id", "bad_station", "bad_number", "bad_timestamp")
 
-# Broker coordinates carried next to the parsed columns for ordering and audits.
-BROKER_COLUMNS = [F.col("timestamp").alias("broker_ts"), F.col("value")]
-
-
 def _parsed(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*KEY_COLUMNS, *BROKER_COLUMNS, payload_fields(F.col("value")).alias("p"))
+    """Key columns, broker time and payload text (kept for ordering and audits), parsed payload."""
+    return bronze.select(
+        *KEY_COLUMNS,
+        F.col("timestamp").alias("broker_ts"),
+        "value",
+        payload_fields(F.col("value")).alias("p"),
+    )
 
 
 def lenient_fields(p: Column, obj: Column, prefix: str = "") -> list[Column]:
