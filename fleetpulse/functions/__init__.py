@@ -9,6 +9,7 @@ from fleetpulse.functions.json_fields import (
     coerce_measure,
     is_json_object,
     is_present,
+    kind,
     payload_fields,
 )
 from fleetpulse.functions.numbers import microdegrees, round_half_even_2
@@ -23,6 +24,7 @@ __all__ = [
     "coerce_measure",
     "is_json_object",
     "is_present",
+    "kind",
     "iso_utc_text",
     "microdegrees",
     "parse_iso_instant",

@@ -49,68 +49,64 @@ _DECIMAL_TEXT = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|
 def payload_fields(text: Column) -> Column:
     """Parse payload text once into a struct of variant fields.
 
-    Malformed text fills ``_corrupt_record``; empty or null text gives null.
+    Text that is not one JSON object (malformed, an array, a scalar, ``null``)
+    fills ``_corrupt_record`` and leaves every field null; empty or null text
+    gives a null struct.
     """
     return F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-    )
+def is_json_object(parsed: Column) -> Column:
+    """True when the parsed text was one well-formed JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
 
 
 def kind(field: Column) -> Column:
-    """The JSON kind of a variant field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID, ..."""
+    """The JSON kind of a variant field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID, ...
+
+    Computing it is the costly part of field access; callers compute each kind once
+    into its own column and pass that column to the accessors below.
+    """
     return F.schema_of_variant(field)
 
 
-def is_present(field: Column) -> Column:
+def is_present(k: Column) -> Column:
     """Field exists and is not JSON null."""
-    k = kind(field)
     return k.isNotNull() & (k != "VOID")
 
 
-def _is_integer(field: Column) -> Column:
-    return kind(field).isin(*_INTEGER_KINDS)
-
-
-def _is_number(field: Column) -> Column:
-    k = kind(field)
-    return k.isin(*_INTEGER_KINDS) | (k == "DOUBLE") | (k == "FLOAT") | k.startswith("DECIMAL")
+def _is_integer(k: Column) -> Column:
+    return k.isin(*_INTEGER_KINDS)
 
 
-def _is_string(field: Column) -> Column:
-    return kind(field) == "STRING"
+def _is_number(k: Column) -> Column:
+    return k.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def _try_cast(col: Column, to: str) -> Column:
-    return col.try_cast(to)
+def _is_string(k: Column) -> Column:
+    return k == "STRING"
 
 
-def as_string(field: Column) -> Column:
+def as_string(field: Column, k: Column) -> Column:
     """The text of a JSON string field, verbatim; null for any other kind."""
-    return F.when(_is_string(field), field.cast("string"))
+    return F.when(_is_string(k), field.cast("string"))
 
 
-def as_exact_int(field: Column) -> Column:
+def as_exact_int(field: Column, k: Column) -> Column:
     """A JSON integer without fraction or exponent that fits in 32 bits, else null."""
-    return F.when(_is_integer(field), _try_cast(field, "int"))
+    return F.when(_is_integer(k), field.try_cast("int"))
 
 
-def as_double(field: Column) -> Column:
+def as_double(field: Column, k: Column) -> Column:
     """A JSON number (bare NaN and Infinity included) as a double, else null."""
-    return F.when(_is_number(field), _try_cast(field, "double"))
+    return F.when(_is_number(k), field.try_cast("double"))
 
 
 def _stripped_text(field: Column) -> Column:
     return F.regexp_replace(field.cast("string"), r"^\s+|\s+$", "")
 
 
-def coerce_id(field: Column) -> Column:
+def coerce_id(field: Column, k: Column) -> Column:
     """Live-path id coercion.
 
     A JSON number is truncated toward zero; a string holding an integer (white
@@ -118,20 +114,18 @@ def coerce_id(field: Column) -> Column:
     NaN, or other text gives null.
     """
     text = _stripped_text(field)
-    return (
-        F.when(_is_number(field), _try_cast(_try_cast(field, "double"), "int"))
-        .when(_is_string(field) & text.rlike(_INT_TEXT), _try_cast(text, "int"))
+    return F.when(_is_number(k), field.try_cast("double").try_cast("int")).when(
+        _is_string(k) & text.rlike(_INT_TEXT), text.try_cast("int")
     )
 
 
-def coerce_measure(field: Column) -> Column:
+def coerce_measure(field: Column, k: Column) -> Column:
     """Live-path measure coercion.
 
     A JSON number, or a string holding a decimal number, NaN or infinity (white
     space allowed), as a double; anything else gives null.
     """
     text = _stripped_text(field)
-    return (
-        F.when(_is_number(field), _try_cast(field, "double"))
-        .when(_is_string(field) & text.rlike(_DECIMAL_TEXT), _try_cast(text, "double"))
+    return F.when(_is_number(k), field.try_cast("double")).when(
+        _is_string(k) & text.rlike(_DECIMAL_TEXT), text.try_cast("double")
     )

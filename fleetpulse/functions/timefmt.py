@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or one space, time with up to six fraction digits, optional offset.
 ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -21,8 +20,9 @@ def parse_iso_instant(text: Column) -> Column:
     an offset ``Z``, ``+hh:mm`` or ``-hh:mm``; no offset means UTC. Impossible
     dates or times (hour 29, February 30) give null.
     """
-    normal = F.regexp_replace(text, ISO_INSTANT, "$1T$2$4")
-    with_zone = F.when(normal.rlike(_HAS_OFFSET), normal).otherwise(F.concat(normal, F.lit("Z")))
+    # Once the pattern matched, an offset is a trailing 'Z' or a sign six characters from the end.
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 

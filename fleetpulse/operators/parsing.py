@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json_fields import (
+    WIRE_FIELDS,
     as_double,
     as_exact_int,
     as_string,
@@ -25,6 +26,7 @@ from fleetpulse.functions.json_fields import (
     coerce_measure,
     is_json_object,
     is_present,
+    kind,
     payload_fields,
 )
 from fleetpulse.functions.timefmt import parse_iso_instant
@@ -71,42 +73,53 @@ REQUIRED_LIVE_FIELDS = (
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ("not_object", "missing_field", "bad_id", "bad_station", "bad_number", "bad_timestamp")
 
+def _kind_col(name: str) -> str:
+    return f"_k_{name}"
+
+
 def _parsed(bronze: DataFrame) -> DataFrame:
-    """Key columns, broker time and payload text (kept for ordering and audits), parsed payload."""
-    return bronze.select(
+    """Key columns, broker time, payload text, the parsed payload and each field's JSON kind.
+
+    Two projections: the parse, then one kind per field. Later expressions refer
+    to the kind columns, so each kind is computed once per row (Catalyst does not
+    inline a costly expression into several consumers).
+    """
+    parsed = bronze.select(
         *KEY_COLUMNS,
         F.col("timestamp").alias("broker_ts"),
         "value",
         payload_fields(F.col("value")).alias("p"),
     )
+    return parsed.select("*", *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in WIRE_FIELDS])
 
 
-def lenient_fields(p: Column, obj: Column, prefix: str = "") -> list[Column]:
-    """Lenient typed columns from a parsed payload struct; all null unless ``obj``."""
+def _field(name: str) -> tuple[Column, Column]:
+    return F.col("p")[name], F.col(_kind_col(name))
 
-    def keep(c: Column, name: str) -> Column:
-        return F.when(obj, c).alias(prefix + name)
 
+def lenient_fields(prefix: str = "") -> list[Column]:
+    """Lenient typed columns from ``_parsed`` rows.
+
+    A field keeps its value only when it has the declared JSON kind; a payload
+    that is not an object has no fields, so all its columns are null.
+    """
     return [
-        keep(as_string(p["event_id"]), "event_id"),
-        keep(as_exact_int(p["bus_id"]), "bus_id"),
-        keep(as_exact_int(p["driver_id"]), "driver_id"),
-        keep(as_exact_int(p["next_station"]), "next_station"),
-        keep(parse_iso_instant(as_string(p["timestamp"])), "event_ts"),
-        keep(as_double(p["lat"]), "lat"),
-        keep(as_double(p["lon"]), "lon"),
-        keep(as_double(p["speed_kmh"]), "speed_kmh"),
-        keep(as_double(p["acceleration_ms2"]), "acceleration_ms2"),
-        keep(parse_iso_instant(as_string(p["ingestion_ts"])), "ingestion_ts"),
+        as_string(*_field("event_id")).alias(prefix + "event_id"),
+        as_exact_int(*_field("bus_id")).alias(prefix + "bus_id"),
+        as_exact_int(*_field("driver_id")).alias(prefix + "driver_id"),
+        as_exact_int(*_field("next_station")).alias(prefix + "next_station"),
+        parse_iso_instant(as_string(*_field("timestamp"))).alias(prefix + "event_ts"),
+        as_double(*_field("lat")).alias(prefix + "lat"),
+        as_double(*_field("lon")).alias(prefix + "lon"),
+        as_double(*_field("speed_kmh")).alias(prefix + "speed_kmh"),
+        as_double(*_field("acceleration_ms2")).alias(prefix + "acceleration_ms2"),
+        parse_iso_instant(as_string(*_field("ingestion_ts"))).alias(prefix + "ingestion_ts"),
     ]
 
 
 def parse_lenient(bronze: DataFrame) -> DataFrame:
     """Lenient parse of bronze rows: ``LENIENT_COLUMNS`` plus ``broker_ts`` and ``value``."""
-    parsed = _parsed(bronze)
-    p = F.col("p")
-    obj = is_json_object(F.col("value"), p)
-    return parsed.select(*KEY_COLUMNS, *lenient_fields(p, obj), "broker_ts", "value")
+    return _parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(), "broker_ts", "value")
 
 
 def parse_events_lenient(bronze: DataFrame) -> DataFrame:
@@ -124,26 +137,25 @@ def strict_outcomes(bronze: DataFrame, station_dim: DataFrame, with_lenient: boo
     returns the lenient columns, prefixed ``l_``, from the same single parse.
     """
     parsed = _parsed(bronze)
-    p = F.col("p")
     present = F.lit(True)
     for name in REQUIRED_LIVE_FIELDS:
-        present = present & is_present(p[name])
+        present = present & is_present(F.col(_kind_col(name)))
     typed = parsed.select(
         *KEY_COLUMNS,
         "broker_ts",
         "value",
-        is_json_object(F.col("value"), p).alias("_object"),
+        is_json_object(F.col("p")).alias("_object"),
         present.alias("_present"),
-        as_string(p["event_id"]).alias("event_id"),
-        coerce_id(p["bus_id"]).alias("bus_id"),
-        coerce_id(p["driver_id"]).alias("driver_id"),
-        as_exact_int(p["next_station"]).alias("next_station"),
-        parse_iso_instant(as_string(p["timestamp"])).alias("event_ts"),
-        as_double(p["lat"]).alias("lat"),
-        as_double(p["lon"]).alias("lon"),
-        coerce_measure(p["speed_kmh"]).alias("speed_kmh"),
-        coerce_measure(p["acceleration_ms2"]).alias("acceleration_ms2"),
-        *(lenient_fields(p, is_json_object(F.col("value"), p), "l_") if with_lenient else []),
+        as_string(*_field("event_id")).alias("event_id"),
+        coerce_id(*_field("bus_id")).alias("bus_id"),
+        coerce_id(*_field("driver_id")).alias("driver_id"),
+        as_exact_int(*_field("next_station")).alias("next_station"),
+        parse_iso_instant(as_string(*_field("timestamp"))).alias("event_ts"),
+        as_double(*_field("lat")).alias("lat"),
+        as_double(*_field("lon")).alias("lon"),
+        coerce_measure(*_field("speed_kmh")).alias("speed_kmh"),
+        coerce_measure(*_field("acceleration_ms2")).alias("acceleration_ms2"),
+        *(lenient_fields("l_") if with_lenient else []),
     )
     joined = typed.join(
         F.broadcast(station_dim),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import classify, envelopes, parsing, quality, route, status
 from fleetpulse.session import use_utc
-from fleetpulse.sources.tables import read_table
+from fleetpulse.sources.tables import read_table, spread
 
 MESSAGES = "bus_messages"
 ROUTE_DOCS = "route_docs"
@@ -35,7 +35,7 @@ class Feed:
     # Inputs.
     @cached_property
     def messages(self) -> DataFrame:
-        return self.table(MESSAGES)
+        return spread(self.table(MESSAGES))
 
     @cached_property
     def route_docs(self) -> DataFrame:
