@@ -16,7 +16,7 @@ and Catalyst prunes fields nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,3 +129,15 @@ def coerce_measure(field: Column, k: Column) -> Column:
     return F.when(_is_number(k), field.try_cast("double")).when(
         _is_string(k) & text.rlike(_DECIMAL_TEXT), text.try_cast("double")
     )
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep filters on these columns from being rewritten into their defining expressions.
+
+    Catalyst pushes a filter through a projection by substituting each column's
+    expression, so a later ``where(event_ts IS NOT NULL)`` would re-run the JSON
+    parse inside the filter, once per reference, before any repartition. Passing
+    the rows through ``inline(array(struct(...)))`` makes them generator output,
+    which filters cannot be pushed beneath; the parse then runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

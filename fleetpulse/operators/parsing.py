@@ -24,6 +24,7 @@ from fleetpulse.functions.json_fields import (
     as_string,
     coerce_id,
     coerce_measure,
+    fence,
     is_json_object,
     is_present,
     kind,
@@ -119,7 +120,7 @@ def lenient_fields(prefix: str = "") -> list[Column]:
 
 def parse_lenient(bronze: DataFrame) -> DataFrame:
     """Lenient parse of bronze rows: ``LENIENT_COLUMNS`` plus ``broker_ts`` and ``value``."""
-    return _parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(), "broker_ts", "value")
+    return fence(_parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(), "broker_ts", "value"))
 
 
 def parse_events_lenient(bronze: DataFrame) -> DataFrame:
@@ -157,6 +158,7 @@ def strict_outcomes(bronze: DataFrame, station_dim: DataFrame, with_lenient: boo
         coerce_measure(*_field("acceleration_ms2")).alias("acceleration_ms2"),
         *(lenient_fields("l_") if with_lenient else []),
     )
+    typed = fence(typed)
     joined = typed.join(
         F.broadcast(station_dim),
         typed["next_station"] == station_dim["station_id"],
