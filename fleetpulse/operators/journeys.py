@@ -22,7 +22,7 @@ def station_arrivals(labelled: DataFrame, gap_seconds: float = VISIT_GAP_SECONDS
         "bus_id", F.col("next_station").alias("station_id"), "event_ts", "partition", "offset", "topic"
     )
     order = ["event_ts", "topic", "partition", "offset"]
-    paired = with_previous(at_station, ["bus_id", "station_id"], order, ["event_ts"])
+    paired = with_previous(at_station, ["bus_id", "station_id"], order, ["event_ts"], keep_slice=True)
     starts = F.col("prev_event_ts").isNull() | (
         seconds_between(F.col("event_ts"), F.col("prev_event_ts")) > gap_seconds
     )
@@ -66,7 +66,7 @@ def headway_by_station(arrivals: DataFrame) -> DataFrame:
 
 def _label_runs(status: DataFrame, label: str, min_rows: int) -> DataFrame:
     flagged = F.col("event_type") == F.lit(label)
-    paired = with_previous(status, ["bus_id"], ["event_ts"], ["event_type"])
+    paired = with_previous(status, ["bus_id"], ["event_ts"], ["event_type"], keep_slice=True)
     starts = flagged & ~F.coalesce(F.col("prev_event_type") == F.lit(label), F.lit(False))
     runs = with_run_start(paired, ["bus_id"], ["event_ts"], starts).where(flagged)
     agg = runs.groupBy("bus_id", "run_start").agg(

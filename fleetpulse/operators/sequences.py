@@ -9,7 +9,15 @@ These helpers cut each key's sequence into time slices (one hour by default).
 Window functions run per (key, slice), so a hot bus spreads over all its hours.
 The only cross-slice information - the last row of the previous non-empty
 slice, or the latest run start before a slice - comes from a per-(key, slice)
-summary table whose size depends on the time span, not on the data volume.
+summary whose size depends on the time span, not on the data volume.
+
+The rows are hash-partitioned once on (key, slice). The in-slice window and the
+slice summary both read that one exchange: the summary keeps whole rows (every
+column), so after column pruning both branches still ask for the same exchange
+and Spark reuses it. The input is computed once; only the small summary is
+shuffled again.
+Helpers can hand the slice column on (``keep_slice=True``) so a following helper
+reuses the same partitioning instead of shuffling the rows a second time.
 """
 
 from __future__ import annotations
@@ -22,13 +30,38 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timefmt import utc_floor
 
 SLICE_SECONDS = 3600
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def _join_on_slice(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of rows to their slice summary with null-safe key equality.
+
+    A plain equi-join makes Catalyst add ``key IS NOT NULL`` to the summary side,
+    which makes that side's exchange differ from the rows' exchange and defeats
+    its reuse; ``<=>`` infers no such filter (and keeps a null key as a group).
+    """
+    renamed = summary.select(*[F.col(c).alias(f"_r{c}") for c in [*keys, SLICE]], *[
+        c for c in summary.columns if c not in (*keys, SLICE)
+    ])
+    cond = None
+    for c in [*keys, SLICE]:
+        eq = rows[c].eqNullSafe(renamed[f"_r{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond, "left").drop(*[f"_r{c}" for c in [*keys, SLICE]])
+
+
+def sliced(df: DataFrame, keys: Sequence[str], slice_by: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Rows with their time slice, hash-partitioned on (keys, slice); a no-op if already sliced."""
+    if SLICE in df.columns:
+        return df
+    with_slice = df.withColumn(SLICE, utc_floor(F.col(slice_by), slice_seconds))
+    return with_slice.repartition(*keys, SLICE)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,6 +69,7 @@ def with_previous(
     carry: Sequence[str],
     slice_by: str | None = None,
     slice_seconds: int = SLICE_SECONDS,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Adds ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of the same key.
 
@@ -43,31 +77,27 @@ def with_previous(
     ``order`` column, a timestamp) defines the time slices and must be
     non-decreasing along ``order``.
     """
-    slice_col = slice_by or order[0]
     keys = list(keys)
-    sliced = df.withColumn(_SLICE, utc_floor(F.col(slice_col), slice_seconds))
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*_order_cols(order))
-    sliced = sliced.withColumn("_rn", F.row_number().over(in_slice))
+    rows = sliced(df, keys, slice_by or order[0], slice_seconds)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*_order_cols(order))
+    rows = rows.withColumn("_rn", F.row_number().over(in_slice))
     for c in carry:
-        sliced = sliced.withColumn(f"_in_prev_{c}", F.lag(c).over(in_slice))
+        rows = rows.withColumn(f"_in_prev_{c}", F.lag(c).over(in_slice))
 
-    last_row = F.struct(*[F.col(c) for c in order])
-    tails = sliced.groupBy(*keys, _SLICE).agg(
-        *[F.max_by(F.col(c), last_row).alias(f"_tail_{c}") for c in carry]
-    )
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    tails = tails.select(
-        *keys,
-        _SLICE,
-        *[F.lag(f"_tail_{c}").over(across).alias(f"_edge_{c}") for c in carry],
-    )
-    joined = sliced.join(tails, on=[*keys, _SLICE], how="left")
+    whole_row = F.struct(*[F.col(c) for c in rows.columns if c != "_rn" and not c.startswith("_in_prev_")])
+    last = rows.groupBy(*keys, SLICE).agg(F.max_by(whole_row, F.struct(*[F.col(c) for c in order])).alias("_last"))
+    tails = last.select(*keys, SLICE, *[F.col(f"_last.{c}").alias(f"_tail_{c}") for c in carry])
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    edges = tails.select(*keys, SLICE, *[F.lag(f"_tail_{c}").over(across).alias(f"_edge_{c}") for c in carry])
+
+    joined = _join_on_slice(rows, edges, keys)
     first = F.col("_rn") == 1
-    out = joined
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_edge_{c}")).otherwise(F.col(f"_in_prev_{c}")))
-    drop = ["_rn", _SLICE] + [f"_in_prev_{c}" for c in carry] + [f"_edge_{c}" for c in carry]
-    return out.drop(*drop)
+        joined = joined.withColumn(f"prev_{c}", F.when(first, F.col(f"_edge_{c}")).otherwise(F.col(f"_in_prev_{c}")))
+    drop = ["_rn"] + [f"_in_prev_{c}" for c in carry] + [f"_edge_{c}" for c in carry]
+    if not keep_slice:
+        drop.append(SLICE)
+    return joined.drop(*drop)
 
 
 def with_run_start(
@@ -81,24 +111,23 @@ def with_run_start(
     """Adds ``run_start``: the ``order[0]`` value of the latest row at or before this one
     (same key) where ``is_start`` holds; null before the key's first start.
     """
-    slice_col = slice_by or order[0]
     keys = list(keys)
     ts = order[0]
-    marked = df.withColumn(_SLICE, utc_floor(F.col(slice_col), slice_seconds)).withColumn(
-        "_start_at", F.when(is_start, F.col(ts))
-    )
+    rows = sliced(df, keys, slice_by or ts, slice_seconds).withColumn("_start_at", F.when(is_start, F.col(ts)))
     upto_here = (
-        Window.partitionBy(*keys, _SLICE)
+        Window.partitionBy(*keys, SLICE)
         .orderBy(*_order_cols(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    marked = marked.withColumn("_start_in", F.max("_start_at").over(upto_here))
-    per_slice = marked.groupBy(*keys, _SLICE).agg(F.max("_start_at").alias("_slice_start"))
-    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.select(*keys, _SLICE, F.max("_slice_start").over(before).alias("_carried_start"))
-    joined = marked.join(per_slice, on=[*keys, _SLICE], how="left")
+    whole_row = F.struct(*[F.col(c) for c in rows.columns])
+    per_slice = rows.groupBy(*keys, SLICE).agg(F.max_by(whole_row, F.col("_start_at")).alias("_last"))
+    per_slice = per_slice.select(*keys, SLICE, F.col("_last._start_at").alias("_slice_start"))
+    rows = rows.withColumn("_start_in", F.max("_start_at").over(upto_here))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(*keys, SLICE, F.max("_slice_start").over(before).alias("_carried_start"))
+    joined = _join_on_slice(rows, carried, keys)
     return joined.withColumn("run_start", F.coalesce("_start_in", "_carried_start")).drop(
-        _SLICE, "_start_at", "_start_in", "_carried_start"
+        SLICE, "_start_at", "_start_in", "_carried_start"
     )
 
 
