@@ -66,7 +66,20 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     return version
 
 
+PARTITION_OVERWRITE_CONF = "spark.sql.sources.partitionOverwriteMode"
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
-    """Replace the partitions of ``name`` present in ``df``; keep all others."""
-    columns = df.sparkSession.table(name).columns
-    df.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    """Replace the partitions of ``name`` present in ``df``; keep all others.
+
+    Catalog inserts take the overwrite mode from the session, so dynamic mode is
+    switched on for this write only and the previous setting restored after.
+    """
+    spark = df.sparkSession
+    columns = spark.table(name).columns
+    previous = spark.conf.get(PARTITION_OVERWRITE_CONF)
+    spark.conf.set(PARTITION_OVERWRITE_CONF, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(PARTITION_OVERWRITE_CONF, previous)

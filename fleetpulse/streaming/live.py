@@ -269,6 +269,9 @@ def stream_late_row_drops(
 ) -> DataFrame:
     """Events an event-time stream drops behind its watermark, listed with their bus's total.
 
+    ``behind_seconds`` is how far the event lies behind the newest event time of
+    earlier micro-batches; every listed row is more than the delay behind.
+
     The watermark of micro-batch ``N`` is the greatest event time of batches
     before ``N`` minus the delay, kept in a per-batch log so a replayed batch
     sees the same watermark. Rows behind it are written to the drop log; the
@@ -285,11 +288,18 @@ def stream_late_row_drops(
                 earlier = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_event_ts")).first()[0]
             except Exception:
                 earlier = None
-            mark = F.lit(earlier).cast("timestamp") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+            newest = F.lit(earlier).cast("timestamp")
+            mark = newest - F.expr(f"INTERVAL {delay_seconds} SECONDS")
             late = F.lit(earlier is not None) & (F.col("event_ts") < mark)
             drops.write(
                 labelled.where(late).select(
-                    "topic", "partition", "offset", "bus_id", "event_ts", mark.alias("watermark")
+                    "topic",
+                    "partition",
+                    "offset",
+                    "bus_id",
+                    "event_ts",
+                    mark.alias("watermark"),
+                    newest.alias("newest_earlier_ts"),
                 ),
                 batch_id,
             )
@@ -314,7 +324,7 @@ def stream_late_row_drops(
         "offset",
         "event_ts",
         "watermark",
-        ((F.unix_micros("watermark") - F.unix_micros("event_ts")) / 1_000_000.0).alias("behind_seconds"),
+        ((F.unix_micros("newest_earlier_ts") - F.unix_micros("event_ts")) / 1_000_000.0).alias("behind_seconds"),
         "bus_dropped",
     )
 
