@@ -51,3 +51,23 @@ def partition_offset_summary(messages: DataFrame) -> DataFrame:
         "last_ts",
         (F.col("keyed") / F.col("messages")).alias("keyed_share"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition",
+       count(*) AS messages,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS offset_gaps,
+       min("timestamp") AS first_ts,
+       max("timestamp") AS last_ts,
+       count("key") / count(*) AS keyed_share
+FROM bus_messages
+GROUP BY topic, "partition"
+"""
+
+DECODED_ENVELOPES_SQL = """
+SELECT decode("key") AS "key", decode("value") AS "value", topic, "partition", "offset", "timestamp"
+FROM bus_messages
+"""

@@ -91,3 +91,38 @@ def attach_station(accepted_rows: DataFrame) -> DataFrame:
     return accepted_rows.select(
         "topic", "partition", "offset", "bus_id", "next_station", "station_name", "max_speed", "points"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+ROUTE_STATIONS_SQL = """
+WITH latest AS (
+    SELECT body FROM route_docs ORDER BY version DESC LIMIT 1
+), parsed AS (
+    SELECT from_json(body, '[{"name":"VARCHAR","lat":"DOUBLE","lon":"DOUBLE",
+        "previous":[{"lat":"DOUBLE","lon":"DOUBLE"}],"max_speed":"DOUBLE",
+        "avg_speed":"DOUBLE","zone":"VARCHAR"}]') AS stations
+    FROM latest
+), numbered AS (
+    SELECT CAST(generate_subscripts(stations, 1) - 1 AS INTEGER) AS station_id, unnest(stations) AS s
+    FROM parsed
+)
+SELECT station_id, s.name AS name, s.lat AS lat, s.lon AS lon, s.previous AS previous,
+       s.max_speed AS max_speed, s.avg_speed AS avg_speed, s.zone AS zone
+FROM numbered
+"""
+
+ROUTE_VALID_POINTS_SQL = """
+WITH stations AS (""" + ROUTE_STATIONS_SQL + """
+), points AS (
+    SELECT station_id, lat, lon, TRUE AS own FROM stations
+    UNION ALL
+    SELECT station_id, p.lat, p.lon, FALSE AS own
+    FROM (SELECT station_id, unnest(previous) AS p FROM stations)
+)
+SELECT station_id,
+       CAST(round(lat * 1000000) AS BIGINT) AS lat_e6,
+       CAST(round(lon * 1000000) AS BIGINT) AS lon_e6,
+       bool_or(own) AS is_station
+FROM points
+GROUP BY ALL
+"""

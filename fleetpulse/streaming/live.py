@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import classify, envelopes, metrics, parsing, quality, status
 from fleetpulse.operators.classify import CLASSIFIED_COLUMNS
+from fleetpulse.sources.tables import spread
 from fleetpulse.streaming.sinks import BatchLog, run_to_end, start_append_files, start_append_table
 
 REJECT_COLUMNS = [*parsing.KEY_COLUMNS, "value", "reason"]
@@ -89,7 +90,7 @@ def live_monitoring(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        outcomes = parsing.strict_outcomes(envelopes.decode_envelopes(batch), station_dim).persist()
+        outcomes = parsing.strict_outcomes(envelopes.decode_envelopes(spread(batch)), station_dim).persist()
         try:
             tables.quarantine.write(outcomes.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), batch_id)
             labelled = classify.label_events(parsing.accepted(outcomes))
@@ -282,7 +283,7 @@ def stream_late_row_drops(
     windows = BatchLog(f"{root}/window_partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        labelled = classify.labelled_events(envelopes.decode_envelopes(batch), station_dim).persist()
+        labelled = classify.labelled_events(envelopes.decode_envelopes(spread(batch)), station_dim).persist()
         try:
             try:
                 earlier = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_event_ts")).first()[0]
