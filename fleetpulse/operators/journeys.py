@@ -121,3 +121,13 @@ def derive_acceleration(kept_lenient: DataFrame) -> DataFrame:
         derived.alias("derived_accel"),
         F.col("acceleration_ms2").alias("reported_accel"),
     )
+
+
+def station_dwell_times(arrivals: DataFrame) -> DataFrame:
+    """Per station: visits and how long buses stayed (departure minus arrival of a visit)."""
+    dwell = seconds_between(F.col("departed_at"), F.col("arrived_at"))
+    return arrivals.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg(dwell).alias("mean_dwell_seconds"),
+        F.max(dwell).alias("max_dwell_seconds"),
+    )

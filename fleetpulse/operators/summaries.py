@@ -139,3 +139,17 @@ def approx_speed_quantiles_by_station(labelled: DataFrame, accuracy: int = QUANT
         F.col("q")[2].alias("p95"),
     )
 
+
+
+def zone_incident_rates(labelled: DataFrame) -> DataFrame:
+    """Per route zone of the next station: events, labels and incident rate.
+
+    The zone comes with the broadcast station lookup, so this is one map-side
+    combined aggregation; stations without a zone form the null zone.
+    """
+    agg = labelled.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("bus_id").alias("buses"),
+        *label_counts(),
+    )
+    return agg.withColumn("incident_rate", _incidents() / F.col("events"))

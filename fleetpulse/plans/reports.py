@@ -235,3 +235,11 @@ def derive_acceleration(spark: SparkSession, base: str) -> DataFrame:
 def gold_input(spark: SparkSession, base: str) -> DataFrame:
     feed = Feed(spark, base)
     return gold.gold_input(feed.silver, feed.station_dim, feed.roster)
+
+
+def station_dwell_times(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.station_dwell_times(journeys.station_arrivals(Feed(spark, base).labelled))
+
+
+def zone_incident_rates(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.zone_incident_rates(Feed(spark, base).labelled)

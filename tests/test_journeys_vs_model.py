@@ -150,3 +150,37 @@ def test_bus_silence_gaps_and_derived_acceleration(spark, scale):
         g = got_accel[k]
         assert (g is None and v is None) or (isinstance(g, float) and math.isnan(g) and math.isnan(v)) or g == v, (k, g, v)
 
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_dwell_times_and_zone_rates(spark, scale):
+    base = data_dir(scale)
+    visits = reports.station_arrivals(spark, base).select(
+        "station_id", F.unix_micros("arrived_at").alias("a"), F.unix_micros("departed_at").alias("d")
+    ).collect()
+    per_station = collections.defaultdict(list)
+    for v in visits:
+        per_station[v["station_id"]].append((v["d"] - v["a"]) / 1e6)
+    got = {r["station_id"]: r for r in reports.station_dwell_times(spark, base).collect()}
+    assert set(got) == set(per_station)
+    for st, dwell in per_station.items():
+        assert got[st]["visits"] == len(dwell)
+        assert math.isclose(got[st]["mean_dwell_seconds"], sum(dwell) / len(dwell), rel_tol=1e-12, abs_tol=1e-9)
+        assert got[st]["max_dwell_seconds"] == max(dwell)
+
+    route = model.stations(base)
+    zones = collections.defaultdict(lambda: collections.Counter())
+    buses = collections.defaultdict(set)
+    for ev in model.classified(base).values():
+        zone = route[ev["next_station"]].get("zone")
+        zones[zone][ev["event_type"]] += 1
+        buses[zone].add(ev["bus_id"])
+    got = {r["zone"]: r for r in reports.zone_incident_rates(spark, base).collect()}
+    assert set(got) == set(zones)
+    for zone, counts in zones.items():
+        row = got[zone]
+        assert row["events"] == sum(counts.values())
+        assert row["buses"] == len(buses[zone])
+        assert (row["normal"], row["overspeed"], row["harsh_brake"], row["off_route"]) == (
+            counts["NORMAL"], counts["OVERSPEED"], counts["HARSH_BRAKE"], counts["OFF_ROUTE"]
+        )
