@@ -53,7 +53,7 @@ def partition_offset_summary(messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as SQL for DuckDB (tables registered as views under their names), used to check the jobs.
 PARTITION_OFFSET_SUMMARY_SQL = """
 SELECT topic, "partition",
        count(*) AS messages,

@@ -93,7 +93,7 @@ def attach_station(accepted_rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as SQL for DuckDB (tables registered as views under their names), used to check the jobs.
 ROUTE_STATIONS_SQL = """
 WITH latest AS (
     SELECT body FROM route_docs ORDER BY version DESC LIMIT 1

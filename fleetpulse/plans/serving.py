@@ -46,9 +46,10 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
 def upsert_status_table(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Merge status rows into the table by (bus_id, event_ts); updates replace existing rows."""
     dated = _dated(updates)
-    touched = dated.select(STATUS_PARTITION).distinct()
+    # One value per UTC day the updates cover: a bounded list that prunes the scan to those partitions.
+    touched = [r[STATUS_PARTITION] for r in dated.select(STATUS_PARTITION).distinct().collect()]
     table = spark.read.schema(DATED_STATUS_SCHEMA).parquet(path)
-    existing = table.join(touched, on=STATUS_PARTITION, how="left_semi")
+    existing = table.where(F.col(STATUS_PARTITION).isin(touched))
     merged = _dated(status.merge_status(existing, dated)).checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         STATUS_PARTITION

@@ -1,4 +1,4 @@
-"""Readers for the feed and its reference tables, batch and streaming."""
+"""Readers for the feed and its dimension tables, batch and streaming."""
 
 from fleetpulse.sources.schemas import (
     ENVELOPE_SCHEMA,

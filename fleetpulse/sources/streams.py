@@ -46,10 +46,17 @@ def read_envelope_stream(
     """Broker records (key, value, topic, partition, offset, timestamp, timestampType).
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``, ...) the
-    Kafka source is used from the earliest offset unless told otherwise.
+    Kafka source is used from the earliest offset unless told otherwise. A topic
+    with few partitions would otherwise be read - and parsed - by as few tasks;
+    ``minPartitions`` defaults to the cluster's parallelism so offset ranges are
+    split across all cores.
     """
     if kafka is not None:
-        opts = {"startingOffsets": "earliest", **kafka}
+        opts = {
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **kafka,
+        }
         return spark.readStream.format("kafka").options(**opts).load().select(*ENVELOPE_SCHEMA.names)
     if folder is None:
         raise ValueError("either a folder or kafka options are required")
