@@ -32,10 +32,12 @@ from fleetpulse.streaming.sinks import BatchLog, run_to_end, start_append_files,
 REJECT_COLUMNS = [*parsing.KEY_COLUMNS, "value", "reason"]
 
 
-def resolve_status(prior: DataFrame | None, logged: DataFrame) -> DataFrame:
-    """The status table: prior rows overwritten by the stream's rows, latest message per key."""
-    stream_rows = logged.select(*status.STATUS_COLUMNS, "broker_ts", "partition", "offset", F.lit(1).alias("_rank"))
-    rows = stream_rows
+VERSION_COLUMNS = ["_rank", "broker_ts", "partition", "offset"]
+
+
+def _versioned(prior: DataFrame | None, logged: DataFrame) -> DataFrame:
+    """Prior rows (rank 0) and logged stream rows (rank 1) with their write-order columns."""
+    rows = logged.select(*status.STATUS_COLUMNS, "broker_ts", "partition", "offset", F.lit(1).alias("_rank"))
     if prior is not None:
         old = prior.select(
             *status.STATUS_COLUMNS,
@@ -44,8 +46,28 @@ def resolve_status(prior: DataFrame | None, logged: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("offset"),
             F.lit(0).alias("_rank"),
         )
-        rows = old.unionByName(stream_rows)
-    return status.last_write_wins(rows, ["_rank", "broker_ts", "partition", "offset"])
+        rows = old.unionByName(rows)
+    return rows
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per status key, the latest write, keeping its write-order columns."""
+    values = F.struct(*[F.col(c) for c in [*status.STATUS_VALUES, *VERSION_COLUMNS]])
+    order = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    picked = rows.groupBy(*status.STATUS_KEY).agg(F.max_by(values, order).alias("v"))
+    return picked.select(*status.STATUS_KEY, *[F.col(f"v.{c}").alias(c) for c in [*status.STATUS_VALUES, *VERSION_COLUMNS]])
+
+
+def resolve_status(prior: DataFrame | None, logged: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """The status table: prior rows overwritten by the stream's rows, latest message per key.
+
+    ``base`` is a compacted snapshot (with write-order columns) that already holds
+    the prior table and earlier batches; it replaces ``prior`` when given.
+    """
+    rows = _versioned(None if base is not None else prior, logged)
+    if base is not None:
+        rows = base.select(*rows.columns).unionByName(rows)
+    return _latest_versions(rows).select(*status.STATUS_COLUMNS)
 
 
 @dataclass
@@ -65,13 +87,50 @@ class LiveTables:
         self.status_log = BatchLog(f"{self.root}/status_log")
         self.metrics_log = BatchLog(f"{self.root}/window_partials")
 
+    def _base(self, spark: SparkSession, name: str) -> tuple[DataFrame | None, int]:
+        """The newest compacted snapshot of a log and the last batch it covers (-1 if none)."""
+        try:
+            marks = spark.read.parquet(f"{self.root}/{name}_base").select("upto").distinct().collect()
+        except Exception:
+            return None, -1
+        upto = max(r["upto"] for r in marks)
+        return spark.read.parquet(f"{self.root}/{name}_base/upto={upto}"), upto
+
     def status(self, spark: SparkSession, prior: DataFrame | None) -> DataFrame:
-        return resolve_status(prior, self.status_log.read(spark))
+        base, upto = self._base(spark, "status")
+        logged = self.status_log.read(spark).where(F.col("batch_id") > upto)
+        return resolve_status(prior, logged, base)
 
     def window_metrics(self, spark: SparkSession) -> DataFrame:
-        parts = self.metrics_log.read(spark).drop("batch_id")
+        base, upto = self._base(spark, "window")
+        parts = self.metrics_log.read(spark).where(F.col("batch_id") > upto).drop("batch_id")
+        if base is not None:
+            parts = base.select(*parts.columns).unionByName(parts)
         return metrics.finish_window_metrics(metrics.merge_partials(parts))
 
+    def compact(self, spark: SparkSession, prior: DataFrame | None, upto: int) -> None:
+        """Fold the prior table and every batch up to ``upto`` into new base snapshots.
+
+        Later reads start from the snapshots and only the batches after ``upto``,
+        so reads stay proportional to the table, not to the stream's history. A
+        snapshot is written before it is used; a failed compaction leaves the
+        previous one in place.
+        """
+        base, done = self._base(spark, "status")
+        if upto <= done:
+            return
+        logged = self.status_log.read(spark).where((F.col("batch_id") > done) & (F.col("batch_id") <= upto))
+        rows = _versioned(None if base is not None else prior, logged)
+        if base is not None:
+            rows = base.select(*rows.columns).unionByName(rows)
+        _latest_versions(rows).write.mode("overwrite").parquet(f"{self.root}/status_base/upto={upto}")
+
+        wbase, _ = self._base(spark, "window")
+        parts = self.metrics_log.read(spark).where((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
+        if wbase is not None:
+            parts = wbase.select(*parts.columns).unionByName(parts)
+        metrics.merge_partials(parts).write.mode("overwrite").parquet(f"{self.root}/window_base/upto={upto}")
+
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.quarantine.read(spark).select(*REJECT_COLUMNS)
 

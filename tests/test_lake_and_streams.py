@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,15 +28,16 @@ def rows_of(df, cols=None):
     return sorted(out, key=repr)
 
 
-def split_messages(base: str, folder: str, parts: int) -> list[str]:
-    """Copies ``bus_messages`` into ``parts`` files ordered by offset, for replaying as a stream."""
-    import os
+def split_messages(base: str, folder: str, parts: int, first: int = 0, count: int | None = None) -> list[str]:
+    """Copies ``bus_messages`` into ``parts`` files ordered by offset, for replaying as a stream.
 
+    ``first`` and ``count`` write only some of the parts, so later parts can arrive later.
+    """
     os.makedirs(folder, exist_ok=True)
     table = pq.read_table(f"{base}/bus_messages.parquet").sort_by([("offset", "ascending")])
     step = math.ceil(table.num_rows / parts)
     paths = []
-    for i in range(parts):
+    for i in range(first, parts if count is None else first + count):
         path = f"{folder}/part-{i:03d}.parquet"
         pq.write_table(table.slice(i * step, step), path)
         paths.append(path)
@@ -45,17 +47,12 @@ def split_messages(base: str, folder: str, parts: int) -> list[str]:
 def test_bronze_rerun_adds_nothing_and_new_files_once(spark, scratch_dir):
     base = data_dir(SMALL)
     incoming = f"{scratch_dir}/incoming"
-    split_messages(base, incoming, 2)
-    import os
-    import shutil
-
-    later = f"{scratch_dir}/later.parquet"
-    shutil.move(f"{incoming}/part-001.parquet", later)
+    split_messages(base, incoming, 2, first=0, count=1)
     the_lake = lake.Lake("lake_restart", f"{scratch_dir}/lake")
     first = lake.bronze_ingest(spark, the_lake, read_envelope_stream(spark, incoming)).count()
     again = lake.bronze_ingest(spark, the_lake, read_envelope_stream(spark, incoming)).count()
     assert again == first
-    os.replace(later, f"{incoming}/part-001.parquet")
+    split_messages(base, incoming, 2, first=1, count=1)
     total = lake.bronze_ingest(spark, the_lake, read_envelope_stream(spark, incoming))
     assert total.count() == pq.read_metadata(f"{base}/bus_messages.parquet").num_rows
     assert total.select("topic", "partition", "offset").distinct().count() == total.count()
@@ -195,3 +192,20 @@ def test_read_streams_deliver_each_message_once(spark, scale):
     payloads = jobs.read_payload_stream_job(spark, base)
     assert payloads.count() == payloads.select("topic", "partition", "offset").distinct().count()
     assert payloads.count() == pq.read_metadata(f"{base}/bus_messages.parquet").num_rows
+
+
+def test_live_tables_compaction_keeps_results(spark, scratch_dir):
+    base = data_dir(SMALL)
+    feed = Feed(spark, base)
+    incoming = f"{scratch_dir}/incoming"
+    split_messages(base, incoming, 4)
+    tables = live.LiveTables(f"{scratch_dir}/live")
+    run_to_end(live.live_monitoring(read_envelope_stream(spark, incoming, max_files_per_trigger=1), feed.station_dim, tables))
+    before_status = rows_of(tables.status(spark, feed.status_prior))
+    before_windows = rows_of(tables.window_metrics(spark))
+    tables.compact(spark, feed.status_prior, 1)
+    assert rows_of(tables.status(spark, feed.status_prior)) == before_status
+    assert rows_of(tables.window_metrics(spark)) == before_windows
+    tables.compact(spark, feed.status_prior, 3)
+    assert rows_of(tables.status(spark, feed.status_prior)) == before_status
+    assert rows_of(tables.window_metrics(spark)) == before_windows
