@@ -21,19 +21,23 @@ def read_table_stream(
     schema=ENVELOPE_SCHEMA,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """A folder of Parquet files as a stream, under a declared schema.
 
     ``file_glob`` picks the files of one table inside a shared folder (for example
     ``bus_messages.parquet``); the file source tracks which files it has served in
-    its checkpoint, so a restart resumes where the last run stopped.
+    its checkpoint, so a restart resumes where the last run stopped. A replay from
+    a few large files reads each micro-batch in as many tasks; ``spread_to`` deals
+    the records round-robin over that many tasks before the parse.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def read_envelope_stream(
@@ -42,6 +46,7 @@ def read_envelope_stream(
     file_glob: str | None = None,
     kafka: dict | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Broker records (key, value, topic, partition, offset, timestamp, timestampType).
 
@@ -60,7 +65,7 @@ def read_envelope_stream(
         return spark.readStream.format("kafka").options(**opts).load().select(*ENVELOPE_SCHEMA.names)
     if folder is None:
         raise ValueError("either a folder or kafka options are required")
-    return read_table_stream(spark, folder, ENVELOPE_SCHEMA, file_glob, max_files_per_trigger)
+    return read_table_stream(spark, folder, ENVELOPE_SCHEMA, file_glob, max_files_per_trigger, spread_to)
 
 
 def read_payload_stream(
@@ -69,7 +74,8 @@ def read_payload_stream(
     file_glob: str | None = None,
     kafka: dict | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Payload texts as the live path consumes them, with their record coordinates."""
-    envelopes = read_envelope_stream(spark, folder, file_glob, kafka, max_files_per_trigger)
+    envelopes = read_envelope_stream(spark, folder, file_glob, kafka, max_files_per_trigger, spread_to)
     return envelopes.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))

@@ -27,7 +27,9 @@ INCREMENTAL_SPLIT = dt.datetime(2026, 3, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return read_envelope_stream(spark, folder=base, file_glob=f"{MESSAGES}.parquet")
+    return read_envelope_stream(
+        spark, folder=base, file_glob=f"{MESSAGES}.parquet", spread_to=spark.sparkContext.defaultParallelism
+    )
 
 
 def read_payload_stream_job(spark: SparkSession, base: str) -> DataFrame:
