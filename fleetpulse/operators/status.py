@@ -116,8 +116,11 @@ def status_key_collisions(labelled: DataFrame) -> DataFrame:
 
 
 def label_changes_vs_prior(prior: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Keys present in both the earlier run's table and the new resolution, with both labels."""
-    old = prior.select(*STATUS_KEY, F.col("event_type").alias("prior_event_type"))
+    """Keys present in both the earlier run's table and the new resolution, with both labels.
+
+    Rows of the earlier table that share a key are copies, so one per key is kept.
+    """
+    old = prior.dropDuplicates(STATUS_KEY).select(*STATUS_KEY, F.col("event_type").alias("prior_event_type"))
     new = resolved.select(*STATUS_KEY, F.col("event_type").alias("new_event_type"))
     joined = old.join(new, on=STATUS_KEY, how="inner")
     return joined.select(
