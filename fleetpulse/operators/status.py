@@ -2,9 +2,9 @@
 
 Writes are ordered by the message's broker coordinates (broker time, then
 partition, then offset), never by arrival order, so results do not depend on
-partitioning or replays. Resolution is a ``max_by`` hash aggregate on the key,
-which combines map-side: each key holds only the few messages that share a bus
-and millisecond.
+partitioning or replays. Resolution is a ``max_by`` aggregate on the key with a
+map-side partial step (sort-based, as its buffer is a struct): each key holds
+only the few messages that share a bus and millisecond.
 """
 
 from __future__ import annotations
