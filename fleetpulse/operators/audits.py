@@ -17,14 +17,19 @@ QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
 
 
 def duplicate_event_audit(lenient: DataFrame) -> DataFrame:
-    """Event ids delivered more than once, with copies, distinct payloads and delivery span."""
+    """Event ids delivered more than once, with copies, distinct payloads and delivery span.
+
+    Payloads are compared by their SHA-256 digest, so the distinct count shuffles
+    32-byte digests rather than every payload text (which can be kilobytes).
+    """
     return (
         lenient.where(F.col("event_id").isNotNull())
+        .withColumn("_digest", F.sha2(F.col("value"), 256))
         .groupBy("event_id")
         .agg(
             F.min("bus_id").alias("bus_id"),
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("value").alias("distinct_payloads"),
+            F.count_distinct("_digest").alias("distinct_payloads"),
             F.min("broker_ts").alias("first_broker_ts"),
             F.max("broker_ts").alias("last_broker_ts"),
         )
@@ -167,3 +172,29 @@ def bronze_silver_reconciliation(outcomes_with_lenient: DataFrame) -> DataFrame:
         (F.col("bronze_rows") - F.col("live_accepted")).alias("live_rejected"),
         (F.col("bronze_rows") - F.col("silver_rows")).alias("silver_dropped"),
     )
+
+
+def _lenient_sql(select: str) -> str:
+    from fleetpulse.operators.parsing import LENIENT_EVENTS_CTE
+
+    return "WITH " + LENIENT_EVENTS_CTE + "\n" + select
+
+
+# The same results as SQL for DuckDB (tables registered as views under their names), used to
+# check the jobs.
+DUPLICATE_EVENT_AUDIT_SQL = _lenient_sql(
+    """SELECT event_id, min(bus_id) AS bus_id, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
+       min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM lenient WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) > 1"""
+)
+
+LATE_ARRIVAL_AUDIT_SQL = _lenient_sql(
+    """SELECT bus_id,
+       count(*) FILTER (WHERE (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 > 60) AS late_messages,
+       count(*) AS messages,
+       max((epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6) AS max_delay_seconds
+FROM lenient WHERE bus_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY bus_id
+HAVING count(*) FILTER (WHERE (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 > 60) > 0"""
+)

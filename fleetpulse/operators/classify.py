@@ -146,3 +146,52 @@ def event_type_totals(labelled: DataFrame) -> DataFrame:
         F.col("events").cast("bigint").alias("events"),
         F.when(F.col("total") > 0, F.col("events") / F.col("total")).alias("share"),
     )
+
+
+# The same results as SQL for DuckDB (tables registered as views under their names), used to
+# check the jobs.
+def _labelled_cte() -> str:
+    from fleetpulse.operators.parsing import strict_outcomes_cte
+    from fleetpulse.operators.route import ROUTE_STATIONS_SQL, ROUTE_VALID_POINTS_SQL
+
+    return (
+        strict_outcomes_cte(ROUTE_STATIONS_SQL)
+        + f""", points AS ({ROUTE_VALID_POINTS_SQL}
+), labelled AS (
+    SELECT a.*, st.max_speed, st.zone,
+        p.station_id IS NOT NULL AS on_route,
+        CASE WHEN p.station_id IS NULL THEN 'OFF_ROUTE'
+             WHEN NOT isnan(a.speed_kmh) AND a.speed_kmh > st.max_speed THEN 'OVERSPEED'
+             WHEN NOT isnan(a.acceleration_ms2) AND a.acceleration_ms2 < -3 THEN 'HARSH_BRAKE'
+             ELSE 'NORMAL' END AS event_type
+    FROM (SELECT * FROM outcomes WHERE reason IS NULL) a
+    JOIN stations st ON st.station_id = a.next_station
+    LEFT JOIN points p ON p.station_id = a.next_station
+        AND p.lat_e6 = TRY_CAST(round(a.lat * 1000000) AS BIGINT)
+        AND p.lon_e6 = TRY_CAST(round(a.lon * 1000000) AS BIGINT)
+)"""
+    )
+
+
+LABELLED_EVENTS_CTE = _labelled_cte()
+
+CLASSIFIED_EVENTS_SQL = (
+    "WITH "
+    + LABELLED_EVENTS_CTE
+    + """
+SELECT topic, "partition", "offset", bus_id, driver_id, next_station, event_ts, lat, lon,
+       speed_kmh, acceleration_ms2, event_type
+FROM labelled"""
+)
+
+EVENT_TYPE_TOTALS_SQL = (
+    "WITH "
+    + LABELLED_EVENTS_CTE
+    + """, labels AS (
+    SELECT * FROM (VALUES ('NORMAL'), ('OVERSPEED'), ('HARSH_BRAKE'), ('OFF_ROUTE')) t(event_type)
+)
+SELECT l.event_type, count(e.event_type) AS events,
+       count(e.event_type) / nullif((SELECT count(*) FROM labelled), 0) AS share
+FROM labels l LEFT JOIN labelled e ON e.event_type = l.event_type
+GROUP BY l.event_type"""
+)

@@ -115,3 +115,27 @@ def label_counts() -> list[Column]:
         _label_count(HARSH_BRAKE).alias("harsh_brake"),
         _label_count(OFF_ROUTE).alias("off_route"),
     ]
+
+
+def _window_sql() -> str:
+    from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LABELLED_EVENTS_CTE
+        + """
+SELECT bus_id,
+       to_timestamp((epoch_us(event_ts) // 30000000 + 1) * 30) AS window_ts,
+       CAST(CAST(printf('%.2f', avg(CAST(CAST(speed_kmh AS FLOAT) AS DOUBLE))) AS DOUBLE) AS FLOAT) AS avg_speed,
+       CAST(count(*) FILTER (WHERE event_type = 'OVERSPEED') AS INTEGER) AS overspeed_count,
+       CAST(count(*) FILTER (WHERE event_type = 'HARSH_BRAKE') AS INTEGER) AS harsh_brake_count,
+       CAST(count(*) FILTER (WHERE event_type = 'OFF_ROUTE') AS INTEGER) AS off_route_count,
+       CAST(count(*) AS INTEGER) AS total_events
+FROM labelled
+GROUP BY ALL"""
+    )
+
+
+# The same result as SQL for DuckDB (tables registered as views under their names), used to
+# check the job.
+BUS_WINDOW_METRICS_SQL = _window_sql()

@@ -194,3 +194,140 @@ def event_rejects(bronze: DataFrame, station_dim: DataFrame) -> DataFrame:
     """Rows the live path refuses, with the payload text and the first failing check."""
     outcomes = strict_outcomes(bronze, station_dim)
     return outcomes.where(F.col("reason").isNotNull()).select(*KEY_COLUMNS, "value", "reason")
+
+
+# The same rules as SQL for DuckDB (tables registered as views under their names), used to
+# check the jobs. Each payload field gets its JSON kind (k_*) and text (t_*).
+def _sql_field(name: str) -> str:
+    return (
+        f"CASE WHEN is_object THEN json_type(value, '$.{name}') END AS k_{name},\n"
+        f"        CASE WHEN is_object THEN json_extract_string(value, '$.{name}') END AS t_{name}"
+    )
+
+
+def _sql_instant(name: str) -> str:
+    return (
+        f"CASE WHEN k_{name} = 'VARCHAR' AND regexp_full_match(t_{name}, "
+        r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?') "
+        f"THEN TRY_CAST(CASE WHEN regexp_matches(t_{name}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN t_{name} "
+        f"ELSE t_{name} || 'Z' END AS TIMESTAMPTZ) END"
+    )
+
+
+def _sql_int(name: str) -> str:
+    return f"CASE WHEN k_{name} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(t_{name} AS INTEGER) END"
+
+
+def _sql_number(name: str) -> str:
+    return f"CASE WHEN k_{name} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(t_{name} AS DOUBLE) END"
+
+
+def _sql_stripped(name: str) -> str:
+    return rf"regexp_replace(t_{name}, '^\s+|\s+$', '', 'g')"
+
+
+def _sql_coerced_id(name: str) -> str:
+    return (
+        f"CASE WHEN k_{name} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN TRY_CAST(trunc(CAST(t_{name} AS DOUBLE)) AS INTEGER) "
+        f"WHEN k_{name} = 'VARCHAR' AND regexp_full_match({_sql_stripped(name)}, '[+-]?[0-9]+') "
+        f"THEN TRY_CAST({_sql_stripped(name)} AS INTEGER) END"
+    )
+
+
+def _sql_coerced_measure(name: str) -> str:
+    return (
+        f"CASE WHEN k_{name} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(t_{name} AS DOUBLE) "
+        f"WHEN k_{name} = 'VARCHAR' AND regexp_full_match({_sql_stripped(name)}, "
+        r"'(?i)[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)') "
+        f"THEN TRY_CAST({_sql_stripped(name)} AS DOUBLE) END"
+    )
+
+
+PAYLOAD_FIELDS_CTE = (
+    """payloads AS (
+    SELECT topic, "partition", "offset", "timestamp" AS broker_ts, decode("value") AS value
+    FROM bus_messages
+), objects AS (
+    SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, FALSE) AS is_object
+    FROM payloads
+), fields AS (
+    SELECT *,
+        """
+    + ",\n        ".join(_sql_field(name) for name in WIRE_FIELDS)
+    + """
+    FROM objects
+)"""
+)
+
+LENIENT_EVENTS_CTE = (
+    PAYLOAD_FIELDS_CTE
+    + """, lenient AS (
+    SELECT topic, "partition", "offset", broker_ts, value,
+        CASE WHEN k_event_id = 'VARCHAR' THEN t_event_id END AS event_id,
+        """
+    + f"{_sql_int('bus_id')} AS bus_id,\n        {_sql_int('driver_id')} AS driver_id,\n"
+    + f"        {_sql_int('next_station')} AS next_station,\n        {_sql_instant('timestamp')} AS event_ts,\n"
+    + f"        {_sql_number('lat')} AS lat,\n        {_sql_number('lon')} AS lon,\n"
+    + f"        {_sql_number('speed_kmh')} AS speed_kmh,\n        {_sql_number('acceleration_ms2')} AS acceleration_ms2,\n"
+    + f"        {_sql_instant('ingestion_ts')} AS ingestion_ts\n    FROM fields\n)"
+)
+
+LENIENT_EVENTS_SQL = (
+    "WITH "
+    + LENIENT_EVENTS_CTE
+    + """
+SELECT topic, "partition", "offset", event_id, bus_id, driver_id, next_station, event_ts,
+       lat, lon, speed_kmh, acceleration_ms2, ingestion_ts
+FROM lenient"""
+)
+
+
+def strict_outcomes_cte(stations_cte: str) -> str:
+    """CTEs ending in ``outcomes``: every record with coerced columns and its reject reason."""
+    present = " AND ".join(f"(k_{n} IS NOT NULL AND k_{n} <> 'NULL')" for n in REQUIRED_LIVE_FIELDS)
+    return (
+        PAYLOAD_FIELDS_CTE
+        + f""", stations AS ({stations_cte}
+), coerced AS (
+    SELECT topic, "partition", "offset", broker_ts, value, is_object,
+        {present} AS present,
+        CASE WHEN k_event_id = 'VARCHAR' THEN t_event_id END AS event_id,
+        {_sql_coerced_id('bus_id')} AS bus_id,
+        {_sql_coerced_id('driver_id')} AS driver_id,
+        {_sql_int('next_station')} AS next_station,
+        {_sql_instant('timestamp')} AS event_ts,
+        {_sql_number('lat')} AS lat,
+        {_sql_number('lon')} AS lon,
+        {_sql_coerced_measure('speed_kmh')} AS speed_kmh,
+        {_sql_coerced_measure('acceleration_ms2')} AS acceleration_ms2
+    FROM fields
+), outcomes AS (
+    SELECT c.*, s.station_id,
+        CASE WHEN NOT is_object THEN 'not_object'
+             WHEN NOT present THEN 'missing_field'
+             WHEN c.bus_id IS NULL OR c.driver_id IS NULL THEN 'bad_id'
+             WHEN s.station_id IS NULL THEN 'bad_station'
+             WHEN c.lat IS NULL OR c.lon IS NULL OR c.speed_kmh IS NULL OR c.acceleration_ms2 IS NULL THEN 'bad_number'
+             WHEN c.event_ts IS NULL THEN 'bad_timestamp'
+        END AS reason
+    FROM coerced c LEFT JOIN stations s ON s.station_id = c.next_station
+)"""
+    )
+
+
+def _strict_statement(select: str) -> str:
+    from fleetpulse.operators.route import ROUTE_STATIONS_SQL
+
+    return "WITH " + strict_outcomes_cte(ROUTE_STATIONS_SQL) + "\n" + select
+
+
+STRICT_EVENTS_SQL = _strict_statement(
+    """SELECT topic, "partition", "offset", event_id, bus_id, driver_id, next_station, event_ts,
+       lat, lon, speed_kmh, acceleration_ms2
+FROM outcomes WHERE reason IS NULL"""
+)
+
+EVENT_REJECTS_SQL = _strict_statement(
+    """SELECT topic, "partition", "offset", value, reason FROM outcomes WHERE reason IS NOT NULL"""
+)

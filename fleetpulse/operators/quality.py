@@ -71,3 +71,30 @@ def silver_rows(lenient: DataFrame, processed_at: Column | None = None, topic: s
 def silver_drop_report(lenient: DataFrame) -> DataFrame:
     """Row count per silver outcome: kept, or the first failed check."""
     return lenient.groupBy(silver_outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _drop_report_sql() -> str:
+    from fleetpulse.operators.parsing import LENIENT_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LENIENT_EVENTS_CTE
+        + """
+SELECT CASE WHEN event_id IS NULL THEN 'missing_event_id'
+            WHEN bus_id IS NULL THEN 'missing_bus_id'
+            WHEN lat IS NULL THEN 'missing_lat'
+            WHEN lon IS NULL THEN 'missing_lon'
+            WHEN event_ts IS NULL THEN 'missing_event_ts'
+            WHEN isnan(lat) OR lat < -90 OR lat > 90 THEN 'lat_out_of_range'
+            WHEN isnan(lon) OR lon < -180 OR lon > 180 THEN 'lon_out_of_range'
+            WHEN speed_kmh IS NULL OR speed_kmh < 0 THEN 'bad_speed'
+            ELSE 'kept' END AS outcome,
+       count(*) AS "rows"
+FROM lenient
+GROUP BY ALL"""
+    )
+
+
+# The same result as SQL for DuckDB (tables registered as views under their names), used to
+# check the job.
+SILVER_DROP_REPORT_SQL = _drop_report_sql()

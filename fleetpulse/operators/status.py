@@ -129,3 +129,25 @@ def label_changes_vs_prior(prior: DataFrame, resolved: DataFrame) -> DataFrame:
         "new_event_type",
         (~F.col("prior_event_type").eqNullSafe(F.col("new_event_type"))).alias("changed"),
     )
+
+
+def _last_write_wins_sql() -> str:
+    from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LABELLED_EVENTS_CTE
+        + """
+SELECT bus_id, date_trunc('millisecond', event_ts) AS event_ts, driver_id,
+       CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon, CAST(speed_kmh AS FLOAT) AS speed_kmh,
+       CAST(acceleration_ms2 AS FLOAT) AS acceleration_ms2, event_type
+FROM labelled
+QUALIFY row_number() OVER (
+    PARTITION BY bus_id, date_trunc('millisecond', event_ts)
+    ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) = 1"""
+    )
+
+
+# The same result as SQL for DuckDB (tables registered as views under their names), used to
+# check the job.
+STATUS_LAST_WRITE_WINS_SQL = _last_write_wins_sql()

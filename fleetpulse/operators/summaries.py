@@ -153,3 +153,43 @@ def zone_incident_rates(labelled: DataFrame) -> DataFrame:
         *label_counts(),
     )
     return agg.withColumn("incident_rate", _incidents() / F.col("events"))
+
+
+def _labelled_sql(select: str) -> str:
+    from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
+
+    return "WITH " + LABELLED_EVENTS_CTE + "\n" + select
+
+
+_LABEL_COUNTS_SQL = """count(*) FILTER (WHERE event_type = 'OVERSPEED') AS overspeed,
+       count(*) FILTER (WHERE event_type = 'HARSH_BRAKE') AS harsh_brake,
+       count(*) FILTER (WHERE event_type = 'OFF_ROUTE') AS off_route"""
+
+# The same results as SQL for DuckDB (tables registered as views under their names), used to
+# check the jobs.
+HOURLY_FLEET_METRICS_SQL = _labelled_sql(
+    f"""SELECT to_timestamp(epoch_us(event_ts) // 3600000000 * 3600) AS hour_start,
+       count(DISTINCT bus_id) AS active_buses, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'NORMAL') AS normal,
+       {_LABEL_COUNTS_SQL}
+FROM labelled GROUP BY ALL"""
+)
+
+DRIVER_INCIDENT_SUMMARY_SQL = _labelled_sql(
+    f"""SELECT driver_id, count(*) AS events, count(DISTINCT bus_id) AS buses,
+       {_LABEL_COUNTS_SQL},
+       count(*) FILTER (WHERE event_type <> 'NORMAL') / count(*) AS incident_rate
+FROM labelled GROUP BY driver_id"""
+)
+
+STATION_INCIDENT_HOTSPOTS_SQL = _labelled_sql(
+    f"""SELECT s.station_id, s.name AS station_name, s.zone,
+       count(e.event_type) AS events,
+       count(*) FILTER (WHERE e.event_type = 'NORMAL') AS normal,
+       count(*) FILTER (WHERE e.event_type = 'OVERSPEED') AS overspeed,
+       count(*) FILTER (WHERE e.event_type = 'HARSH_BRAKE') AS harsh_brake,
+       count(*) FILTER (WHERE e.event_type = 'OFF_ROUTE') AS off_route,
+       count(*) FILTER (WHERE e.event_type <> 'NORMAL') / nullif(count(e.event_type), 0) AS incident_share
+FROM stations s LEFT JOIN labelled e ON e.next_station = s.station_id
+GROUP BY s.station_id, s.name, s.zone"""
+)
