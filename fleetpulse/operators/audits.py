@@ -198,3 +198,47 @@ FROM lenient WHERE bus_id IS NOT NULL AND event_ts IS NOT NULL
 GROUP BY bus_id
 HAVING count(*) FILTER (WHERE (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 > 60) > 0"""
 )
+
+CHATTY_TRACKER_MINUTES_SQL = _lenient_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY messages DESC, minute_start, bus_id) AS INTEGER) AS "rank",
+       bus_id, minute_start, messages
+FROM (
+    SELECT bus_id, to_timestamp(epoch_us(event_ts) // 60000000 * 60) AS minute_start, count(*) AS messages
+    FROM lenient WHERE bus_id IS NOT NULL AND event_ts IS NOT NULL
+    GROUP BY ALL
+)
+QUALIFY "rank" <= 20"""
+)
+
+ROSTER_COVERAGE_SQL = _lenient_sql(
+    """SELECT coalesce(f.bus_id, r.bus_id) AS bus_id, r.bus_id IS NOT NULL AS in_roster,
+       coalesce(f.messages, 0) AS messages, f.first_event_ts, f.last_event_ts, r.route_id
+FROM (
+    SELECT CAST(bus_id AS BIGINT) AS bus_id, count(*) AS messages,
+           min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+    FROM lenient WHERE bus_id IS NOT NULL GROUP BY 1
+) f
+FULL OUTER JOIN fleet_roster r ON r.bus_id = f.bus_id"""
+)
+
+def _silence_gaps_sql() -> str:
+    from fleetpulse.operators.parsing import LENIENT_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LENIENT_EVENTS_CTE
+        + """, kept AS (
+    SELECT DISTINCT bus_id, event_ts FROM lenient
+    WHERE event_id IS NOT NULL AND bus_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+      AND event_ts IS NOT NULL AND NOT isnan(lat) AND lat BETWEEN -90 AND 90
+      AND NOT isnan(lon) AND lon BETWEEN -180 AND 180 AND speed_kmh IS NOT NULL AND NOT speed_kmh < 0
+), paired AS (
+    SELECT bus_id, lag(event_ts) OVER (PARTITION BY bus_id ORDER BY event_ts) AS gap_start, event_ts AS gap_end
+    FROM kept
+)
+SELECT bus_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM paired WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 120"""
+    )
+
+
+BUS_SILENCE_GAPS_SQL = _silence_gaps_sql()

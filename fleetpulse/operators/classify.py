@@ -195,3 +195,27 @@ SELECT l.event_type, count(e.event_type) AS events,
 FROM labels l LEFT JOIN labelled e ON e.event_type = l.event_type
 GROUP BY l.event_type"""
 )
+
+
+def _labelled_statement(select: str) -> str:
+    return "WITH " + LABELLED_EVENTS_CTE + "\n" + select
+
+
+ON_ROUTE_EVENTS_SQL = _labelled_statement(
+    """SELECT topic, "partition", "offset", bus_id, next_station, lat, lon FROM labelled WHERE on_route"""
+)
+
+OFF_ROUTE_EVENTS_SQL = _labelled_statement(
+    """SELECT topic, "partition", "offset", bus_id, next_station, lat, lon FROM labelled WHERE NOT on_route"""
+)
+
+OVERSPEED_EVENTS_SQL = _labelled_statement(
+    """SELECT topic, "partition", "offset", bus_id, next_station, speed_kmh, max_speed,
+       speed_kmh - max_speed AS excess_kmh
+FROM labelled WHERE NOT isnan(speed_kmh) AND speed_kmh > max_speed"""
+)
+
+HARSH_BRAKE_EVENTS_SQL = _labelled_statement(
+    """SELECT topic, "partition", "offset", bus_id, event_ts, acceleration_ms2
+FROM labelled WHERE NOT isnan(acceleration_ms2) AND acceleration_ms2 < -3"""
+)

@@ -151,3 +151,69 @@ QUALIFY row_number() OVER (
 # The same result as SQL for DuckDB (tables registered as views under their names), used to
 # check the job.
 STATUS_LAST_WRITE_WINS_SQL = _last_write_wins_sql()
+
+
+def _status_statement(select: str) -> str:
+    """Statements over ``resolved`` (last write per key) and ``upserted`` (merged into the prior table)."""
+    from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LABELLED_EVENTS_CTE
+        + """, status_rows AS (
+    SELECT topic, "partition", "offset", bus_id, date_trunc('millisecond', event_ts) AS event_ts, driver_id,
+           CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon, CAST(speed_kmh AS FLOAT) AS speed_kmh,
+           CAST(acceleration_ms2 AS FLOAT) AS acceleration_ms2, event_type, broker_ts
+    FROM labelled
+), resolved AS (
+    SELECT bus_id, event_ts, driver_id, lat, lon, speed_kmh, acceleration_ms2, event_type
+    FROM status_rows
+    QUALIFY row_number() OVER (PARTITION BY bus_id, event_ts
+                               ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) = 1
+), upserted AS (
+    SELECT * FROM resolved
+    UNION ALL
+    SELECT p.bus_id, p.event_ts, p.driver_id, p.lat, p.lon, p.speed_kmh, p.acceleration_ms2, p.event_type
+    FROM (SELECT DISTINCT * FROM status_prior) p
+    ANTI JOIN resolved r ON r.bus_id = p.bus_id AND r.event_ts = p.event_ts
+)
+"""
+        + select
+    )
+
+
+STATUS_ROWS_SQL = _status_statement(
+    """SELECT topic, "partition", "offset", bus_id, event_ts, driver_id, lat, lon, speed_kmh,
+       acceleration_ms2, event_type FROM status_rows"""
+)
+
+UPSERT_STATUS_SQL = _status_statement("SELECT * FROM upserted")
+
+CURRENT_FLEET_STATE_SQL = _status_statement(
+    """SELECT * FROM upserted QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) = 1"""
+)
+
+RECENT_STATUS_TOP_N_SQL = _status_statement(
+    """SELECT bus_id, CAST(row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) AS INTEGER) AS "rank",
+       event_ts, driver_id, lat, lon, speed_kmh, acceleration_ms2, event_type
+FROM upserted QUALIFY "rank" <= 5"""
+)
+
+FLEET_STATE_AT_TIME_SQL = _status_statement(
+    """SELECT *, (epoch_us(TIMESTAMPTZ '2026-03-03 12:00:00+00') - epoch_us(event_ts)) / 1e6 AS age_seconds
+FROM upserted WHERE event_ts <= TIMESTAMPTZ '2026-03-03 12:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) = 1"""
+)
+
+STATUS_KEY_COLLISIONS_SQL = _status_statement(
+    """SELECT bus_id, date_trunc('millisecond', event_ts) AS event_ts, count(*) AS messages,
+       count(DISTINCT event_ts) AS distinct_instants, count(DISTINCT event_id) AS distinct_event_ids
+FROM labelled GROUP BY ALL HAVING count(*) > 1"""
+)
+
+LABEL_CHANGES_VS_PRIOR_SQL = _status_statement(
+    """SELECT p.bus_id, p.event_ts, p.event_type AS prior_event_type, r.event_type AS new_event_type,
+       p.event_type IS DISTINCT FROM r.event_type AS changed
+FROM (SELECT DISTINCT bus_id, event_ts, event_type FROM status_prior) p
+JOIN resolved r ON r.bus_id = p.bus_id AND r.event_ts = p.event_ts"""
+)

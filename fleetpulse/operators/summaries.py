@@ -193,3 +193,24 @@ STATION_INCIDENT_HOTSPOTS_SQL = _labelled_sql(
 FROM stations s LEFT JOIN labelled e ON e.next_station = s.station_id
 GROUP BY s.station_id, s.name, s.zone"""
 )
+
+DRIVER_RISK_TOP_K_SQL = _labelled_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY incident_rate DESC, events DESC, driver_id) AS INTEGER) AS "rank",
+       driver_id, events, incidents, incident_rate
+FROM (
+    SELECT driver_id, count(*) AS events, count(*) FILTER (WHERE event_type <> 'NORMAL') AS incidents,
+           count(*) FILTER (WHERE event_type <> 'NORMAL') / count(*) AS incident_rate
+    FROM labelled GROUP BY driver_id HAVING count(*) >= 100
+)
+QUALIFY "rank" <= 10"""
+)
+
+STATION_LIMIT_COMPLIANCE_SQL = _labelled_sql(
+    """SELECT s.station_id, s.name AS station_name, s.max_speed,
+       count(e.event_type) AS on_route_events,
+       count(*) FILTER (WHERE NOT isnan(e.speed_kmh) AND e.speed_kmh > s.max_speed) AS overspeed_events,
+       count(*) FILTER (WHERE NOT isnan(e.speed_kmh) AND e.speed_kmh > s.max_speed)
+           / nullif(count(e.event_type), 0) AS overspeed_share
+FROM stations s LEFT JOIN labelled e ON e.next_station = s.station_id AND e.on_route
+GROUP BY s.station_id, s.name, s.max_speed"""
+)
