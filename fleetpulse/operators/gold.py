@@ -85,3 +85,43 @@ def route_metrics(gold_rows: DataFrame, keys: list[str] = GOLD_KEYS) -> DataFram
         F.count_if(F.col("event_type") == F.lit(OVERSPEED)).alias("overspeed_events"),
         F.count_if(F.col("event_type") == F.lit(HARSH_BRAKE)).alias("harsh_brakes"),
     )
+
+
+def _gold_input_sql() -> str:
+    from fleetpulse.operators.parsing import LENIENT_EVENTS_CTE
+    from fleetpulse.operators.route import ROUTE_STATIONS_SQL, ROUTE_VALID_POINTS_SQL
+
+    return (
+        "WITH "
+        + LENIENT_EVENTS_CTE
+        + f""", stations AS ({ROUTE_STATIONS_SQL}
+), points AS ({ROUTE_VALID_POINTS_SQL}
+), silver AS (
+    SELECT * FROM lenient
+    WHERE event_id IS NOT NULL AND bus_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+      AND event_ts IS NOT NULL AND NOT isnan(lat) AND lat BETWEEN -90 AND 90
+      AND NOT isnan(lon) AND lon BETWEEN -180 AND 180 AND speed_kmh IS NOT NULL AND NOT speed_kmh < 0
+), labelled AS (
+    SELECT s.*, st.zone,
+        CASE WHEN st.station_id IS NULL OR s.acceleration_ms2 IS NULL THEN NULL
+             WHEN p.station_id IS NULL THEN 'OFF_ROUTE'
+             WHEN NOT isnan(s.speed_kmh) AND s.speed_kmh > st.max_speed THEN 'OVERSPEED'
+             WHEN NOT isnan(s.acceleration_ms2) AND s.acceleration_ms2 < -3 THEN 'HARSH_BRAKE'
+             ELSE 'NORMAL' END AS event_type
+    FROM silver s
+    LEFT JOIN stations st ON st.station_id = s.next_station
+    LEFT JOIN points p ON p.station_id = s.next_station
+        AND p.lat_e6 = TRY_CAST(round(s.lat * 1000000) AS BIGINT)
+        AND p.lon_e6 = TRY_CAST(round(s.lon * 1000000) AS BIGINT)
+)
+SELECT l.event_id, l.bus_id, l.next_station, l.event_ts, l.speed_kmh, l.acceleration_ms2, l.event_type,
+       r.route_id, l.zone,
+       CASE l.event_type WHEN 'NORMAL' THEN 'LOW' WHEN 'HARSH_BRAKE' THEN 'MEDIUM'
+                         WHEN 'OVERSPEED' THEN 'HIGH' WHEN 'OFF_ROUTE' THEN 'HIGH' END AS risk_level
+FROM labelled l LEFT JOIN fleet_roster r ON r.bus_id = CAST(l.bus_id AS BIGINT)"""
+    )
+
+
+# The same result as SQL for DuckDB (tables registered as views under their names), used to
+# check the job.
+GOLD_INPUT_SQL = _gold_input_sql()
