@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from fleetpulse.operators import envelopes, gold, metrics, parsing, status
+from fleetpulse.operators import classify, envelopes, gold, metrics, parsing, status
 from fleetpulse.plans import lake, reports, serving
 from fleetpulse.plans.feed import Feed
 from fleetpulse.sources.streams import read_envelope_stream
@@ -136,7 +136,7 @@ def test_live_job_restart_equals_batch(spark, scratch_dir):
     assert rows_of(tables.rejects(spark)) == rows_of(reports.event_rejects(spark, base))
     # Replaying a micro-batch rewrites its folder instead of adding rows.
     batch = envelopes.decode_envelopes(spark.read.parquet(f"{incoming}/part-000.parquet"))
-    labelled = live.classify.label_events(parsing.accepted(parsing.strict_outcomes(batch, feed.station_dim)))
+    labelled = classify.label_events(parsing.accepted(parsing.strict_outcomes(batch, feed.station_dim)))
     tables.status_log.write(status.status_rows(labelled), 0)
     tables.metrics_log.write(metrics.window_partials(labelled), 0)
     assert rows_of(tables.window_metrics(spark)) == rows_of(metrics.bus_window_metrics(feed.labelled))
