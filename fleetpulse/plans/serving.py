@@ -108,8 +108,35 @@ class WindowMetricsLog:
         finally:
             fresh.unpersist()
 
+    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest compacted partials and the last batch they cover (-1 if none)."""
+        try:
+            marks = spark.read.parquet(f"{self.path}/base").select("upto").distinct().collect()
+        except Exception:
+            return None, -1
+        upto = max(r["upto"] for r in marks)
+        return spark.read.parquet(f"{self.path}/base/upto={upto}"), upto
+
+    def _partials(self, spark: SparkSession) -> DataFrame:
+        """Committed partials: the compacted base plus the committed batches after it."""
+        base, upto = self._base(spark)
+        batches = [b for b in self._committed_batches(spark) if b > upto]
+        parts = spark.read.parquet(self.data).where(F.col("batch").isin(batches)).select(*metrics.PARTIAL_COLUMNS)
+        return parts if base is None else base.select(*metrics.PARTIAL_COLUMNS).unionByName(parts)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold every committed batch into one row per (bus, window) in a new base snapshot.
+
+        The snapshot folder is named after the last batch it covers and becomes
+        visible only once written, so a failed compaction changes nothing.
+        """
+        committed = self._committed_batches(spark)
+        _, upto = self._base(spark)
+        if not committed or committed[-1] <= upto:
+            return
+        merged = metrics.merge_partials(self._partials(spark))
+        merged.write.mode("overwrite").parquet(f"{self.path}/base/upto={committed[-1]}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current window metrics: committed partials added per (bus, window)."""
-        batches = self._committed_batches(spark)
-        parts = spark.read.parquet(self.data).where(F.col("batch").isin(batches))
-        return metrics.finish_window_metrics(metrics.merge_partials(parts))
+        return metrics.finish_window_metrics(metrics.merge_partials(self._partials(spark)))

@@ -121,7 +121,7 @@ def upsert_status_job(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_window_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     """Start from the messages before the split, then fold in only the newer ones (twice, to show a
-    repeat adds nothing)."""
+    repeat adds nothing), compacting the merged rows per (bus, window) after each step."""
     feed = Feed(spark, base)
     log = serving.WindowMetricsLog(run_dir(spark, "window-metrics"))
 
@@ -131,7 +131,9 @@ def incremental_window_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
     split = F.lit(INCREMENTAL_SPLIT).cast("timestamp")
     log.merge(spark, feed.messages.where(F.col("timestamp") < split), labelled_of)
+    log.compact(spark)
     log.merge(spark, feed.messages, labelled_of)
     log.merge(spark, feed.messages, labelled_of)
+    log.compact(spark)
     return log.read(spark)
 
