@@ -5,8 +5,10 @@ consecutive speeding reports" need each key's rows in order. A plain
 ``Window.partitionBy(bus_id)`` sends every row of a bus to one task; when one
 bus sends a third of the feed that task holds a third of the data.
 
-These helpers cut each key's sequence into time slices (one hour by default).
-Window functions run per (key, slice), so a hot bus spreads over all its hours.
+These helpers cut each key's sequence into time slices (ten minutes by default,
+``slice_seconds`` to change). Window functions run per (key, slice), so a hot bus
+spreads over all its slices, and a slice holds at most what one tracker sends in
+ten minutes, flood or not.
 The only cross-slice information - the last row of the previous non-empty
 slice, or the latest run start before a slice - comes from a per-(key, slice)
 summary whose size depends on the time span, not on the data volume.
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefmt import utc_floor
 
-SLICE_SECONDS = 3600
+SLICE_SECONDS = 600
 SLICE = "_slice"
 
 
