@@ -1,0 +1 @@
+"""Jobs over a feed folder: batch reports, lake tables (bronze, silver, gold) and serving-table maintenance."""
