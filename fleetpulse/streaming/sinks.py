@@ -82,13 +82,43 @@ class BatchLog:
             reader = reader.schema(schema)
         return reader.parquet(self.path)
 
+    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest compacted snapshot and the last batch it covers (-1 if none)."""
+        try:
+            marks = spark.read.parquet(f"{self.path}_base").select("upto").distinct().collect()
+        except Exception:
+            return None, -1
+        upto = max(r["upto"] for r in marks)
+        return spark.read.parquet(f"{self.path}_base/upto={upto}"), upto
+
+    def _with_base(self, spark: SparkSession, schema=None) -> DataFrame:
+        base, upto = self._base(spark)
+        log = self.read(spark, schema).where(F.col(BATCH_COLUMN) > upto)
+        return log if base is None else base.select(*log.columns).unionByName(log)
+
     def latest_per_key(self, spark: SparkSession, keys: Sequence[str], schema=None) -> DataFrame:
         """Per key, the row from the latest batch (update-mode aggregates resolve this way).
 
-        Uses ``max_by`` per key, a hash aggregate combined map-side.
+        Reads the compacted snapshot (if any) plus the batches after it; ``max_by``
+        per key with a map-side partial step.
         """
-        log = self.read(spark, schema)
+        log = self._with_base(spark, schema)
         values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-        picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
+        picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("v"))
         return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def compact_latest(self, spark: SparkSession, keys: Sequence[str], upto: int) -> None:
+        """Fold batches up to ``upto`` into a snapshot holding each key's latest row.
+
+        The snapshot keeps each row's batch id, so later batches still win; it is
+        visible only once fully written.
+        """
+        _, done = self._base(spark)
+        if upto <= done:
+            return
+        log = self._with_base(spark).where(F.col(BATCH_COLUMN) <= upto)
+        values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+        picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("v"))
+        snapshot = picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+        snapshot.write.mode("overwrite").parquet(f"{self.path}_base/upto={upto}")
+

@@ -209,3 +209,18 @@ def test_live_tables_compaction_keeps_results(spark, scratch_dir):
     tables.compact(spark, feed.status_prior, 3)
     assert rows_of(tables.status(spark, feed.status_prior)) == before_status
     assert rows_of(tables.window_metrics(spark)) == before_windows
+
+
+def test_update_log_compaction_keeps_latest_rows(spark, scratch_dir):
+    base = data_dir(SMALL)
+    feed = Feed(spark, base)
+    incoming = f"{scratch_dir}/incoming"
+    split_messages(base, incoming, 4)
+    root = f"{scratch_dir}/totals"
+    records = read_envelope_stream(spark, incoming, max_files_per_trigger=1)
+    before = rows_of(live.stream_label_totals(spark, records, feed.station_dim, root))
+    log = live.BatchLog(f"{root}/label_totals")
+    log.compact_latest(spark, ["event_type"], 1)
+    assert rows_of(log.latest_per_key(spark, ["event_type"])) == before
+    log.compact_latest(spark, ["event_type"], 3)
+    assert rows_of(log.latest_per_key(spark, ["event_type"])) == before
