@@ -14,6 +14,8 @@ each payload once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,13 +100,13 @@ def _field(name: str) -> tuple[Column, Column]:
     return F.col("p")[name], F.col(_kind_col(name))
 
 
-def lenient_fields(prefix: str = "") -> list[Column]:
-    """Lenient typed columns from ``_parsed`` rows.
+def lenient_fields(prefix: str = "", only: Sequence[str] | None = None) -> list[Column]:
+    """Lenient typed columns from ``_parsed`` rows (all ten, or the names in ``only``).
 
     A field keeps its value only when it has the declared JSON kind; a payload
     that is not an object has no fields, so all its columns are null.
     """
-    return [
+    columns = [
         as_string(*_field("event_id")).alias(prefix + "event_id"),
         as_exact_int(*_field("bus_id")).alias(prefix + "bus_id"),
         as_exact_int(*_field("driver_id")).alias(prefix + "driver_id"),
@@ -116,11 +118,19 @@ def lenient_fields(prefix: str = "") -> list[Column]:
         as_double(*_field("acceleration_ms2")).alias(prefix + "acceleration_ms2"),
         parse_iso_instant(as_string(*_field("ingestion_ts"))).alias(prefix + "ingestion_ts"),
     ]
+    if only is None:
+        return columns
+    return [c for c, name in zip(columns, LENIENT_COLUMNS[3:]) if name in only]
+
 
+def parse_lenient(bronze: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Lenient parse of bronze rows: ``LENIENT_COLUMNS`` plus ``broker_ts`` and ``value``.
 
-def parse_lenient(bronze: DataFrame) -> DataFrame:
-    """Lenient parse of bronze rows: ``LENIENT_COLUMNS`` plus ``broker_ts`` and ``value``."""
-    return fence(_parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(), "broker_ts", "value"))
+    ``only`` limits the parsed fields to those a job needs. The fence below keeps
+    filters from re-running the parse but also stops column pruning, so naming the
+    fields here is what lets Catalyst drop the others (and prune the JSON schema).
+    """
+    return fence(_parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(only=only), "broker_ts", "value"))
 
 
 def parse_events_lenient(bronze: DataFrame) -> DataFrame:

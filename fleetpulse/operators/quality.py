@@ -24,6 +24,9 @@ SILVER_COLUMNS = [
 
 KEPT = "kept"
 
+# Lenient fields the silver checks read.
+CHECKED_FIELDS = ("event_id", "bus_id", "lat", "lon", "event_ts", "speed_kmh")
+
 
 def _out_of_range(x: Column, bound: float) -> Column:
     return F.isnan(x) | (x < -bound) | (x > bound)

@@ -67,9 +67,13 @@ class Feed:
     def lenient(self) -> DataFrame:
         return parsing.parse_lenient(self.bronze)
 
-    @cached_property
-    def kept_lenient(self) -> DataFrame:
-        return self.lenient.where(quality.is_kept())
+    def lenient_only(self, *names: str) -> DataFrame:
+        """Lenient rows with just the named fields parsed (plus keys, broker time, payload)."""
+        return parsing.parse_lenient(self.bronze, only=names)
+
+    def kept_only(self, *names: str) -> DataFrame:
+        """Rows silver keeps, with the fields its checks read plus the named ones parsed."""
+        return self.lenient_only(*quality.CHECKED_FIELDS, *names).where(quality.is_kept())
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -54,7 +54,7 @@ def event_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_drop_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.silver_drop_report(Feed(spark, base).lenient)
+    return quality.silver_drop_report(Feed(spark, base).lenient_only(*quality.CHECKED_FIELDS))
 
 
 # Route.
@@ -141,23 +141,23 @@ def approx_speed_quantiles_by_station(spark: SparkSession, base: str) -> DataFra
 
 # Audits.
 def duplicate_event_audit(spark: SparkSession, base: str) -> DataFrame:
-    return audits.duplicate_event_audit(Feed(spark, base).lenient)
+    return audits.duplicate_event_audit(Feed(spark, base).lenient_only("event_id", "bus_id"))
 
 
 def late_arrival_audit(spark: SparkSession, base: str) -> DataFrame:
-    return audits.late_arrival_audit(Feed(spark, base).lenient)
+    return audits.late_arrival_audit(Feed(spark, base).lenient_only("bus_id", "event_ts"))
 
 
 def ingestion_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return audits.ingestion_latency_quantiles(Feed(spark, base).lenient)
+    return audits.ingestion_latency_quantiles(Feed(spark, base).lenient_only("event_ts", "ingestion_ts"))
 
 
 def bus_silence_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return audits.bus_silence_gaps(Feed(spark, base).silver)
+    return audits.bus_silence_gaps(Feed(spark, base).kept_only())
 
 
 def chatty_tracker_minutes(spark: SparkSession, base: str) -> DataFrame:
-    return audits.chatty_tracker_minutes(Feed(spark, base).lenient)
+    return audits.chatty_tracker_minutes(Feed(spark, base).lenient_only("bus_id", "event_ts"))
 
 
 def bronze_silver_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -168,12 +168,12 @@ def bronze_silver_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def roster_coverage(spark: SparkSession, base: str) -> DataFrame:
     feed = Feed(spark, base)
-    return audits.roster_coverage(feed.lenient, feed.roster)
+    return audits.roster_coverage(feed.lenient_only("bus_id", "event_ts"), feed.roster)
 
 
 def driver_mismatch_audit(spark: SparkSession, base: str) -> DataFrame:
     feed = Feed(spark, base)
-    return audits.driver_mismatch_audit(feed.silver, feed.roster)
+    return audits.driver_mismatch_audit(feed.kept_only("driver_id"), feed.roster)
 
 
 # Status.
@@ -228,7 +228,7 @@ def off_route_streaks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_acceleration(spark: SparkSession, base: str) -> DataFrame:
-    return journeys.derive_acceleration(Feed(spark, base).kept_lenient)
+    return journeys.derive_acceleration(Feed(spark, base).kept_only("acceleration_ms2"))
 
 
 # Gold inputs (batch form; the table jobs live in ``plans.lake``).
