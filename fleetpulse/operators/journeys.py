@@ -131,3 +131,85 @@ def station_dwell_times(arrivals: DataFrame) -> DataFrame:
         F.avg(dwell).alias("mean_dwell_seconds"),
         F.max(dwell).alias("max_dwell_seconds"),
     )
+
+
+# The same results as SQL for DuckDB (tables registered as views under their names), used to
+# check the jobs. Plain per-key window functions state the sequences directly.
+def _runs_sql(label: str, columns: str) -> str:
+    from fleetpulse.operators.status import status_sql
+
+    return status_sql(
+        f"""SELECT bus_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS events{columns}
+FROM (
+    SELECT *, sum(CASE WHEN event_type = '{label}' AND coalesce(prev_type, '') <> '{label}' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY bus_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS run
+    FROM (SELECT *, lag(event_type) OVER (PARTITION BY bus_id ORDER BY event_ts) AS prev_type FROM resolved)
+)
+WHERE event_type = '{label}'
+GROUP BY bus_id, run
+HAVING count(*) >= 3"""
+    )
+
+
+OVERSPEED_EPISODES_SQL = _runs_sql("OVERSPEED", ", max(speed_kmh) AS peak_speed")
+OFF_ROUTE_STREAKS_SQL = _runs_sql("OFF_ROUTE", "")
+
+
+def _arrivals_sql() -> str:
+    from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LABELLED_EVENTS_CTE
+        + """, at_station AS (
+    SELECT l.bus_id, l.next_station AS station_id, l.event_ts, l.topic, l."partition", l."offset"
+    FROM labelled l JOIN points p ON p.station_id = l.next_station AND p.is_station
+        AND p.lat_e6 = TRY_CAST(round(l.lat * 1000000) AS BIGINT)
+        AND p.lon_e6 = TRY_CAST(round(l.lon * 1000000) AS BIGINT)
+), gaps AS (
+    SELECT *, epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) AS gap_us
+    FROM at_station
+    WINDOW w AS (PARTITION BY bus_id, station_id ORDER BY event_ts, topic, "partition", "offset")
+), visits AS (
+    SELECT *, sum(CASE WHEN gap_us IS NULL OR gap_us > 120000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY bus_id, station_id ORDER BY event_ts, topic, "partition", "offset"
+                    ROWS UNBOUNDED PRECEDING) AS visit
+    FROM gaps
+)
+SELECT bus_id, station_id, min(event_ts) AS arrived_at, max(event_ts) AS departed_at, count(*) AS reports
+FROM visits GROUP BY bus_id, station_id, visit"""
+    )
+
+
+STATION_ARRIVALS_SQL = _arrivals_sql()
+
+
+def _derived_acceleration_sql() -> str:
+    from fleetpulse.operators.parsing import LENIENT_EVENTS_CTE
+
+    return (
+        "WITH "
+        + LENIENT_EVENTS_CTE
+        + """, kept AS (
+    SELECT * FROM lenient
+    WHERE event_id IS NOT NULL AND bus_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+      AND event_ts IS NOT NULL AND NOT isnan(lat) AND lat BETWEEN -90 AND 90
+      AND NOT isnan(lon) AND lon BETWEEN -180 AND 180 AND speed_kmh IS NOT NULL AND NOT speed_kmh < 0
+), firsts AS (
+    SELECT * FROM kept
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY broker_ts, "partition", "offset") = 1
+), paired AS (
+    SELECT *, lag(speed_kmh) OVER w AS prev_speed, lag(event_ts) OVER w AS prev_ts
+    FROM firsts WINDOW w AS (PARTITION BY bus_id ORDER BY event_ts, event_id)
+)
+SELECT event_id, bus_id, event_ts, speed_kmh,
+       CASE WHEN prev_ts IS NOT NULL AND epoch_us(event_ts) > epoch_us(prev_ts)
+                 AND speed_kmh IS NOT NULL AND prev_speed IS NOT NULL
+            THEN CAST(printf('%.2f', (speed_kmh - prev_speed) / ((epoch_us(event_ts) - epoch_us(prev_ts)) / 1e6)) AS DOUBLE)
+       END AS derived_accel,
+       acceleration_ms2 AS reported_accel
+FROM paired"""
+    )
+
+
+DERIVED_ACCELERATION_SQL = _derived_acceleration_sql()

@@ -153,7 +153,7 @@ QUALIFY row_number() OVER (
 STATUS_LAST_WRITE_WINS_SQL = _last_write_wins_sql()
 
 
-def _status_statement(select: str) -> str:
+def status_sql(select: str) -> str:
     """Statements over ``resolved`` (last write per key) and ``upserted`` (merged into the prior table)."""
     from fleetpulse.operators.classify import LABELLED_EVENTS_CTE
 
@@ -182,36 +182,36 @@ def _status_statement(select: str) -> str:
     )
 
 
-STATUS_ROWS_SQL = _status_statement(
+STATUS_ROWS_SQL = status_sql(
     """SELECT topic, "partition", "offset", bus_id, event_ts, driver_id, lat, lon, speed_kmh,
        acceleration_ms2, event_type FROM status_rows"""
 )
 
-UPSERT_STATUS_SQL = _status_statement("SELECT * FROM upserted")
+UPSERT_STATUS_SQL = status_sql("SELECT * FROM upserted")
 
-CURRENT_FLEET_STATE_SQL = _status_statement(
+CURRENT_FLEET_STATE_SQL = status_sql(
     """SELECT * FROM upserted QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) = 1"""
 )
 
-RECENT_STATUS_TOP_N_SQL = _status_statement(
+RECENT_STATUS_TOP_N_SQL = status_sql(
     """SELECT bus_id, CAST(row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) AS INTEGER) AS "rank",
        event_ts, driver_id, lat, lon, speed_kmh, acceleration_ms2, event_type
 FROM upserted QUALIFY "rank" <= 5"""
 )
 
-FLEET_STATE_AT_TIME_SQL = _status_statement(
+FLEET_STATE_AT_TIME_SQL = status_sql(
     """SELECT *, (epoch_us(TIMESTAMPTZ '2026-03-03 12:00:00+00') - epoch_us(event_ts)) / 1e6 AS age_seconds
 FROM upserted WHERE event_ts <= TIMESTAMPTZ '2026-03-03 12:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) = 1"""
 )
 
-STATUS_KEY_COLLISIONS_SQL = _status_statement(
+STATUS_KEY_COLLISIONS_SQL = status_sql(
     """SELECT bus_id, date_trunc('millisecond', event_ts) AS event_ts, count(*) AS messages,
        count(DISTINCT event_ts) AS distinct_instants, count(DISTINCT event_id) AS distinct_event_ids
 FROM labelled GROUP BY ALL HAVING count(*) > 1"""
 )
 
-LABEL_CHANGES_VS_PRIOR_SQL = _status_statement(
+LABEL_CHANGES_VS_PRIOR_SQL = status_sql(
     """SELECT p.bus_id, p.event_ts, p.event_type AS prior_event_type, r.event_type AS new_event_type,
        p.event_type IS DISTINCT FROM r.event_type AS changed
 FROM (SELECT DISTINCT bus_id, event_ts, event_type FROM status_prior) p
