@@ -219,3 +219,7 @@ HARSH_BRAKE_EVENTS_SQL = _labelled_statement(
     """SELECT topic, "partition", "offset", bus_id, event_ts, acceleration_ms2
 FROM labelled WHERE NOT isnan(acceleration_ms2) AND acceleration_ms2 < -3"""
 )
+
+RUNNING_LABEL_TOTALS_SQL = _labelled_statement(
+    """SELECT event_type, count(*) AS events FROM labelled GROUP BY event_type"""
+)

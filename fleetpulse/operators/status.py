@@ -217,3 +217,7 @@ LABEL_CHANGES_VS_PRIOR_SQL = status_sql(
 FROM (SELECT DISTINCT bus_id, event_ts, event_type FROM status_prior) p
 JOIN resolved r ON r.bus_id = p.bus_id AND r.event_ts = p.event_ts"""
 )
+
+NEWEST_RESOLVED_PER_BUS_SQL = status_sql(
+    """SELECT * FROM resolved QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY event_ts DESC) = 1"""
+)

@@ -214,3 +214,13 @@ STATION_LIMIT_COMPLIANCE_SQL = _labelled_sql(
 FROM stations s LEFT JOIN labelled e ON e.next_station = s.station_id AND e.on_route
 GROUP BY s.station_id, s.name, s.max_speed"""
 )
+
+ZONE_INCIDENT_RATES_SQL = _labelled_sql(
+    """SELECT zone, count(*) AS events, count(DISTINCT bus_id) AS buses,
+       count(*) FILTER (WHERE event_type = 'NORMAL') AS normal,
+       """
+    + _LABEL_COUNTS_SQL
+    + """,
+       count(*) FILTER (WHERE event_type <> 'NORMAL') / count(*) AS incident_rate
+FROM labelled GROUP BY zone"""
+)

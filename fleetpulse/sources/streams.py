@@ -79,3 +79,14 @@ def read_payload_stream(
     """Payload texts as the live path consumes them, with their record coordinates."""
     envelopes = read_envelope_stream(spark, folder, file_glob, kafka, max_files_per_trigger, spread_to)
     return envelopes.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("value"))
+
+
+# The same results as SQL for DuckDB (tables registered as views under their names), used to
+# check the stream readers: every record once, as stored, or as payload text.
+ENVELOPE_RECORDS_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM bus_messages
+"""
+
+PAYLOAD_TEXTS_SQL = """
+SELECT topic, "partition", "offset", decode("value") AS "value" FROM bus_messages
+"""
