@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fleetpulse.functions.timefmt import utc_date
 from fleetpulse.operators import metrics, status
+from fleetpulse.session import path_exists
 from fleetpulse.sources.schemas import STATUS_SCHEMA
 
 STATUS_PARTITION = "event_date"
@@ -65,10 +66,9 @@ class WindowMetricsLog:
         self.commits = f"{self.path}/commits"
 
     def _committed_batches(self, spark: SparkSession) -> list[int]:
-        try:
-            rows = spark.read.parquet(self.commits).select("batch").distinct().collect()
-        except Exception:
+        if not path_exists(spark, self.commits):
             return []
+        rows = spark.read.parquet(self.commits).select("batch").distinct().collect()
         return sorted(r["batch"] for r in rows)
 
     def committed_offsets(self, spark: SparkSession) -> DataFrame | None:
@@ -110,10 +110,9 @@ class WindowMetricsLog:
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         """The newest compacted partials and the last batch they cover (-1 if none)."""
-        try:
-            marks = spark.read.parquet(f"{self.path}/base").select("upto").distinct().collect()
-        except Exception:
+        if not path_exists(spark, f"{self.path}/base"):
             return None, -1
+        marks = spark.read.parquet(f"{self.path}/base").select("upto").distinct().collect()
         upto = max(r["upto"] for r in marks)
         return spark.read.parquet(f"{self.path}/base/upto={upto}"), upto
 

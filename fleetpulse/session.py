@@ -35,3 +35,9 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session clock to UTC; every instant in the feed is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)

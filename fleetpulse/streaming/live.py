@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import classify, envelopes, metrics, parsing, quality, status
 from fleetpulse.operators.classify import CLASSIFIED_COLUMNS
+from fleetpulse.session import path_exists
 from fleetpulse.sources.tables import spread
 from fleetpulse.streaming.sinks import BatchLog, run_to_end, start_append_files, start_append_table
 
@@ -89,10 +90,9 @@ class LiveTables:
 
     def _base(self, spark: SparkSession, name: str) -> tuple[DataFrame | None, int]:
         """The newest compacted snapshot of a log and the last batch it covers (-1 if none)."""
-        try:
-            marks = spark.read.parquet(f"{self.root}/{name}_base").select("upto").distinct().collect()
-        except Exception:
+        if not path_exists(spark, f"{self.root}/{name}_base"):
             return None, -1
+        marks = spark.read.parquet(f"{self.root}/{name}_base").select("upto").distinct().collect()
         upto = max(r["upto"] for r in marks)
         return spark.read.parquet(f"{self.root}/{name}_base/upto={upto}"), upto
 
@@ -344,10 +344,9 @@ def stream_late_row_drops(
     def process(batch: DataFrame, batch_id: int) -> None:
         labelled = classify.labelled_events(envelopes.decode_envelopes(spread(batch)), station_dim).persist()
         try:
-            try:
+            earlier = None
+            if marks.exists(spark):
                 earlier = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_event_ts")).first()[0]
-            except Exception:
-                earlier = None
             newest = F.lit(earlier).cast("timestamp")
             mark = newest - F.expr(f"INTERVAL {delay_seconds} SECONDS")
             late = F.lit(earlier is not None) & (F.col("event_ts") < mark)
@@ -370,12 +369,9 @@ def stream_late_row_drops(
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoint")
     run_to_end(writer.trigger(**(trigger or {"availableNow": True})).start())
-    try:
-        dropped = drops.read(spark).drop("batch_id")
-    except Exception:
-        dropped = None
-    if dropped is None:
+    if not drops.exists(spark):
         return spark.createDataFrame([], LATE_DROP_SCHEMA)
+    dropped = drops.read(spark).drop("batch_id")
     per_bus = dropped.groupBy("bus_id").agg(F.count(F.lit(1)).alias("bus_dropped"))
     return dropped.join(per_bus, on="bus_id", how="left").select(
         "bus_id",

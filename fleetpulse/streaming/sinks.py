@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -75,6 +77,9 @@ class BatchLog:
 
         return write_batch
 
+    def exists(self, spark: SparkSession) -> bool:
+        return path_exists(spark, self.path)
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """All batches, with their ``batch_id`` partition column."""
         reader = spark.read
@@ -84,10 +89,9 @@ class BatchLog:
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         """The newest compacted snapshot and the last batch it covers (-1 if none)."""
-        try:
-            marks = spark.read.parquet(f"{self.path}_base").select("upto").distinct().collect()
-        except Exception:
+        if not path_exists(spark, f"{self.path}_base"):
             return None, -1
+        marks = spark.read.parquet(f"{self.path}_base").select("upto").distinct().collect()
         upto = max(r["upto"] for r in marks)
         return spark.read.parquet(f"{self.path}_base/upto={upto}"), upto
 
