@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
+    class_lm,
     embedding_dedup,
     language_id,
     packing,
@@ -76,3 +77,10 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Per vector: number of close vectors of its label and the smallest vector of its group."""
     return embedding_dedup.group_near_duplicates(read_table(spark, base, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: log10 probability under a class-based model and a plain unigram one."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", _held_out("doc_id", 7))
+    model, counts = class_lm.fit(docs.where(~F.col("held_out")))
+    return class_lm.score_texts(docs, model, counts, ["doc_id", "held_out"])
