@@ -166,7 +166,7 @@ def fit(
 
     pairs = np.zeros(size * size)
     found = texts.select(F.col(text).alias("text")).mapInPandas(followed, "pair long, n long")
-    found = found.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(size, size)
     member = exchange_classes(pairs, classes)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
     class_lm,
+    decontamination,
     embedding_dedup,
     language_id,
     packing,
@@ -84,3 +85,9 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").withColumn("held_out", _held_out("doc_id", 7))
     model, counts = class_lm.fit(docs.where(~F.col("held_out")))
     return class_lm.score_texts(docs, model, counts, ["doc_id", "held_out"])
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per document and benchmark item found in it: latent cosine and share of the item's words."""
+    docs, benchmark = (read_table(spark, base, name) for name in ("documents", "benchmark"))
+    return decontamination.find_passages(docs, benchmark)
