@@ -11,6 +11,7 @@ from fleetpulse.llm import (
     embedding_dedup,
     language_id,
     packing,
+    personal_data,
     secret_scan,
     simhash_dedup,
     token_counts,
@@ -91,3 +92,17 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Per document and benchmark item found in it: latent cosine and share of the item's words."""
     docs, benchmark = (read_table(spark, base, name) for name in ("documents", "benchmark"))
     return decontamination.find_passages(docs, benchmark)
+
+
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: personal data found by pattern, its digest, and all spans with disclosing terms."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, ["doc_id"])
+    spans = F.col("spans")
+    by_pattern = F.filter(spans, lambda s: s.kind != personal_data.TERM)
+    return found.select(
+        "doc_id",
+        *[_count(spans, kind) for kind in personal_data.PATTERNS],
+        F.sha2(_joined(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        _joined(spans).alias("spans"),
+    )
