@@ -140,7 +140,7 @@ def find_personal_data(
     entities = entities.select("_row", F.lower("value").alias("entity")).distinct()
     marked = entities.join(terms, "entity").groupBy("_row")
     marked = marked.agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
-    marked = rows.join(marked, "_row", "left")
+    marked = rows.join(stored(marked, "marked"), "_row", "left")
     edge = r"[\p{L}\p{N}]"
     pattern = F.concat(F.lit(f"(?iu)(?<!{edge})(?:"), "_terms", F.lit(f")(?!{edge})"))
     matches = F.regexp_extract_all("_text", pattern, F.lit(0))

@@ -12,6 +12,7 @@ from fleetpulse.llm import (
     language_id,
     packing,
     personal_data,
+    repeated_text,
     secret_scan,
     simhash_dedup,
     token_counts,
@@ -106,3 +107,10 @@ def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(_joined(by_pattern).cast("binary"), 256).alias("base_sha256"),
         _joined(spans).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: bytes in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    found = repeated_text.remove_repeats(read_table(spark, base, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
