@@ -10,6 +10,7 @@ from fleetpulse.functions.json_fields import (
     is_json_object,
     is_present,
     kind,
+    payload_elements,
     payload_fields,
 )
 from fleetpulse.functions.numbers import microdegrees, round_half_even_2
@@ -28,6 +29,7 @@ __all__ = [
     "iso_utc_text",
     "microdegrees",
     "parse_iso_instant",
+    "payload_elements",
     "payload_fields",
     "round_half_even_2",
     "utc_date",

@@ -34,11 +34,8 @@ WIRE_FIELDS = (
     "ingestion_ts",
 )
 
-CORRUPT_FIELD = "_corrupt_record"
-
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.VariantType()) for name in WIRE_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+PAYLOAD_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField(name, T.VariantType()) for name in WIRE_FIELDS])
 )
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -46,19 +43,30 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)$"
 
 
-def payload_fields(text: Column) -> Column:
-    """Parse payload text once into a struct of variant fields.
+def _end_mark(text: Column) -> Column:
+    return F.concat(F.lit("end "), F.xxhash64(text))
+
+
+def payload_elements(text: Column) -> Column:
+    """Parse payload text once, as the first element of an array that a mark of its own ends.
 
-    Text that is not one JSON object (malformed, an array, a scalar, ``null``)
-    fills ``_corrupt_record`` and leaves every field null; empty or null text
-    gives a null struct.
+    A parser that reads one value stops at that value's end and ignores what follows it.
+    Inside an array, trailing text breaks the array or adds elements before the mark. The
+    mark holds the text's hash, so no text can contain its own.
     """
-    return F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    marked = F.concat(F.lit("["), text, F.lit(',{"event_id":"'), _end_mark(text), F.lit('"}]'))
+    return F.from_json(marked, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def payload_fields(elements: Column, text: Column) -> Column:
+    """The payload's struct of variant fields; null unless the text is exactly one JSON object."""
+    mark = F.get(elements, F.lit(1))["event_id"].try_cast("string")
+    return F.when((F.size(elements) == 2) & (mark == _end_mark(text)), F.get(elements, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when the parsed text was one well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    """True when the parsed text was one well-formed JSON object and nothing else."""
+    return parsed.isNotNull()
 
 
 def kind(field: Column) -> Column:

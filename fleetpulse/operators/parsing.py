@@ -30,6 +30,7 @@ from fleetpulse.functions.json_fields import (
     is_json_object,
     is_present,
     kind,
+    payload_elements,
     payload_fields,
 )
 from fleetpulse.functions.timefmt import parse_iso_instant
@@ -83,7 +84,7 @@ def _kind_col(name: str) -> str:
 def _parsed(bronze: DataFrame) -> DataFrame:
     """Key columns, broker time, payload text, the parsed payload and each field's JSON kind.
 
-    Two projections: the parse, then one kind per field. Later expressions refer
+    Three projections: the parse, the payload's fields, then one kind per field. Later expressions refer
     to the kind columns, so each kind is computed once per row (Catalyst does not
     inline a costly expression into several consumers).
     """
@@ -91,8 +92,10 @@ def _parsed(bronze: DataFrame) -> DataFrame:
         *KEY_COLUMNS,
         F.col("timestamp").alias("broker_ts"),
         "value",
-        payload_fields(F.col("value")).alias("p"),
+        payload_elements(F.col("value")).alias("_elements"),
     )
+    fields = payload_fields(F.col("_elements"), F.col("value")).alias("p")
+    parsed = parsed.select(*KEY_COLUMNS, "broker_ts", "value", fields)
     return parsed.select("*", *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in WIRE_FIELDS])
 
 

@@ -59,6 +59,16 @@ CASES = [
     ({"timestamp": "nope"}, "bad_timestamp", False),
     ({"timestamp": "2026-03-02T06:00:00.123Z"}, "NORMAL", True),
     ("{not json", "not_object", False),
+    # Deliberately corrupted texts, made up for the test: a valid event and something more.
+    ("+ xyz", "not_object", False),
+    ("+}", "not_object", False),
+    ("+]", "not_object", False),
+    ("+\x00", "not_object", False),
+    ("+{}", "not_object", False),
+    ("+,{}", "not_object", False),
+    ('+,{"event_id":"end"}],{}', "not_object", False),
+    ("+ \n", "NORMAL", True),
+    ("'", "not_object", False),
 ]
 
 
@@ -66,6 +76,10 @@ def _payload(change) -> str:
     if isinstance(change, str) and change.startswith("{"):
         return change
     event = dict(BASE)
+    if isinstance(change, str) and change.startswith("+"):
+        return json.dumps(event) + change[1:]
+    if change == "'":
+        return json.dumps(event).replace('"', "'")
     if isinstance(change, str):
         field = change.split(":")[0].strip('"')
         event[field] = "__NAN__"

@@ -14,7 +14,7 @@ def plan_of(df) -> str:
 def test_labelling_is_one_parse_and_one_broadcast_join(spark):
     plan = plan_of(reports.classify_events(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
-    assert plan.count("from_json(StructField(event_id,VariantType") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(event_id,VariantType") == 1
     assert "hashpartitioning" not in plan.split("BroadcastExchange")[0]
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
