@@ -71,6 +71,11 @@ def resolve_status(prior: DataFrame | None, logged: DataFrame, base: DataFrame |
     return _latest_versions(rows).select(*status.STATUS_COLUMNS)
 
 
+def _after(log: DataFrame, done: int, upto: int) -> DataFrame:
+    """The log's batches after ``done``, up to and including ``upto``."""
+    return log.where((F.col("batch_id") > done) & (F.col("batch_id") <= upto))
+
+
 @dataclass
 class LiveTables:
     """Where the live job keeps its outputs and checkpoint."""
@@ -113,23 +118,22 @@ class LiveTables:
 
         Later reads start from the snapshots and only the batches after ``upto``,
         so reads stay proportional to the table, not to the stream's history. A
-        snapshot is written before it is used; a failed compaction leaves the
-        previous one in place.
+        snapshot is written before it is used and has its own mark, so after a
+        compaction that failed half-way the next one completes each of them.
         """
         base, done = self._base(spark, "status")
-        if upto <= done:
-            return
-        logged = self.status_log.read(spark).where((F.col("batch_id") > done) & (F.col("batch_id") <= upto))
-        rows = _versioned(None if base is not None else prior, logged)
-        if base is not None:
-            rows = base.select(*rows.columns).unionByName(rows)
-        _latest_versions(rows).write.mode("overwrite").parquet(f"{self.root}/status_base/upto={upto}")
-
-        wbase, _ = self._base(spark, "window")
-        parts = self.metrics_log.read(spark).where((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
-        if wbase is not None:
-            parts = wbase.select(*parts.columns).unionByName(parts)
-        metrics.merge_partials(parts).write.mode("overwrite").parquet(f"{self.root}/window_base/upto={upto}")
+        if upto > done:
+            rows = _versioned(None if base is not None else prior, _after(self.status_log.read(spark), done, upto))
+            if base is not None:
+                rows = base.select(*rows.columns).unionByName(rows)
+            _latest_versions(rows).write.mode("overwrite").parquet(f"{self.root}/status_base/upto={upto}")
+
+        base, done = self._base(spark, "window")
+        if upto > done:
+            parts = _after(self.metrics_log.read(spark), done, upto).drop("batch_id")
+            if base is not None:
+                parts = base.select(*parts.columns).unionByName(parts)
+            metrics.merge_partials(parts).write.mode("overwrite").parquet(f"{self.root}/window_base/upto={upto}")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.quarantine.read(spark).select(*REJECT_COLUMNS)

@@ -211,6 +211,27 @@ def test_live_tables_compaction_keeps_results(spark, scratch_dir):
     assert rows_of(tables.window_metrics(spark)) == before_windows
 
 
+def test_live_tables_compaction_recovers_from_a_failed_one(spark, scratch_dir, monkeypatch):
+    base = data_dir(SMALL)
+    feed = Feed(spark, base)
+    incoming = f"{scratch_dir}/incoming"
+    split_messages(base, incoming, 3)
+    tables = live.LiveTables(f"{scratch_dir}/live")
+    run_to_end(live.live_monitoring(read_envelope_stream(spark, incoming, max_files_per_trigger=1), feed.station_dim, tables))
+    before_status = rows_of(tables.status(spark, feed.status_prior))
+    before_windows = rows_of(tables.window_metrics(spark))
+
+    def lost(_):
+        raise OSError("lost between the two snapshots")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(live.metrics, "merge_partials", lost)
+        tables.compact(spark, feed.status_prior, 1)
+    tables.compact(spark, feed.status_prior, 2)
+    assert rows_of(tables.status(spark, feed.status_prior)) == before_status
+    assert rows_of(tables.window_metrics(spark)) == before_windows
+
+
 def test_update_log_compaction_keeps_latest_rows(spark, scratch_dir):
     base = data_dir(SMALL)
     feed = Feed(spark, base)
