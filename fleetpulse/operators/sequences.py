@@ -40,27 +40,24 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 
 def _join_on_slice(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of rows to their slice summary with null-safe key equality.
+    """Left join of rows to their slice summary, on the partitioning both already have.
 
-    A plain equi-join makes Catalyst add ``key IS NOT NULL`` to the summary side,
-    which makes that side's exchange differ from the rows' exchange and defeats
-    its reuse; ``<=>`` infers no such filter (and keeps a null key as a group).
+    The keys hold no null (see ``sliced``), so plain equality serves; null-safe equality
+    would rewrite the keys and shuffle every row again.
     """
-    renamed = summary.select(*[F.col(c).alias(f"_r{c}") for c in [*keys, SLICE]], *[
-        c for c in summary.columns if c not in (*keys, SLICE)
-    ])
-    cond = None
-    for c in [*keys, SLICE]:
-        eq = rows[c].eqNullSafe(renamed[f"_r{c}"])
-        cond = eq if cond is None else cond & eq
-    return rows.join(renamed, cond, "left").drop(*[f"_r{c}" for c in [*keys, SLICE]])
+    return rows.join(summary, [*keys, SLICE], "left")
 
 
 def sliced(df: DataFrame, keys: Sequence[str], slice_by: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Rows with their time slice, hash-partitioned on (keys, slice); a no-op if already sliced."""
+    """Rows with their time slice, hash-partitioned on (keys, slice); a no-op if already sliced.
+
+    Rows without a key or an instant belong to no sequence and are left out.
+    """
     if SLICE in df.columns:
         return df
     with_slice = df.withColumn(SLICE, utc_floor(F.col(slice_by), slice_seconds))
+    for key in [*keys, SLICE]:
+        with_slice = with_slice.where(F.col(key).isNotNull())
     return with_slice.repartition(*keys, SLICE)
 
 
