@@ -109,7 +109,6 @@ def disclosing_terms(
     if shared.isEmpty():
         return shared.select("entity", "term")
     everywhere = docs.select(F.explode(_words(F.col(text))).alias("term"))
-    everywhere = everywhere.join(shared.select("term").distinct(), "term", "left_semi")
     everywhere = everywhere.groupBy("term").agg(F.count("*").alias("documents"))
     told = F.col("shared") >= disclosure * F.greatest("documents", "shared")
     return stored(shared.join(everywhere, "term").where(told).select("entity", "term"), "terms")
