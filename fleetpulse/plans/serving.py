@@ -80,12 +80,15 @@ class WindowMetricsLog:
         )
 
     def unmerged(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """The records past the committed offsets of their partition."""
+        """The records past the committed offsets of their partition.
+
+        Each partition's offset is a literal condition, which reaches the scan of the records.
+        """
         offsets = self.committed_offsets(spark)
-        if offsets is None:
-            return records
-        joined = records.join(F.broadcast(offsets), on=["topic", "partition"], how="left")
-        return joined.where(F.col("committed").isNull() | (F.col("offset") > F.col("committed"))).drop("committed")
+        for done in offsets.collect() if offsets is not None else []:
+            other = (F.col("topic") != done["topic"]) | (F.col("partition") != done["partition"])
+            records = records.where(other | (F.col("offset") > done["committed"]))
+        return records
 
     def merge(self, spark: SparkSession, records: DataFrame, labelled_of) -> None:
         """Fold the not-yet-merged ``records`` into the table.
@@ -94,19 +97,16 @@ class WindowMetricsLog:
         aggregates land in the next batch folder, then the batch's offsets are
         committed; an uncommitted batch is invisible and gets overwritten.
         """
-        fresh = self.unmerged(spark, records).cache()
-        try:
-            offsets = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-            if offsets.limit(1).count() == 0:
-                return
-            batch = len(self._committed_batches(spark))
-            partials = metrics.window_partials(labelled_of(fresh))
-            partials.write.mode("overwrite").parquet(f"{self.data}/batch={batch}")
-            offsets.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(
-                f"{self.commits}/batch_commit={batch}"
-            )
-        finally:
-            fresh.unpersist()
+        fresh = self.unmerged(spark, records)
+        offsets = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+        newest = offsets.collect()
+        if not newest:
+            return
+        batch = len(self._committed_batches(spark))
+        partials = metrics.window_partials(labelled_of(fresh))
+        partials.write.mode("overwrite").parquet(f"{self.data}/batch={batch}")
+        merged = spark.createDataFrame(newest, offsets.schema).withColumn("batch", F.lit(batch))
+        merged.write.mode("overwrite").parquet(f"{self.commits}/batch_commit={batch}")
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         """The newest compacted partials and the last batch they cover (-1 if none)."""

@@ -61,10 +61,9 @@ def live_window_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_window_metrics_event_time_job(spark: SparkSession, base: str) -> DataFrame:
     feed = Feed(spark, base)
-    result = live.stream_window_metrics_event_time(
+    return live.stream_window_metrics_event_time(
         spark, _records(spark, base), feed.station_dim, run_dir(spark, "windows-event-time")
     )
-    return result.table
 
 
 def stream_window_metrics_processing_time_job(spark: SparkSession, base: str) -> DataFrame:
@@ -74,11 +73,6 @@ def stream_window_metrics_processing_time_job(spark: SparkSession, base: str) ->
     )
 
 
-def stream_late_row_drops_job(spark: SparkSession, base: str) -> DataFrame:
-    feed = Feed(spark, base)
-    return live.stream_late_row_drops(spark, _records(spark, base), feed.station_dim, run_dir(spark, "late-rows"))
-
-
 def stream_current_fleet_state_job(spark: SparkSession, base: str) -> DataFrame:
     feed = Feed(spark, base)
     return live.stream_current_fleet_state(spark, _records(spark, base), feed.station_dim, run_dir(spark, "fleet-state"))

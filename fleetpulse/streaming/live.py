@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import classify, envelopes, metrics, parsing, quality, status
@@ -147,16 +147,17 @@ def live_monitoring(
 ):
     """Start the live job: strict parse, quarantine, labels, status upsert, window partials.
 
-    One parsed micro-batch feeds all three outputs; it is cached for the three
-    writes and released after. A failed write raises, which fails the batch, and
+    One parsed and labelled micro-batch feeds all three outputs; it is cached, without
+    the stations' points, for the three writes and released after. A failed write raises, which fails the batch, and
     the batch is replayed from the checkpoint.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        outcomes = parsing.strict_outcomes(envelopes.decode_envelopes(spread(batch)), station_dim).persist()
+        outcomes = parsing.strict_outcomes(envelopes.decode_envelopes(spread(batch)), station_dim)
+        outcomes = classify.label_events(outcomes).drop("points", "point_keys").persist()
         try:
             tables.quarantine.write(outcomes.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), batch_id)
-            labelled = classify.label_events(parsing.accepted(outcomes))
+            labelled = parsing.accepted(outcomes)
             tables.status_log.write(status.status_rows(labelled), batch_id)
             tables.metrics_log.write(metrics.window_partials(labelled), batch_id)
         finally:
@@ -201,12 +202,6 @@ def _windowed(labelled: DataFrame, time_col: str) -> DataFrame:
     ).select(*_window_partial_columns())
 
 
-@dataclass
-class WindowStreamResult:
-    table: DataFrame
-    dropped_rows: int
-
-
 def stream_window_metrics_event_time(
     spark: SparkSession,
     records: DataFrame,
@@ -214,16 +209,50 @@ def stream_window_metrics_event_time(
     root: str,
     delay: str = "10 minutes",
     trigger: dict | None = None,
-) -> WindowStreamResult:
-    """30-second bus metrics on event time behind a watermark; update mode into a keyed log."""
-    log = BatchLog(f"{root}/windows")
-    agg = _windowed(labelled_stream(records, station_dim).withWatermark("event_ts", delay), "event_ts")
-    query = run_to_end(_update_into(agg, log, f"{root}/_checkpoint", trigger))
-    dropped = sum(
-        op.numRowsDroppedByWatermark for p in query.recentProgress for op in (p.stateOperators or [])
+) -> DataFrame:
+    """30-second bus metrics on event time behind a watermark; update mode into a keyed log.
+
+    A second stream over the same records counts the accepted events of every window. What
+    the windows lack of them was dropped behind the watermark; it is stored beside the
+    metrics (see ``late_row_drops``) once both streams have read the same records.
+    """
+    windows, accepted = BatchLog(f"{root}/windows"), BatchLog(f"{root}/accepted")
+    labelled = labelled_stream(records, station_dim)
+    agg = _windowed(labelled.withWatermark("event_ts", delay), "event_ts")
+    arrivals = labelled.select("bus_id", "event_ts").writeStream.foreachBatch(
+        accepted.foreach_batch(_events_per_window)
     )
-    table = metrics.finish_window_metrics(log.latest_per_key(spark, ["bus_id", "window_ts"]))
-    return WindowStreamResult(table, dropped)
+    arrivals = arrivals.option("checkpointLocation", f"{root}/_checkpoint_accepted")
+    running = [
+        _update_into(agg, windows, f"{root}/_checkpoint", trigger),
+        arrivals.trigger(**(trigger or {"availableNow": True})).start(),
+    ]
+    for query in running:
+        run_to_end(query)
+    partials = windows.latest_per_key(spark, ["bus_id", "window_ts"])
+    _dropped_per_window(accepted.read(spark), partials).write.mode("overwrite").parquet(f"{root}/late_rows")
+    return metrics.finish_window_metrics(partials)
+
+
+def _events_per_window(labelled: DataFrame) -> DataFrame:
+    window_ts = metrics.window_end(F.col("event_ts"), metrics.WINDOW).alias("window_ts")
+    return labelled.groupBy("bus_id", window_ts).agg(F.count(F.lit(1)).alias("events"))
+
+
+def _dropped_per_window(accepted: DataFrame, partials: DataFrame) -> DataFrame:
+    arrived = accepted.groupBy("bus_id", "window_ts").agg(F.sum("events").alias("accepted"))
+    counted = partials.select("bus_id", "window_ts", F.col("total").alias("counted"))
+    both = arrived.join(counted, ["bus_id", "window_ts"], "left").fillna(0, ["counted"])
+    return both.withColumn("dropped", F.col("accepted") - F.col("counted")).where("dropped > 0")
+
+
+def late_row_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Windows that lack events dropped behind the watermark, with each bus's total.
+
+    ``root`` is the folder of a ``stream_window_metrics_event_time`` run.
+    """
+    late = spark.read.parquet(f"{root}/late_rows")
+    return late.withColumn("bus_dropped", F.sum("dropped").over(Window.partitionBy("bus_id")))
 
 
 def stream_window_metrics_processing_time(
@@ -321,76 +350,3 @@ def stream_silver_append(
     run_to_end(start_append_table(rows, silver_table, checkpoint, trigger))
     spark.sql(f"REFRESH TABLE {silver_table}")
     return spark.table(silver_table)
-
-
-def stream_late_row_drops(
-    spark: SparkSession,
-    records: DataFrame,
-    station_dim: DataFrame,
-    root: str,
-    delay_seconds: int = 600,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Events an event-time stream drops behind its watermark, listed with their bus's total.
-
-    ``behind_seconds`` is how far the event lies behind the newest event time of
-    earlier micro-batches; every listed row is more than the delay behind.
-
-    The watermark of micro-batch ``N`` is the greatest event time of batches
-    before ``N`` minus the delay, kept in a per-batch log so a replayed batch
-    sees the same watermark. Rows behind it are written to the drop log; the
-    others go to the window partials, so the two logs split the accepted rows.
-    """
-    marks = BatchLog(f"{root}/max_event_ts")
-    drops = BatchLog(f"{root}/dropped")
-    windows = BatchLog(f"{root}/window_partials")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        labelled = classify.labelled_events(envelopes.decode_envelopes(spread(batch)), station_dim).persist()
-        try:
-            earlier = None
-            if marks.exists(spark):
-                earlier = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_event_ts")).first()[0]
-            newest = F.lit(earlier).cast("timestamp")
-            mark = newest - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-            late = F.lit(earlier is not None) & (F.col("event_ts") < mark)
-            drops.write(
-                labelled.where(late).select(
-                    "topic",
-                    "partition",
-                    "offset",
-                    "bus_id",
-                    "event_ts",
-                    mark.alias("watermark"),
-                    newest.alias("newest_earlier_ts"),
-                ),
-                batch_id,
-            )
-            windows.write(metrics.window_partials(labelled.where(~late)), batch_id)
-            marks.write(labelled.agg(F.max("event_ts").alias("max_event_ts")), batch_id)
-        finally:
-            labelled.unpersist()
-
-    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoint")
-    run_to_end(writer.trigger(**(trigger or {"availableNow": True})).start())
-    if not drops.exists(spark):
-        return spark.createDataFrame([], LATE_DROP_SCHEMA)
-    dropped = drops.read(spark).drop("batch_id")
-    per_bus = dropped.groupBy("bus_id").agg(F.count(F.lit(1)).alias("bus_dropped"))
-    return dropped.join(per_bus, on="bus_id", how="left").select(
-        "bus_id",
-        "topic",
-        "partition",
-        "offset",
-        "event_ts",
-        "watermark",
-        ((F.unix_micros("newest_earlier_ts") - F.unix_micros("event_ts")) / 1_000_000.0).alias("behind_seconds"),
-        "bus_dropped",
-    )
-
-
-LATE_DROP_SCHEMA = (
-    "bus_id int, topic string, partition int, offset bigint, event_ts timestamp, "
-    "watermark timestamp, behind_seconds double, bus_dropped bigint"
-)
-

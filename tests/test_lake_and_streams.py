@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -165,25 +166,48 @@ def test_stream_outputs_equal_batch(spark, scratch_dir):
 def test_event_time_stream_single_batch_drops_nothing(spark, scratch_dir):
     base = data_dir(SMALL)
     feed = Feed(spark, base)
-    result = live.stream_window_metrics_event_time(
+    table = live.stream_window_metrics_event_time(
         spark, read_envelope_stream(spark, base, file_glob="bus_messages.parquet"), feed.station_dim, scratch_dir
     )
-    assert result.dropped_rows == 0
-    assert rows_of(result.table) == rows_of(reports.bus_window_metrics(spark, base))
+    assert live.late_row_drops(spark, scratch_dir).count() == 0
+    assert rows_of(table) == rows_of(reports.bus_window_metrics(spark, base))
 
 
-def test_late_rows_are_split_from_windows(spark, scratch_dir):
-    base = data_dir("sf0.01")
+def test_late_rows_are_counted_one_by_one_also_after_a_restart(spark, scratch_dir):
+    base = data_dir(SMALL)
     feed = Feed(spark, base)
+    order = feed.labelled.orderBy("event_ts").select("topic", "partition", "offset", "bus_id")
+    keys = [tuple(r) for r in order.collect()]
+    messages = {
+        (m["topic"], m["partition"], m["offset"]): m for m in pq.read_table(f"{base}/bus_messages.parquet").to_pylist()
+    }
+    schema = pq.read_schema(f"{base}/bus_messages.parquet")
+    oldest, newest = messages[keys[0][:3]], messages[keys[-1][:3]]
     incoming = f"{scratch_dir}/incoming"
-    split_messages(base, incoming, 6)
-    dropped = live.stream_late_row_drops(
-        spark, read_envelope_stream(spark, incoming, max_files_per_trigger=1), feed.station_dim, f"{scratch_dir}/late"
-    )
-    dropped_keys = {(r["topic"], r["partition"], r["offset"]) for r in dropped.collect()}
-    assert all(r["behind_seconds"] > 600 for r in dropped.collect())
-    kept = spark.read.parquet(f"{scratch_dir}/late/window_partials").agg(F.sum("total")).first()[0]
-    assert kept + len(dropped_keys) == feed.labelled.count()
+    os.makedirs(incoming)
+
+    def run(name, rows):
+        rows = [row | {"offset": 10**9 + i} for i, row in enumerate(rows)]
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{incoming}/{name}.parquet")
+        records = read_envelope_stream(spark, incoming, max_files_per_trigger=1)
+        table = live.stream_window_metrics_event_time(spark, records, feed.station_dim, f"{scratch_dir}/late")
+        dropped = live.late_row_drops(spark, f"{scratch_dir}/late").collect()
+        return table.agg(F.sum("total_events")).first()[0], [(r["bus_id"], r["dropped"], r["bus_dropped"]) for r in dropped]
+
+    assert run("a", [newest]) == (1, [])
+    assert run("b", [newest]) == (2, [])
+    assert run("c", [oldest] * 5) == (2, [(keys[0][3], 5, 5)])
+    assert run("d", [newest]) == (3, [(keys[0][3], 5, 5)])
+
+
+def test_merged_offsets_reach_the_scan(spark, scratch_dir):
+    feed = Feed(spark, data_dir(SMALL))
+    log = serving.WindowMetricsLog(f"{scratch_dir}/metrics")
+    log.merge(spark, feed.messages, lambda records: feed.labelled)
+    rest = log.unmerged(spark, feed.messages)
+    assert rest.count() == 0
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(offset," in plan[plan.index("PushedFilters") :]
 
 
 @pytest.mark.parametrize("scale", ["odd"])
