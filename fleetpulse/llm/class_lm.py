@@ -128,8 +128,8 @@ class ClassModel:
 def fit(
     texts: DataFrame,
     text: str = "text",
-    classes: int = 32,
-    common: int = 383,
+    classes: int = 64,
+    common: int = 895,
     endings: int = 128,
     table_words: int = 100_000,
 ) -> tuple[ClassModel, DataFrame]:
