@@ -2,8 +2,9 @@
 
 Patterns find addresses and numbers that name a person. Corpus statistics then find terms
 that give such an entity away: if a word stands mostly beside one and the same entity, it
-tells nearly as much as the entity itself. Such terms are marked too, in every text that
-holds their entity, and sanitising generalises or removes all that is marked.
+tells nearly as much as the entity itself. Such terms are marked too, wherever they occur:
+where the entity is missing, the term is what reveals it. Sanitising generalises or removes
+all that is marked.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PATTERNS = {
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _OCTETS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 TERM = "term"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_GAP = r"[^\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -86,8 +89,8 @@ def _with_pattern_spans(docs: DataFrame, text: str) -> DataFrame:
 
 def _words(text: Column) -> Column:
     """Distinct words of four letters or more, in lower case."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 4))
+    words = F.transform(F.filter(F.split(text, _GAP), lambda w: F.length(w) >= 4), F.lower)
+    return F.array_distinct(words)
 
 
 def disclosing_terms(
@@ -129,22 +132,23 @@ def find_personal_data(
     gives no rows; a carried column named ``spans`` is replaced.
     """
     carried = [c for c in carry if c != "spans"]
-    rows = _with_pattern_spans(docs.select(*carried, F.col(text).alias("_text")), "_text")
-    held = F.when(F.size("spans") > 0, F.col("_text")).alias("_text")
-    rows = rows.select(*carried, held, "spans", F.monotonically_increasing_id().alias("_row"))
-    rows = stored(rows, "personal-data")
-    found = rows.where(F.size("spans") > 0).select("_row", F.col("_text").alias("text"), "spans")
+    own_text = [] if text in carried else [F.col(text).alias("_text")]
+    whole = "_text" if own_text else text
+    rows = _with_pattern_spans(docs.select(*carried, *own_text), whole)
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
+    found = rows.where(F.size("spans") > 0).select("_row", F.col(whole).alias("text"), "spans")
     terms = disclosing_terms(found, docs, text, disclosure, contexts, reach)
-    entities = found.select("_row", F.explode("spans.value").alias("value"))
-    entities = entities.select("_row", F.lower("value").alias("entity")).distinct()
-    marked = entities.join(terms, "entity").groupBy("_row")
-    marked = marked.agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
+    forms = rows.select("_row", F.explode(F.array_distinct(F.split(whole, _GAP))).alias("form"))
+    marked = forms.withColumn("term", F.lower("form")).join(terms, "term", "left_semi").groupBy("_row")
+    marked = marked.agg(F.array_join(F.sort_array(F.collect_set("form")), "|").alias("_forms"))
     marked = rows.join(stored(marked, "marked"), "_row", "left")
-    edge = r"[\p{L}\p{N}]"
-    pattern = F.concat(F.lit(f"(?iu)(?<!{edge})(?:"), "_terms", F.lit(f")(?!{edge})"))
-    matches = F.regexp_extract_all("_text", pattern, F.lit(0))
-    own = F.coalesce(pattern_spans(F.col("_text"), TERM, pattern, matches), F.array().cast(_SPANS))
-    own = F.when(F.col("_terms").isNotNull(), own).otherwise(F.array().cast(_SPANS))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), "_forms", F.lit(f")(?!{_LETTER})"))
+    matches = F.regexp_extract_all(whole, pattern, F.lit(0))
+    own = F.filter(
+        pattern_spans(F.col(whole), TERM, pattern, matches),
+        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+    )
+    own = F.when(F.col("_forms").isNotNull(), own).otherwise(F.array().cast(_SPANS))
     return marked.select(*carried, F.concat("spans", own).alias("spans"))
 
 
