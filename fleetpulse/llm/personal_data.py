@@ -98,22 +98,24 @@ def disclosing_terms(
 ) -> DataFrame:
     """(entity, term) where the corpus shows that the term mostly stands beside that entity.
 
-    Context texts of ``reach`` characters on either side count once however often they are
-    copied. A term discloses an entity if it shares at least ``contexts`` of them and these
-    make up at least ``disclosure`` of all documents that hold the term.
+    A term discloses an entity if the documents that hold it beside the entity make up at
+    least ``disclosure`` of all documents that hold it. Both count every copy. As evidence,
+    at least ``contexts`` different texts of ``reach`` characters on either side are needed.
     """
-    spans = found.select("text", F.explode("spans").alias("span"))
+    spans = found.select("_row", "text", F.explode("spans").alias("span"))
     left = F.substring(F.col("text"), F.greatest(F.col("span.start") - reach + 1, F.lit(1)), F.least(F.lit(reach), F.col("span.start")))
     right = F.substring(F.col("text"), F.col("span.end") + 1, F.lit(reach))
-    beside = spans.select(F.lower("span.value").alias("entity"), F.concat_ws(" ", left, right).alias("context"))
-    beside = beside.distinct().select("entity", F.explode(_words(F.col("context"))).alias("term"))
-    shared = beside.groupBy("entity", "term").agg(F.count("*").alias("shared"))
-    shared = stored(shared.where(F.col("shared") >= contexts), "disclosures")
+    beside = spans.select("_row", F.lower("span.value").alias("entity"), F.concat_ws(" ", left, right).alias("context"))
+    beside = beside.select("_row", "entity", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("term"))
+    shared = beside.groupBy("entity", "term").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("_row").alias("shared")
+    )
+    shared = stored(shared.where(F.col("contexts") >= contexts), "disclosures")
     if shared.isEmpty():
         return shared.select("entity", "term")
     everywhere = docs.select(F.explode(_words(F.col(text))).alias("term"))
     everywhere = everywhere.groupBy("term").agg(F.count("*").alias("documents"))
-    told = F.col("shared") >= disclosure * F.greatest("documents", "shared")
+    told = F.col("shared") >= disclosure * F.col("documents")
     return stored(shared.join(everywhere, "term").where(told).select("entity", "term"), "terms")
 
 
