@@ -1,7 +1,7 @@
 """Personal data in texts, with Spark SQL functions only.
 
 Patterns find addresses and numbers that name a person. Corpus statistics then find terms
-that give such an entity away: if a word stands mostly beside one and the same entity, it
+that give such an entity away: if a word stands mostly in texts with one and the same entity, it
 tells nearly as much as the entity itself. Such terms are marked too, wherever they occur:
 where the entity is missing, the term is what reveals it. Sanitising generalises or removes
 all that is marked.
@@ -9,7 +9,7 @@ all that is marked.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,36 +87,54 @@ def _with_pattern_spans(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("spans", F.concat(*kinds)).drop(*[f"_{k}" for k in PATTERNS])
 
 
-def _words(text: Column) -> Column:
-    """Distinct words of four letters or more, in lower case."""
-    words = F.transform(F.filter(F.split(text, _GAP), lambda w: F.length(w) >= 4), F.lower)
-    return F.array_distinct(words)
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with every span replaced by its label, the first of overlapping ones only."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
+    def replaced(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        new = F.when(span["start"] < state["at"], "").otherwise(label(span))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, new).alias("out")
+        )
 
-def disclosing_terms(
-    found: DataFrame, docs: DataFrame, text: str, disclosure: float, contexts: int, reach: int
-) -> DataFrame:
-    """(entity, term) where the corpus shows that the term mostly stands beside that entity.
+    rest = F.aggregate(ordered, start, replaced, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def _words(text: Column, spans: Column) -> Column:
+    """Distinct words outside the spans, in lower case."""
+    words = F.split(_replaced(text, spans, lambda span: F.lit(" ")), _GAP)
+    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), F.lower))
+
+
+def disclosing_terms(rows: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    """Each ``term`` that the corpus (``text``, ``spans``) mostly shows together with one entity.
 
-    A term discloses an entity if the documents that hold it beside the entity make up at
-    least ``disclosure`` of all documents that hold it. Both count every copy. As evidence,
-    at least ``contexts`` different texts of ``reach`` characters on either side are needed.
+    A term discloses an entity if the documents that hold both make up at least
+    ``disclosure`` of all documents that hold the term. Both count every copy. As evidence,
+    at least ``contexts`` different texts must hold both.
     """
-    spans = found.select("_row", "text", F.explode("spans").alias("span"))
-    left = F.substring(F.col("text"), F.greatest(F.col("span.start") - reach + 1, F.lit(1)), F.least(F.lit(reach), F.col("span.start")))
-    right = F.substring(F.col("text"), F.col("span.end") + 1, F.lit(reach))
-    beside = spans.select("_row", F.lower("span.value").alias("entity"), F.concat_ws(" ", left, right).alias("context"))
-    beside = beside.select("_row", "entity", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("term"))
-    shared = beside.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("_row").alias("shared")
-    )
-    shared = stored(shared.where(F.col("contexts") >= contexts), "disclosures")
+    texts = rows.where(F.size("spans") > 0).groupBy("text", "spans").agg(F.count("*").alias("copies"))
+    named = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    texts = texts.select("copies", named.alias("entities"), _words(F.col("text"), F.col("spans")).alias("words"))
+    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "entity-texts")
+    entities = texts.select("id", F.explode("entities").alias("entity"))
+    repeated = entities.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= contexts)
+    entities = entities.join(repeated, "entity", "left_semi").groupBy("id").agg(F.collect_list("entity").alias("entities"))
+    pairs = texts.drop("entities").join(entities, "id").select("copies", "words", F.explode("entities").alias("entity"))
+    pairs = pairs.select("copies", "entity", F.explode("words").alias("term")).groupBy("entity", "term")
+    shared = pairs.agg(F.count("*").alias("texts"), F.sum("copies").alias("shared"))
+    # The entity that shares most documents with a term decides.
+    shared = shared.where(F.col("texts") >= contexts).groupBy("term").agg(F.max("shared").alias("shared"))
+    shared = stored(shared, "disclosures")
     if shared.isEmpty():
-        return shared.select("entity", "term")
-    everywhere = docs.select(F.explode(_words(F.col(text))).alias("term"))
+        return shared.select("term")
+    everywhere = rows.select(F.explode(_words(F.col("text"), F.col("spans"))).alias("term"))
     everywhere = everywhere.groupBy("term").agg(F.count("*").alias("documents"))
     told = F.col("shared") >= disclosure * F.col("documents")
-    return stored(shared.join(everywhere, "term").where(told).select("entity", "term"), "terms")
+    return stored(shared.join(everywhere, "term").where(told).select("term"), "terms")
 
 
 def find_personal_data(
@@ -125,7 +143,6 @@ def find_personal_data(
     text: str = "text",
     disclosure: float = 0.5,
     contexts: int = 3,
-    reach: int = 60,
 ) -> DataFrame:
     """The columns ``carry`` and ``spans``: kind, start, end (exclusive) and value of each find.
 
@@ -138,8 +155,7 @@ def find_personal_data(
     whole = "_text" if own_text else text
     rows = _with_pattern_spans(docs.select(*carried, *own_text), whole)
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
-    found = rows.where(F.size("spans") > 0).select("_row", F.col(whole).alias("text"), "spans")
-    terms = disclosing_terms(found, docs, text, disclosure, contexts, reach)
+    terms = disclosing_terms(rows.select(F.col(whole).alias("text"), "spans"), disclosure, contexts)
     forms = rows.select("_row", F.explode(F.array_distinct(F.split(whole, _GAP))).alias("form"))
     marked = forms.withColumn("term", F.lower("form")).join(terms, "term", "left_semi").groupBy("_row")
     marked = marked.agg(F.array_join(F.sort_array(F.collect_set("form")), "|").alias("_forms"))
@@ -156,16 +172,8 @@ def find_personal_data(
 
 def sanitised(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; terms are removed."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def replaced(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        label = F.when(span["kind"] == TERM, "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        label = F.when(span["start"] < state["at"], "").otherwise(label)
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, label).alias("out")
-        )
-
-    rest = F.aggregate(ordered, start, replaced, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return _replaced(
+        text,
+        spans,
+        lambda s: F.when(s["kind"] == TERM, "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))),
+    )
