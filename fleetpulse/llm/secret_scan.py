@@ -1,8 +1,8 @@
 """Secrets in texts: fixed credential patterns plus assignment-aware lexing.
 
-The patterns find what looks like a credential by itself. The lexer reads every line
-that holds an assignment as source code or configuration, pairs names with the
-literals given to them, follows constants (``k = "..."; password = k``) and joined
+The patterns find what looks like a credential by itself. The lexer reads a text that
+holds an assignment as source code or configuration, pairs names with the literals given
+to them, past types, brackets and line ends, follows constants (``k = "..."; password = k``) and joined
 literals, and scores each literal by how sensitive the name it ends up under is.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,10 +29,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 _TOKEN = re.compile(
-    r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|:=|=>|[=:+]|[^\s"'=:+,;(){}\[\]]+|[,;(){}\[\]]"""
+    r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\n\s*|:=|=>|[=:+]|[^\s"'=:+,;(){}\[\]]+|[,;(){}\[\]]"""
 )
 _OPERATORS = frozenset((":=", "=>", "=", ":"))
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*")
+_BEFORE_NAME = re.compile(r"[^\w$.-]")
+_PREFIX = re.compile(r"[A-Za-z]{1,2}|[@$]")
+_MARKS = "=:+,;(){}[]\n"
+_TYPES = frozenset(("str", "string", "bytes"))
+_TYPE_LINKS = frozenset(("|", "&", "static", "const"))
 _PLACEHOLDER = re.compile(r"[$<%{]|example|change_?me|placeholder|your[_-]|(.)\1{5}", re.IGNORECASE)
 
 #: How sensitive a name is, by the words it contains (lower case, separators removed).
@@ -69,51 +73,133 @@ def literal_strength(literal: str) -> float:
     return min(1.0, bits / 3.0)
 
 
-def _assignment_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Offset and text of each line that holds an assignment operator."""
-    at = 0
+def _assigned_name(words: list[str], at: int) -> str:
+    """The name that the operator at ``at`` gives a value to, or an empty text."""
+    last = at - 1
+    if words[last] == "]":
+        begin = last - 1
+        while begin > 0 and words[begin][0] not in "[=:\n":
+            begin -= 1
+        if words[begin] != "[":
+            return ""
+        if last - begin == 2 and words[begin + 1][0] in "\"'":
+            return words[begin + 1][1:-1]
+        last = begin - 1
+    if words[last] == "string" and last > 0 and _NAME.fullmatch(words[last - 1]):
+        last -= 1
+    word = words[last].strip("\"'").rstrip("?!" if words[at] == ":" else "?")
+    name = _BEFORE_NAME.split(word)[-1].lstrip("-.")
+    return name if _NAME.fullmatch(name) and name not in _TYPES else ""
+
+
+def _after_type(words: list[str], at: int) -> int:
+    """Place of the equals sign behind the type that follows the colon at ``at``, or ``at``."""
+    depth, place, named = 0, at + 1, False
+    while place < len(words):
+        word = words[place]
+        if word in ("[", "("):
+            depth += 1
+        elif word in ("]", ")"):
+            depth -= 1
+        elif word == "=":
+            return place if depth == 0 and named else at
+        elif word[0] in "\"':+;{}":
+            return at
+        elif depth == 0:
+            if word == "," or word[0] == "\n" and words[place + 1 : place + 2] != ["="]:
+                return at
+            if word[0] != "\n":
+                if named and words[place - 1] not in _TYPE_LINKS and word not in _TYPE_LINKS:
+                    return at
+                named = True
+        if depth < 0:
+            return at
+        place += 1
+    return at
+
+
+def _values(words: list[str], ends: list[tuple[int, int]], at: int, constants: dict[str, list]) -> list[list]:
+    """The values from place ``at`` on, several in a list; each is made of places and constants."""
+    values: list[list] = [[]]
+    depth, crossed = 0, False
     while True:
-        found = [p for p in (text.find("=", at), text.find(":", at)) if p >= 0]
-        if not found:
-            return
-        begin = text.rfind("\n", 0, min(found)) + 1
-        end = text.find("\n", min(found))
-        end = len(text) if end < 0 else end
-        yield begin, text[begin:end]
-        at = end
+        word = words[at]
+        if word[0] == "\n" or word in ("(", "[", "{"):
+            crossed |= word[0] == "\n"
+            depth += word[0] != "\n"
+            at += 1
+            if at >= len(words):
+                break
+            continue
+        quoted = word[0] in "\"'"
+        following = words[at + 1] if at + 1 < len(words) else "\n"
+        if not quoted and following[0] in "\"'" and ends[at][1] == ends[at + 1][0] and _PREFIX.fullmatch(word):
+            at += 1
+            continue
+        if word[0] in _MARKS or (crossed or depth) and following in _OPERATORS:
+            break
+        # Without quotes or brackets, a value on a line of its own is the whole line.
+        if crossed and not (quoted or depth or values[-1] or following[0] == "\n"):
+            break
+        values[-1].append(constants[word] if word in constants else at)
+        at += 1
+        if at + 1 < len(words) and words[at][0] == "\n" and (depth or words[at + 1] == "+"):
+            at += 1
+        if at + 1 >= len(words):
+            break
+        if words[at] == "+":
+            at += 1
+        elif words[at] == "," and depth:
+            values.append([])
+            at += 1
+        elif not (quoted and words[at][0] in "\"'" and words[at + 1] not in _OPERATORS):
+            break
+    return [value for value in values if value]
+
+
+def _places(value: list) -> list[int]:
+    """Places of all literals that a value is joined from, in order.
+
+    A constant used over and over counts eight times, enough for the least length of a
+    secret, so constants that double each other stay small.
+    """
+    places, uses, left = [], Counter(), [value]
+    while left:
+        part = left.pop()
+        if isinstance(part, int):
+            places.append(part)
+        elif uses[id(part)] < 8:
+            uses[id(part)] += 1
+            left.extend(reversed(part))
+    return places
 
 
 def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]:
     """Spans of literals that end up, directly or through constants, under a sensitive name."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    if "=" not in text and ":" not in text:
+        return []
+    tokens = list(_TOKEN.finditer(text))
+    words, ends = [m[0] for m in tokens], [m.span() for m in tokens]
+    constants: dict[str, list] = {}
     spans: set[tuple[int, int]] = set()
-    for offset, line in _assignment_lines(text):
-        tokens = [(m[0], offset + m.start(), offset + m.end()) for m in _TOKEN.finditer(line)]
-        for i in range(1, len(tokens) - 1):
-            name = tokens[i - 1][0].strip("\"'")
-            if tokens[i][0] not in _OPERATORS or not _NAME.fullmatch(name):
-                continue
-            value, parts, at = "", [], i + 1
-            while at < len(tokens):
-                word, start, end = tokens[at]
-                if word[0] in "\"'":
-                    value += word[1:-1]
-                    parts.append((start + 1, end - 1))
-                elif word in constants:
-                    value += constants[word][0]
-                    parts += constants[word][1]
-                elif word[0] not in "=:+,;(){}[]":
-                    value += word
-                    parts.append((start, end))
-                else:
-                    break
-                if at + 1 >= len(tokens) or tokens[at + 1][0] != "+" or len(parts) > 64:
-                    break
-                at += 2
-            if parts:
-                constants[name] = (value, parts)
-                if name_weight(name) * literal_strength(value) >= threshold:
-                    spans.update(parts)
+    for i in range(1, len(words) - 1):
+        if words[i] not in _OPERATORS:
+            continue
+        name = _assigned_name(words, i)
+        if not name:
+            continue
+        begin = _after_type(words, i) if words[i] == ":" else i
+        values = _values(words, ends, begin + 1, constants) if begin + 1 < len(words) else []
+        if not values:
+            continue
+        constants[name] = values[0] if len(values) == 1 else values
+        weight = name_weight(name)
+        for value in values if weight >= threshold else ():
+            places = _places(value)
+            quotes = [int(words[p][0] in "\"'") for p in places]
+            whole = "".join(words[p][q : len(words[p]) - q] for p, q in zip(places, quotes, strict=True))
+            if weight * literal_strength(whole) >= threshold:
+                spans.update((ends[p][0] + q, ends[p][1] - q) for p, q in zip(places, quotes, strict=True))
     return sorted(s for s in spans if s[0] < s[1])
 
 
