@@ -1,7 +1,8 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval and checked word by word.
 
 A randomised SVD of the benchmark's TF-IDF passages, run as joins and sums, gives every
-benchmark term a latent vector. Windows slide over each whole document; those whose latent
+benchmark term a latent vector. Windows of several lengths, down to about that of the
+shortest passage, slide over each whole document; those whose latent
 vector lies close to a passage's are candidates. A candidate counts if the longest common
 subsequence of words covers most of the passage, and if the passage's last sentence, its
 answer, is there too. Both checks allow inserted, dropped and replaced words.
@@ -47,36 +48,53 @@ class PassageIndex:
     """Latent vectors of a bounded block of benchmark passages and of their terms."""
 
     terms: dict[bytes, int]
-    rarity: np.ndarray
     latent: np.ndarray
     items: list
     words: list[list[bytes]]
     answers: list[list[bytes]]
     passages: np.ndarray
+    lengths: np.ndarray
+    holders: list[np.ndarray]
 
     def matches(
-        self, words: list[bytes], cosine: float, familiar: float, overlap: float, window: int
+        self, words: list[bytes], cosine: float, overlap: float, window: int
     ) -> Iterator[tuple[int, float, float]]:
         """(passage, cosine, share of its words in order) for passages found in a document."""
         if not words or not self.items:
             return
         index = np.array([self.terms.get(w, -1) for w in words])
-        mass = self.rarity[index] ** 2
-        whole = np.append(0, np.cumsum(mass))
-        shared = np.append(0, np.cumsum(np.where(index >= 0, mass, 0)))
-        begin = np.arange(0, max(1, len(words) - window // 2), window // 2)
-        end = np.minimum(begin + window, len(words))
-        # A window's full cosine with any passage is at most its norm's share in known terms.
-        likely = shared[end] - shared[begin] >= familiar**2 * (whole[end] - whole[begin])
-        if not likely.any():
+        known = np.unique(index[index >= 0])
+        if not len(known):
             return
-        begin, end = begin[likely], end[likely]
-        inside = np.concatenate([index[i:j] for i, j in zip(begin, end, strict=True)])
-        sums = np.add.reduceat(self.latent[inside], np.append(0, np.cumsum(end - begin)[:-1]))
-        norm = np.linalg.norm(sums, axis=1, keepdims=True)
-        near = sums @ self.passages.T / np.maximum(norm, 1e-9)
+        # Only passages that share enough words with the whole document can be in it.
+        shared = np.bincount(np.concatenate([self.holders[t] for t in known]), minlength=len(self.items))
+        possible = np.flatnonzero(shared >= overlap * self.lengths)
+        if not len(possible):
+            return
+        held = np.append(0, np.cumsum(index >= 0))
+        sums = np.vstack((np.zeros(self.latent.shape[1]), np.cumsum(self.latent[index], axis=0)))
+        # Longer windows would drown a short passage in the words around it.
+        sizes, shortest = [window], self.lengths.min()
+        while 2 * sizes[-1] > 3 * shortest:
+            sizes.append(max(int(shortest), sizes[-1] // 2))
+        steps = [max(1, size // 2) for size in sizes]
+        begins = [np.arange(0, max(1, len(words) - step), step) for step in steps]
+        begin = np.concatenate(begins)
+        end = np.minimum(begin + np.repeat(sizes, [len(b) for b in begins]), len(words))
+        latent = (sums[end] - sums[begin]).astype(np.float32)
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        parts, vectors = [], self.passages[possible].T
+        for first in range(0, len(latent), 1024):
+            near = latent[first : first + 1024] @ vectors
+            rows, columns = np.nonzero(near >= cosine)
+            parts.append((rows + first, possible[columns], near[rows, columns]))
+        found, passages, cosines = (np.concatenate(part) for part in zip(*parts, strict=True))
+        # A passage can't be where fewer benchmark words stand than it must share.
+        own = self.lengths[passages]
+        around = held[np.minimum(end[found] + own, len(words))] - held[np.maximum(begin[found] - own, 0)]
+        enough = around >= overlap * own
         best: dict[int, tuple[float, float]] = {}
-        for at, passage in zip(*np.nonzero(near >= cosine), strict=True):
+        for at, passage, near in zip(found[enough], passages[enough], cosines[enough], strict=True):
             own = self.words[passage]
             if best.get(passage, (0, 0))[1] == 1.0:
                 continue
@@ -90,7 +108,7 @@ class PassageIndex:
             if common_subsequence(answer, region) < len(answer) * overlap:
                 continue
             if share > best.get(passage, (0, 0))[1]:
-                best[passage] = (float(near[at, passage]), share)
+                best[passage] = (float(near), share)
         yield from ((passage, *found) for passage, found in best.items())
 
 
@@ -138,10 +156,9 @@ def index_passages(
     spark = benchmark.sparkSession
     pairs = [(p, terms[w]) for p, own in enumerate(words) for w in own]
     if not pairs:
-        return PassageIndex({}, np.ones(1), np.zeros((0, rank)), [], [], [], np.zeros((0, rank)))
+        return PassageIndex({}, np.zeros((0, rank)), [], [], [], np.zeros((0, rank)), np.zeros(0), [])
     total, frequency = document_frequencies(docs, terms)
-    # Words outside the benchmark weigh as much as a term that no document holds.
-    weight = np.log((total + 2) / (np.append(frequency, 0) + 1))
+    weight = np.log((total + 2) / (frequency + 1))
     cells = pd.DataFrame(pairs, columns=["passage", "term"])
     cells["weight"] = weight[cells["term"]]
     cells = spark.createDataFrame(cells.groupby(["passage", "term"], as_index=False).sum())
@@ -155,7 +172,7 @@ def index_passages(
     basis = np.zeros((len(terms), rank))
     basis[found["term"], found["i"]] = found["value"]
     basis = np.linalg.svd(basis / np.abs(basis).max(), full_matrices=False)[0]
-    latent = np.vstack((basis * weight[:-1, None], np.zeros(basis.shape[1])))
+    latent = np.vstack((basis * weight[:, None], np.zeros(basis.shape[1])))
     passages = np.array([latent[[terms[w] for w in own]].sum(0) for own in words])
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     answers = []
@@ -163,7 +180,13 @@ def index_passages(
         parts = [p for p in map(plain_words, row[1].replace("?", ".").split(".")) if p]
         answers.append(parts[-1] if parts else own)
     items = [r[0] for r in rows]
-    return PassageIndex(terms, weight, latent, items, words, answers, passages)
+    lengths = np.array([len(own) for own in words])
+    holders: list[list[int]] = [[] for _ in terms]
+    for passage, term in pairs:
+        holders[term].append(passage)
+    return PassageIndex(
+        terms, latent, items, words, answers, passages.astype(np.float32), lengths, [np.array(h) for h in holders]
+    )
 
 
 def find_passages(
@@ -173,7 +196,6 @@ def find_passages(
     item: str = "item_id",
     text: str = "text",
     cosine: float = 0.5,
-    familiar: float = 0.3,
     overlap: float = 0.7,
     window: int = 32,
     block_items: int = 5000,
@@ -200,7 +222,7 @@ def find_passages(
                     (document, index.items[passage], near, share)
                     for document, content in zip(batch["key"], batch["text"], strict=True)
                     for passage, near, share in index.matches(
-                        plain_words(content), cosine, familiar, overlap, window
+                        plain_words(content), cosine, overlap, window
                     )
                 ]
                 yield pd.DataFrame(rows, columns=names)
