@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``embeddings`` and ``benchmark`` of a folder."""
+"""Corpus jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``benchmark`` of a folder."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from fleetpulse.llm import (
     language_id,
     packing,
     personal_data,
+    ranked_search,
     repeated_text,
     secret_scan,
     simhash_dedup,
     token_counts,
+    toxicity,
 )
 from fleetpulse.sources.tables import read_table
 
@@ -114,3 +116,18 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     found = repeated_text.remove_repeats(read_table(spark, base, "documents"))
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    docs, benchmark = (read_table(spark, base, name) for name in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, benchmark)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: probability that it is toxic, learned from the documents not held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", _held_out("doc_id", 4).alias("held_out"))
+    labels = read_table(spark, base, "labels").where(~_held_out("doc_id", 4))
+    model = toxicity.fit(docs.where(~F.col("held_out")), labels)
+    found = toxicity.score_toxicity(docs, model, into="score")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
