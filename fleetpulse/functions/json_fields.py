@@ -47,6 +47,16 @@ def _end_mark(text: Column) -> Column:
     return F.concat(F.lit("end "), F.xxhash64(text))
 
 
+# The parser takes numbers with a leading plus and a short "-INF", which JSON does not have.
+_NO_JSON_NUMBER = r"[:,\[]\s*(\+|-INF)"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _has_no_json_number(text: Column) -> Column:
+    outside_strings = F.regexp_replace(text, _JSON_STRING, '""')
+    return text.rlike(_NO_JSON_NUMBER) & outside_strings.rlike(_NO_JSON_NUMBER)
+
+
 def payload_elements(text: Column) -> Column:
     """Parse payload text once, as the first element of an array that a mark of its own ends.
 
@@ -54,14 +64,48 @@ def payload_elements(text: Column) -> Column:
     Inside an array, trailing text breaks the array or adds elements before the mark. The
     mark holds the text's hash, so no text can contain its own.
     """
-    marked = F.concat(F.lit("["), text, F.lit(',{"event_id":"'), _end_mark(text), F.lit('"}]'))
-    return F.from_json(marked, PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.from_json(_marked(text), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"event_id":"'), _end_mark(text), F.lit('"}]'))
 
 
 def payload_fields(elements: Column, text: Column) -> Column:
     """The payload's struct of variant fields; null unless the text is exactly one JSON object."""
     mark = F.get(elements, F.lit(1))["event_id"].try_cast("string")
-    return F.when((F.size(elements) == 2) & (mark == _end_mark(text)), F.get(elements, F.lit(0)))
+    alone = (F.size(elements) == 2) & (mark == _end_mark(text)) & ~_has_no_json_number(text)
+    return F.when(alone, F.get(elements, F.lit(0)))
+
+
+def whole_value(text: Column) -> Column:
+    """The text as one variant with all its fields; null unless it is exactly one JSON value."""
+    elements = F.from_json(_marked(text), "array<variant>", {"allowSingleQuotes": "false"})
+    mark = F.try_variant_get(F.get(elements, F.lit(1)), "$.event_id", "string")
+    alone = (F.size(elements) == 2) & (mark == _end_mark(text)) & ~_has_no_json_number(text)
+    return F.when(alone, F.get(elements, F.lit(0)))
+
+
+def json_kind(field: Column, name: Column, text: Column) -> Column:
+    """What the JSON text holds: string, integer, decimal, boolean, null, object or array.
+
+    ``text`` is the object that has ``field`` under ``name``. It is read again only for numbers
+    so long that a variant no longer tells whether they had a fraction.
+    """
+    k = kind(field)
+    entries = F.map_entries(F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>"), F.lit(0)))
+    digits = F.try_element_at(F.filter(entries, lambda e: e["key"] == name), F.lit(-1))["value"]
+    long_number = k.rlike(r"^DECIMAL\((19|[23]\d),0\)$") | ((k == "DOUBLE") & (F.abs(field.try_cast("double")) >= 1e37))
+    return (
+        F.when(k == "STRING", F.lit("string"))
+        .when(_is_integer(k), F.lit("integer"))
+        .when(k == "BOOLEAN", F.lit("boolean"))
+        .when(k == "VOID", F.lit("null"))
+        .when(k.startswith("OBJECT"), F.lit("object"))
+        .when(k.startswith("ARRAY"), F.lit("array"))
+        .when(long_number & digits.rlike("^-?[0-9]+$"), F.lit("integer"))
+        .otherwise(F.lit("decimal"))
+    )
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.json_fields import json_kind, whole_value
 from fleetpulse.functions.timefmt import utc_floor
 from fleetpulse.operators.quality import is_kept
 from fleetpulse.operators.sequences import seconds_between, with_previous
@@ -180,6 +181,46 @@ def _lenient_sql(select: str) -> str:
     return "WITH " + LENIENT_EVENTS_CTE + "\n" + select
 
 
+# JSON kinds in which the wire format has each field.
+_TEXT, _WHOLE, _NUMBER = ("string",), ("integer",), ("integer", "decimal")
+WIRE_KINDS = {
+    "event_id": _TEXT,
+    "bus_id": _WHOLE,
+    "driver_id": _WHOLE,
+    "next_station": _WHOLE,
+    "timestamp": _TEXT,
+    "lat": _NUMBER,
+    "lon": _NUMBER,
+    "speed_kmh": _NUMBER,
+    "acceleration_ms2": _NUMBER,
+    "ingestion_ts": _TEXT,
+}
+
+
+def payload_field_profile(bronze: DataFrame) -> DataFrame:
+    """Which top-level fields payloads have, in which JSON kind, how often and since when.
+
+    Every field counts, known or not; a name repeated in one object counts with its last
+    value. Payloads that are not exactly one JSON object are left out. ``expected`` tells
+    whether the wire format has the field in that kind.
+    """
+    payloads = bronze.select(
+        F.col("value").alias("text"), F.col("timestamp").alias("broker_ts"), whole_value(F.col("value")).alias("payload")
+    )
+    fields = payloads.lateralJoin(bronze.sparkSession.tvf.variant_explode(F.col("payload").outer()))
+    fields = fields.where(F.col("key").isNotNull())  # elements of an array have no name
+    kind = json_kind(F.col("value"), F.col("key"), F.col("text")).alias("kind")
+    kinds = fields.select(F.col("key").alias("field"), kind, "broker_ts")
+    expected = F.lit(False)
+    for name, usual in WIRE_KINDS.items():
+        expected = expected | ((F.col("field") == name) & F.col("kind").isin(*usual))
+    return kinds.groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("broker_ts").alias("first_broker_ts"),
+        F.max("broker_ts").alias("last_broker_ts"),
+    ).withColumn("expected", expected)
+
+
 # The same results as SQL for DuckDB (tables registered as views under their names), used to
 # check the jobs.
 DUPLICATE_EVENT_AUDIT_SQL = _lenient_sql(

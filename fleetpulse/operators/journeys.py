@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import round_half_even_2
-from fleetpulse.operators.classify import OFF_ROUTE, OVERSPEED, position_key
+from fleetpulse.operators.classify import (
+    HARSH_BRAKE,
+    HARSH_BRAKE_THRESHOLD,
+    NORMAL,
+    OFF_ROUTE,
+    OVERSPEED,
+    position_key,
+)
 from fleetpulse.operators.sequences import seconds_between, with_previous, with_run_start
 
 VISIT_GAP_SECONDS = 120.0
 MIN_RUN = 3
+KMH_PER_MS = 3.6
 
 
 def station_arrivals(labelled: DataFrame, gap_seconds: float = VISIT_GAP_SECONDS) -> DataFrame:
@@ -96,33 +104,91 @@ def first_copies(kept_lenient: DataFrame) -> DataFrame:
     return picked.select("event_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def derive_acceleration(kept_lenient: DataFrame) -> DataFrame:
-    """Acceleration recomputed from the previous reading of the bus and the real time gap.
+def _speed_changes(kept_lenient: DataFrame) -> DataFrame:
+    """Each event once, with ``change``: km/h per second since the bus's previous reading.
 
-    In km/h per second like the feed's field, rounded to 2 decimals half-even on
-    the exact binary value; null on a first reading, a zero gap or a missing speed.
+    The change is null on a first reading, a zero gap or a missing speed.
     """
     events = first_copies(kept_lenient)
     paired = with_previous(events, ["bus_id"], ["event_ts", "event_id"], ["speed_kmh", "event_ts"])
     gap = seconds_between(F.col("event_ts"), F.col("prev_event_ts"))
-    raw = (F.col("speed_kmh") - F.col("prev_speed_kmh")) / gap
-    derived = F.when(
-        F.col("prev_event_ts").isNotNull()
-        & (gap > 0)
-        & F.col("speed_kmh").isNotNull()
-        & F.col("prev_speed_kmh").isNotNull(),
-        round_half_even_2(raw),
-    )
-    return paired.select(
+    change = F.when(gap > 0, (F.col("speed_kmh") - F.col("prev_speed_kmh")) / gap)
+    return paired.withColumn("change", change)
+
+
+def derive_acceleration(kept_lenient: DataFrame, si_units: bool = False) -> DataFrame:
+    """Acceleration recomputed from the previous reading of the bus and the real time gap.
+
+    In km/h per second like the feed's field, or in m/s² with ``si_units``; rounded to 2
+    decimals half-even on the exact binary value.
+    """
+    change = F.col("change") / KMH_PER_MS if si_units else F.col("change")
+    return _speed_changes(kept_lenient).select(
         "event_id",
         "bus_id",
         "event_ts",
         "speed_kmh",
-        derived.alias("derived_accel"),
+        round_half_even_2(change).alias("derived_accel"),
         F.col("acceleration_ms2").alias("reported_accel"),
     )
 
 
+def harsh_brake_si_check(kept_lenient: DataFrame, threshold: float = HARSH_BRAKE_THRESHOLD) -> DataFrame:
+    """Events reported as harsh braking, with their true m/s² and whether that is harsh too."""
+    reported = F.col("acceleration_ms2")
+    harsh = _speed_changes(kept_lenient).where((reported < threshold) & ~F.isnan(reported))
+    harsh = harsh.withColumn("accel_si", F.col("change") / KMH_PER_MS)
+    return harsh.select(
+        "event_id",
+        "bus_id",
+        "event_ts",
+        reported.alias("reported_accel"),
+        "accel_si",
+        (F.col("accel_si") < threshold).alias("confirmed"),
+    )
+
+
+def bus_trips(arrivals: DataFrame, labelled: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips along the corridor: visits in order until one lies at a lower station than the last.
+
+    Every visit belongs to one trip and trips of a bus never overlap, so an incident belongs
+    to the latest trip that began before it, unless that trip had ended.
+    """
+    order = ["arrived_at", "station_id"]
+    visits = with_previous(arrivals, ["bus_id"], order, ["station_id"], keep_slice=True)
+    begins = F.col("prev_station_id").isNull() | (F.col("station_id") < F.col("prev_station_id"))
+    visits = with_run_start(visits, ["bus_id"], order, begins)
+    at = F.struct("arrived_at", "station_id")
+    trips = visits.groupBy("bus_id", F.col("run_start").alias("started_at")).agg(
+        F.max("arrived_at").alias("ended_at"),
+        F.min_by("station_id", at).alias("from_station"),
+        F.max_by("station_id", at).alias("to_station"),
+        F.size(F.collect_set("station_id")).cast("long").alias("stations"),
+    )
+    incidents = labelled.where(F.col("event_type") != NORMAL).select("bus_id", F.col("event_ts").alias("ts"), "event_type")
+    marks = trips.select("bus_id", F.col("started_at").alias("ts"), F.lit(None).cast("string").alias("event_type"))
+    placed = with_run_start(marks.union(incidents), ["bus_id"], ["ts", "event_type"], F.col("event_type").isNull())
+    placed = placed.where(F.col("event_type").isNotNull()).withColumnRenamed("run_start", "started_at")
+    labels = {"overspeed": OVERSPEED, "harsh_brake": HARSH_BRAKE, "off_route": OFF_ROUTE}
+    within = placed.join(trips.select("bus_id", "started_at", "ended_at"), ["bus_id", "started_at"]).where("ts <= ended_at")
+    counts = within.groupBy("bus_id", "started_at").agg(
+        *[F.count_if(F.col("event_type") == label).alias(name) for name, label in labels.items()]
+    )
+    last = stations.agg(F.max("station_id").alias("to_station")).withColumn("at_end", F.lit(True))
+    complete = (F.col("from_station") == 0) & F.coalesce("at_end", F.lit(False))
+    joined = trips.join(last, "to_station", "left").join(counts, ["bus_id", "started_at"], "left")
+    return joined.select(
+        "bus_id",
+        "started_at",
+        "ended_at",
+        "from_station",
+        "to_station",
+        "stations",
+        complete.alias("complete"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in labels],
+    )
+
+
 def station_dwell_times(arrivals: DataFrame) -> DataFrame:
     """Per station: visits and how long buses stayed (departure minus arrival of a visit)."""
     dwell = seconds_between(F.col("departed_at"), F.col("arrived_at"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import (
     audits,
     classify,
+    corridor,
     envelopes,
     gold,
     journeys,
@@ -26,6 +27,7 @@ from fleetpulse.operators import (
     summaries,
 )
 from fleetpulse.plans.feed import Feed
+from fleetpulse.session import stored
 
 # Instant at which ``fleet_state_at_time`` reads the status table.
 FLEET_STATE_INSTANT = dt.datetime(2026, 3, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -243,3 +245,24 @@ def station_dwell_times(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_incident_rates(spark: SparkSession, base: str) -> DataFrame:
     return summaries.zone_incident_rates(Feed(spark, base).labelled)
+
+
+def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    return audits.payload_field_profile(Feed(spark, base).bronze)
+
+
+def off_route_distance(spark: SparkSession, base: str) -> DataFrame:
+    feed = Feed(spark, base)
+    return corridor.off_route_distance(feed.labelled, feed.stations)
+
+
+def harsh_brake_si_check(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.harsh_brake_si_check(Feed(spark, base).kept_only("acceleration_ms2"))
+
+
+def bus_trips(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled events are stored first: visits and incidents both read them."""
+    feed = Feed(spark, base)
+    position = ["topic", "partition", "offset", "lat", "lon", "own_key"]
+    labelled = stored(feed.labelled.select("bus_id", "next_station", "event_ts", "event_type", *position), "labelled")
+    return journeys.bus_trips(stored(journeys.station_arrivals(labelled), "visits"), labelled, feed.stations)

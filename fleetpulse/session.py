@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -32,6 +32,22 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared work root and read it back.
+
+    What several later steps read is then computed once, and a lost executor costs only the
+    tasks it ran.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_last_of_repeated_names(spark: SparkSession) -> None:
+    """Let a JSON object repeat a name; its last value counts, as in most JSON readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session clock to UTC; every instant in the feed is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

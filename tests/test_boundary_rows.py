@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import classify, parsing, quality, route
+from fleetpulse.session import keep_last_of_repeated_names
 
 BASE = {
     "event_id": "e-base",
@@ -69,6 +70,14 @@ CASES = [
     ('+,{"event_id":"end"}],{}', "not_object", False),
     ("+ \n", "NORMAL", True),
     ("'", "not_object", False),
+    # Numbers that JSON does not have; inside a text they are only text.
+    ('"speed_kmh": +Infinity', "not_object", False),
+    ('"speed_kmh": +30', "not_object", False),
+    ('"speed_kmh":\n -INF', "not_object", False),
+    ({"event_id": 'made up \\" : +1, +Infinity'}, "NORMAL", True),
+    # Present but no id.
+    ('"bus_id": {"a": 1, "a": 2}', "bad_id", False),
+    ('"driver_id": [1]', "bad_id", True),
 ]
 
 
@@ -81,9 +90,9 @@ def _payload(change) -> str:
     if change == "'":
         return json.dumps(event).replace('"', "'")
     if isinstance(change, str):
-        field = change.split(":")[0].strip('"')
-        event[field] = "__NAN__"
-        return json.dumps(event).replace('"__NAN__"', "NaN")
+        field, value = change.split(":", 1)
+        event[field.strip('"')] = "__RAW__"
+        return json.dumps(event).replace('"__RAW__"', value)
     for key, value in change.items():
         if value is MISSING:
             event.pop(key)
@@ -110,6 +119,7 @@ def _route_body() -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
+    keep_last_of_repeated_names(spark)
     docs = spark.createDataFrame(
         [("corridor", 1, dt.datetime(2026, 1, 1), _route_body())],
         "route_id string, version int, published_at timestamp, body string",
