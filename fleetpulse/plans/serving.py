@@ -1,15 +1,9 @@
-"""Serving tables maintained by merging new rows into what exists.
+"""The serving status table, maintained by merging new rows into what exists.
 
-* The status table is partitioned by UTC event date. An upsert reads only the
-  partitions its updates touch, resolves each key (updates win), and rewrites
-  just those partitions with dynamic partition overwrite. The merged rows are
-  checkpointed first, which cuts the lineage back to the partitions being
-  replaced.
-* Window metrics are kept as additive partials in a commit log. Each merge reads
-  only the messages past the committed broker offsets, writes their partials as
-  the next batch and then commits the new offsets; batches without a commit are
-  ignored and overwritten by the next attempt, so a crash or a repeat never
-  double-counts.
+The table is partitioned by UTC event date. An upsert reads only the partitions its updates
+touch, resolves each key (updates win), and rewrites just those partitions with dynamic
+partition overwrite. The merged rows are checkpointed first, which cuts the lineage back to
+the partitions being replaced.
 """
 
 from __future__ import annotations
@@ -19,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.timefmt import utc_date
-from fleetpulse.operators import metrics, status
-from fleetpulse.session import path_exists
+from fleetpulse.operators import status
+from fleetpulse.session import stored
 from fleetpulse.sources.schemas import STATUS_SCHEMA
 
 STATUS_PARTITION = "event_date"
@@ -46,7 +40,8 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_status_table(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Merge status rows into the table by (bus_id, event_ts); updates replace existing rows."""
-    dated = _dated(updates)
+    # Read twice below: for the days it touches and for the merge.
+    dated = stored(_dated(updates), "status-updates")
     # One value per UTC day the updates cover: a bounded list that prunes the scan to those partitions.
     touched = [r[STATUS_PARTITION] for r in dated.select(STATUS_PARTITION).distinct().collect()]
     table = spark.read.schema(DATED_STATUS_SCHEMA).parquet(path)
@@ -55,87 +50,3 @@ def upsert_status_table(spark: SparkSession, path: str, updates: DataFrame) -> N
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         STATUS_PARTITION
     ).parquet(path)
-
-
-class WindowMetricsLog:
-    """Window-metric partials with committed broker offsets, merged incrementally."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-        self.data = f"{self.path}/partials"
-        self.commits = f"{self.path}/commits"
-
-    def _committed_batches(self, spark: SparkSession) -> list[int]:
-        if not path_exists(spark, self.commits):
-            return []
-        rows = spark.read.parquet(self.commits).select("batch").distinct().collect()
-        return sorted(r["batch"] for r in rows)
-
-    def committed_offsets(self, spark: SparkSession) -> DataFrame | None:
-        """Per (topic, partition), the highest offset already merged."""
-        if not self._committed_batches(spark):
-            return None
-        return spark.read.parquet(self.commits).groupBy("topic", "partition").agg(
-            F.max("max_offset").alias("committed")
-        )
-
-    def unmerged(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """The records past the committed offsets of their partition.
-
-        Each partition's offset is a literal condition, which reaches the scan of the records.
-        """
-        offsets = self.committed_offsets(spark)
-        for done in offsets.collect() if offsets is not None else []:
-            other = (F.col("topic") != done["topic"]) | (F.col("partition") != done["partition"])
-            records = records.where(other | (F.col("offset") > done["committed"]))
-        return records
-
-    def merge(self, spark: SparkSession, records: DataFrame, labelled_of) -> None:
-        """Fold the not-yet-merged ``records`` into the table.
-
-        ``labelled_of`` turns broker records into labelled events. The partial
-        aggregates land in the next batch folder, then the batch's offsets are
-        committed; an uncommitted batch is invisible and gets overwritten.
-        """
-        fresh = self.unmerged(spark, records)
-        offsets = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-        newest = offsets.collect()
-        if not newest:
-            return
-        batch = len(self._committed_batches(spark))
-        partials = metrics.window_partials(labelled_of(fresh))
-        partials.write.mode("overwrite").parquet(f"{self.data}/batch={batch}")
-        merged = spark.createDataFrame(newest, offsets.schema).withColumn("batch", F.lit(batch))
-        merged.write.mode("overwrite").parquet(f"{self.commits}/batch_commit={batch}")
-
-    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        """The newest compacted partials and the last batch they cover (-1 if none)."""
-        if not path_exists(spark, f"{self.path}/base"):
-            return None, -1
-        marks = spark.read.parquet(f"{self.path}/base").select("upto").distinct().collect()
-        upto = max(r["upto"] for r in marks)
-        return spark.read.parquet(f"{self.path}/base/upto={upto}"), upto
-
-    def _partials(self, spark: SparkSession) -> DataFrame:
-        """Committed partials: the compacted base plus the committed batches after it."""
-        base, upto = self._base(spark)
-        batches = [b for b in self._committed_batches(spark) if b > upto]
-        parts = spark.read.parquet(self.data).where(F.col("batch").isin(batches)).select(*metrics.PARTIAL_COLUMNS)
-        return parts if base is None else base.select(*metrics.PARTIAL_COLUMNS).unionByName(parts)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold every committed batch into one row per (bus, window) in a new base snapshot.
-
-        The snapshot folder is named after the last batch it covers and becomes
-        visible only once written, so a failed compaction changes nothing.
-        """
-        committed = self._committed_batches(spark)
-        _, upto = self._base(spark)
-        if not committed or committed[-1] <= upto:
-            return
-        merged = metrics.merge_partials(self._partials(spark))
-        merged.write.mode("overwrite").parquet(f"{self.path}/base/upto={committed[-1]}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current window metrics: committed partials added per (bus, window)."""
-        return metrics.finish_window_metrics(metrics.merge_partials(self._partials(spark)))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import classify, envelopes, metrics, parsing, quality, status
 from fleetpulse.operators.classify import CLASSIFIED_COLUMNS
-from fleetpulse.session import path_exists
 from fleetpulse.sources.tables import spread
 from fleetpulse.streaming.sinks import BatchLog, run_to_end, start_append_files, start_append_table
 
@@ -59,21 +58,32 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select(*status.STATUS_KEY, *[F.col(f"v.{c}").alias(c) for c in [*status.STATUS_VALUES, *VERSION_COLUMNS]])
 
 
-def resolve_status(prior: DataFrame | None, logged: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """The status table: prior rows overwritten by the stream's rows, latest message per key.
+class WindowPartialsLog(BatchLog):
+    """Window metrics as additive partials, one folder per micro-batch and a compacted snapshot."""
 
-    ``base`` is a compacted snapshot (with write-order columns) that already holds
-    the prior table and earlier batches; it replaces ``prior`` when given.
-    """
-    rows = _versioned(None if base is not None else prior, logged)
-    if base is not None:
-        rows = base.select(*rows.columns).unionByName(rows)
-    return _latest_versions(rows).select(*status.STATUS_COLUMNS)
+    def start_from(self, labelled: DataFrame) -> None:
+        """Begin with the metrics of events that no stream will deliver."""
+        self.write_snapshot(metrics.window_partials(labelled), -1)
+
+    def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The stored partials: the snapshot and the batches after it, to ``upto`` or all."""
+        base, done = self.snapshot(spark)
+        if base is not None and not self.exists(spark):
+            return base.select(*metrics.PARTIAL_COLUMNS)
+        parts = self.read(spark).where(F.col("batch_id") > done)
+        if upto is not None:
+            parts = parts.where(F.col("batch_id") <= upto)
+        parts = parts.select(*metrics.PARTIAL_COLUMNS)
+        return parts if base is None else base.select(*parts.columns).unionByName(parts)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The window metrics: partials added per bus and window."""
+        return metrics.finish_window_metrics(metrics.merge_partials(self.rows(spark)))
 
-def _after(log: DataFrame, done: int, upto: int) -> DataFrame:
-    """The log's batches after ``done``, up to and including ``upto``."""
-    return log.where((F.col("batch_id") > done) & (F.col("batch_id") <= upto))
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold the batches up to ``upto`` into one row per bus and window."""
+        if upto > self.snapshot(spark)[1]:
+            self.write_snapshot(metrics.merge_partials(self.rows(spark, upto)), upto)
 
 
 @dataclass
@@ -84,34 +94,30 @@ class LiveTables:
     checkpoint: str = field(init=False)
     quarantine: BatchLog = field(init=False)
     status_log: BatchLog = field(init=False)
-    metrics_log: BatchLog = field(init=False)
+    metrics_log: WindowPartialsLog = field(init=False)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
         self.checkpoint = f"{self.root}/_checkpoint"
         self.quarantine = BatchLog(f"{self.root}/quarantine")
         self.status_log = BatchLog(f"{self.root}/status_log")
-        self.metrics_log = BatchLog(f"{self.root}/window_partials")
+        self.metrics_log = WindowPartialsLog(f"{self.root}/window_partials")
 
-    def _base(self, spark: SparkSession, name: str) -> tuple[DataFrame | None, int]:
-        """The newest compacted snapshot of a log and the last batch it covers (-1 if none)."""
-        if not path_exists(spark, f"{self.root}/{name}_base"):
-            return None, -1
-        marks = spark.read.parquet(f"{self.root}/{name}_base").select("upto").distinct().collect()
-        upto = max(r["upto"] for r in marks)
-        return spark.read.parquet(f"{self.root}/{name}_base/upto={upto}"), upto
+    def status_versions(self, spark: SparkSession, prior: DataFrame | None, upto: int | None = None) -> DataFrame:
+        """The stored status rows, several per key until compacted."""
+        base, done = self.status_log.snapshot(spark)
+        logged = self.status_log.read(spark).where(F.col("batch_id") > done)
+        if upto is not None:
+            logged = logged.where(F.col("batch_id") <= upto)
+        rows = _versioned(None if base is not None else prior, logged)
+        return rows if base is None else base.select(*rows.columns).unionByName(rows)
 
     def status(self, spark: SparkSession, prior: DataFrame | None) -> DataFrame:
-        base, upto = self._base(spark, "status")
-        logged = self.status_log.read(spark).where(F.col("batch_id") > upto)
-        return resolve_status(prior, logged, base)
+        """The status table: one row per bus and instant, the latest write."""
+        return _latest_versions(self.status_versions(spark, prior)).select(*status.STATUS_COLUMNS)
 
     def window_metrics(self, spark: SparkSession) -> DataFrame:
-        base, upto = self._base(spark, "window")
-        parts = self.metrics_log.read(spark).where(F.col("batch_id") > upto).drop("batch_id")
-        if base is not None:
-            parts = base.select(*parts.columns).unionByName(parts)
-        return metrics.finish_window_metrics(metrics.merge_partials(parts))
+        return self.metrics_log.table(spark)
 
     def compact(self, spark: SparkSession, prior: DataFrame | None, upto: int) -> None:
         """Fold the prior table and every batch up to ``upto`` into new base snapshots.
@@ -119,21 +125,12 @@ class LiveTables:
         Later reads start from the snapshots and only the batches after ``upto``,
         so reads stay proportional to the table, not to the stream's history. A
         snapshot is written before it is used and has its own mark, so after a
-        compaction that failed half-way the next one completes each of them.
+        compaction that failed half-way the next one completes each of them. The folders
+        of folded batches are no longer read and can be removed.
         """
-        base, done = self._base(spark, "status")
-        if upto > done:
-            rows = _versioned(None if base is not None else prior, _after(self.status_log.read(spark), done, upto))
-            if base is not None:
-                rows = base.select(*rows.columns).unionByName(rows)
-            _latest_versions(rows).write.mode("overwrite").parquet(f"{self.root}/status_base/upto={upto}")
-
-        base, done = self._base(spark, "window")
-        if upto > done:
-            parts = _after(self.metrics_log.read(spark), done, upto).drop("batch_id")
-            if base is not None:
-                parts = base.select(*parts.columns).unionByName(parts)
-            metrics.merge_partials(parts).write.mode("overwrite").parquet(f"{self.root}/window_base/upto={upto}")
+        if upto > self.status_log.snapshot(spark)[1]:
+            self.status_log.write_snapshot(_latest_versions(self.status_versions(spark, prior, upto)), upto)
+        self.metrics_log.compact(spark, upto)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.quarantine.read(spark).select(*REJECT_COLUMNS)
@@ -144,12 +141,15 @@ def live_monitoring(
     station_dim: DataFrame,
     tables: LiveTables,
     trigger: dict | None = None,
+    prior: DataFrame | None = None,
+    compact_every: int | None = None,
 ):
     """Start the live job: strict parse, quarantine, labels, status upsert, window partials.
 
     One parsed and labelled micro-batch feeds all three outputs; it is cached, without
     the stations' points, for the three writes and released after. A failed write raises, which fails the batch, and
-    the batch is replayed from the checkpoint.
+    the batch is replayed from the checkpoint. With ``compact_every``, the job folds its tables
+    (and the status table ``prior`` it continues) after each so many micro-batches.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -162,17 +162,36 @@ def live_monitoring(
             tables.metrics_log.write(metrics.window_partials(labelled), batch_id)
         finally:
             outcomes.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            tables.compact(batch.sparkSession, prior, batch_id)
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", tables.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def merge_window_metrics(
+    records: DataFrame, station_dim: DataFrame, log: WindowPartialsLog, checkpoint: str, trigger: dict | None = None
+):
+    """Start folding the messages not yet merged into a window metrics table.
+
+    The stream's checkpoint knows what was merged: running it again adds nothing, and messages
+    that arrive during a merge are left to the next.
+    """
+
+    def partials(batch: DataFrame) -> DataFrame:
+        return metrics.window_partials(classify.labelled_events(envelopes.decode_envelopes(batch), station_dim))
+
+    writer = records.writeStream.foreachBatch(log.foreach_batch(partials)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def labelled_stream(records: DataFrame, station_dim: DataFrame) -> DataFrame:
     """Stream of labelled events (stream-static broadcast join with the route)."""
     return classify.labelled_events(envelopes.decode_envelopes(records), station_dim)
 
 
-def _update_into(agg: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None):
+def update_into(agg: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None):
+    """Start writing each micro-batch's changed rows to a log that keeps the latest per key."""
     writer = agg.writeStream.outputMode("update").foreachBatch(log.foreach_batch()).option(
         "checkpointLocation", checkpoint
     )
@@ -212,23 +231,21 @@ def stream_window_metrics_event_time(
 ) -> DataFrame:
     """30-second bus metrics on event time behind a watermark; update mode into a keyed log.
 
-    A second stream over the same records counts the accepted events of every window. What
-    the windows lack of them was dropped behind the watermark; it is stored beside the
-    metrics (see ``late_row_drops``) once both streams have read the same records.
+    Another stream over the same records first counts the accepted events of every window.
+    What the windows lack of them was dropped behind the watermark; it is stored beside the
+    metrics (see ``late_row_drops``). Messages that arrive between the two are counted by the
+    windows only, so they never pass for dropped; the next run counts them on both sides.
+    ``trigger`` must be one that ends by itself.
     """
     windows, accepted = BatchLog(f"{root}/windows"), BatchLog(f"{root}/accepted")
     labelled = labelled_stream(records, station_dim)
-    agg = _windowed(labelled.withWatermark("event_ts", delay), "event_ts")
     arrivals = labelled.select("bus_id", "event_ts").writeStream.foreachBatch(
         accepted.foreach_batch(_events_per_window)
     )
     arrivals = arrivals.option("checkpointLocation", f"{root}/_checkpoint_accepted")
-    running = [
-        _update_into(agg, windows, f"{root}/_checkpoint", trigger),
-        arrivals.trigger(**(trigger or {"availableNow": True})).start(),
-    ]
-    for query in running:
-        run_to_end(query)
+    run_to_end(arrivals.trigger(**(trigger or {"availableNow": True})).start())
+    agg = _windowed(labelled.withWatermark("event_ts", delay), "event_ts")
+    run_to_end(update_into(agg, windows, f"{root}/_checkpoint", trigger))
     partials = windows.latest_per_key(spark, ["bus_id", "window_ts"])
     _dropped_per_window(accepted.read(spark), partials).write.mode("overwrite").parquet(f"{root}/late_rows")
     return metrics.finish_window_metrics(partials)
@@ -261,12 +278,18 @@ def stream_window_metrics_processing_time(
     station_dim: DataFrame,
     root: str,
     trigger: dict | None = None,
+    clock: str | None = None,
 ) -> DataFrame:
-    """The original live metrics: 30-second windows of arrival time, labelled by window end."""
+    """The original live metrics: 30-second windows of arrival time, labelled by window end.
+
+    The clock is the time at which Spark takes in a message. A replay names a column that
+    holds the arrival instead, such as ``broker_ts``, and gives the same windows every time.
+    """
     log = BatchLog(f"{root}/windows")
-    arrived = labelled_stream(records, station_dim).withColumn("arrived_at", F.current_timestamp())
+    now = F.col(clock) if clock else F.current_timestamp()
+    arrived = labelled_stream(records, station_dim).withColumn("arrived_at", now)
     agg = _windowed(arrived.withWatermark("arrived_at", "0 seconds"), "arrived_at")
-    run_to_end(_update_into(agg, log, f"{root}/_checkpoint", trigger))
+    run_to_end(update_into(agg, log, f"{root}/_checkpoint", trigger))
     return metrics.finish_window_metrics(log.latest_per_key(spark, ["bus_id", "window_ts"]))
 
 
@@ -283,7 +306,7 @@ def stream_current_fleet_state(
     values = F.struct(*[F.col(c) for c in status.STATUS_COLUMNS[1:]])
     agg = rows.groupBy("bus_id").agg(F.max_by(values, version).alias("v"))
     log = BatchLog(f"{root}/fleet_state")
-    run_to_end(_update_into(agg, log, f"{root}/_checkpoint", trigger))
+    run_to_end(update_into(agg, log, f"{root}/_checkpoint", trigger))
     latest = log.latest_per_key(spark, ["bus_id"])
     return latest.select("bus_id", *[F.col(f"v.{c}").alias(c) for c in status.STATUS_COLUMNS[1:]])
 
@@ -298,7 +321,7 @@ def stream_label_totals(
     """Running count per label, rewritten as it changes."""
     agg = labelled_stream(records, station_dim).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     log = BatchLog(f"{root}/label_totals")
-    run_to_end(_update_into(agg, log, f"{root}/_checkpoint", trigger))
+    run_to_end(update_into(agg, log, f"{root}/_checkpoint", trigger))
     return log.latest_per_key(spark, ["event_type"])
 
 

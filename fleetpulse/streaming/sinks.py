@@ -87,7 +87,12 @@ class BatchLog:
             reader = reader.schema(schema)
         return reader.parquet(self.path)
 
-    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+    def newest(self, spark: SparkSession) -> int:
+        """The number of the last batch written (-1 if none)."""
+        last = self.read(spark).agg(F.max(BATCH_COLUMN)).first()[0] if self.exists(spark) else None
+        return -1 if last is None else last
+
+    def snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         """The newest compacted snapshot and the last batch it covers (-1 if none)."""
         if not path_exists(spark, f"{self.path}_base"):
             return None, -1
@@ -95,8 +100,12 @@ class BatchLog:
         upto = max(r["upto"] for r in marks)
         return spark.read.parquet(f"{self.path}_base/upto={upto}"), upto
 
+    def write_snapshot(self, rows: DataFrame, upto: int) -> None:
+        """Store what the batches up to ``upto`` amount to; readers use it once it is complete."""
+        rows.write.mode("overwrite").parquet(f"{self.path}_base/upto={upto}")
+
     def _with_base(self, spark: SparkSession, schema=None) -> DataFrame:
-        base, upto = self._base(spark)
+        base, upto = self.snapshot(spark)
         log = self.read(spark, schema).where(F.col(BATCH_COLUMN) > upto)
         return log if base is None else base.select(*log.columns).unionByName(log)
 
@@ -117,12 +126,12 @@ class BatchLog:
         The snapshot keeps each row's batch id, so later batches still win; it is
         visible only once fully written.
         """
-        _, done = self._base(spark)
+        _, done = self.snapshot(spark)
         if upto <= done:
             return
         log = self._with_base(spark).where(F.col(BATCH_COLUMN) <= upto)
         values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
         picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("v"))
         snapshot = picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
-        snapshot.write.mode("overwrite").parquet(f"{self.path}_base/upto={upto}")
+        self.write_snapshot(snapshot, upto)
 

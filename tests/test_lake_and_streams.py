@@ -200,16 +200,6 @@ def test_late_rows_are_counted_one_by_one_also_after_a_restart(spark, scratch_di
     assert run("d", [newest]) == (3, [(keys[0][3], 5, 5)])
 
 
-def test_merged_offsets_reach_the_scan(spark, scratch_dir):
-    feed = Feed(spark, data_dir(SMALL))
-    log = serving.WindowMetricsLog(f"{scratch_dir}/metrics")
-    log.merge(spark, feed.messages, lambda records: feed.labelled)
-    rest = log.unmerged(spark, feed.messages)
-    assert rest.count() == 0
-    plan = rest._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(offset," in plan[plan.index("PushedFilters") :]
-
-
 @pytest.mark.parametrize("scale", ["odd"])
 def test_read_streams_deliver_each_message_once(spark, scale):
     base = data_dir(scale)
