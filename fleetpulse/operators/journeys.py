@@ -189,6 +189,35 @@ def bus_trips(arrivals: DataFrame, labelled: DataFrame, stations: DataFrame) ->
     )
 
 
+def bus_bunching(arrivals: DataFrame, gap_seconds: float = 120.0, min_visits: int = MIN_RUN) -> DataFrame:
+    """Buses that follow closely behind the same other bus over at least three visits in a row.
+
+    A visit is bunched when the visit before it at that station is another bus's and at most
+    two minutes older; that bus is the leader.
+    """
+    at_station = ["arrived_at", "bus_id"]
+    visits = with_previous(arrivals, ["station_id"], at_station, at_station)
+    gap = seconds_between(F.col("arrived_at"), F.col("prev_arrived_at"))
+    leader = F.when((F.col("prev_bus_id") != F.col("bus_id")) & (gap <= gap_seconds), F.col("prev_bus_id"))
+    visits = visits.select("bus_id", "station_id", "arrived_at", leader.alias("leader_id"), gap.alias("gap"))
+
+    order = ["arrived_at", "station_id"]
+    visits = with_previous(visits, ["bus_id"], order, ["leader_id"], keep_slice=True)
+    starts = F.col("leader_id").isNotNull() & ~F.col("leader_id").eqNullSafe(F.col("prev_leader_id"))
+    runs = with_run_start(visits, ["bus_id"], order, starts).where(F.col("leader_id").isNotNull())
+    at = F.struct(*order)
+    episodes = runs.groupBy("bus_id", "leader_id", "run_start").agg(
+        F.min("arrived_at").alias("started_at"),
+        F.min_by("station_id", at).alias("from_station"),
+        F.max("arrived_at").alias("ended_at"),
+        F.max_by("station_id", at).alias("to_station"),
+        F.count(F.lit(1)).alias("visits"),
+        F.min("gap").alias("closest_seconds"),
+    )
+    columns = ["bus_id", "started_at", "from_station", "leader_id", "ended_at", "to_station", "visits", "closest_seconds"]
+    return episodes.where(F.col("visits") >= min_visits).select(*columns)
+
+
 def station_dwell_times(arrivals: DataFrame) -> DataFrame:
     """Per station: visits and how long buses stayed (departure minus arrival of a visit)."""
     dwell = seconds_between(F.col("departed_at"), F.col("arrived_at"))

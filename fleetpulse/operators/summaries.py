@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefmt import utc_date, utc_floor
-from fleetpulse.operators.classify import OFF_ROUTE, is_overspeed
+from fleetpulse.operators.classify import NORMAL, OFF_ROUTE, is_overspeed
 from fleetpulse.operators.metrics import label_counts
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
@@ -26,6 +26,32 @@ def hourly_fleet_metrics(labelled: DataFrame) -> DataFrame:
     )
 
 
+def hourly_restatements(labelled: DataFrame) -> DataFrame:
+    """Hours of event time whose figures changed after they closed: first and final counts.
+
+    A row is late when its message reached the broker after its hour had ended. Buses are
+    counted from one row per hour and bus, so a busy hour is added up before it is shuffled.
+    """
+    hour = utc_floor(F.col("event_ts"), 3600)
+    on_time = F.col("broker_ts") < F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    incident = F.col("event_type") != NORMAL
+    per_bus = labelled.withColumn("hour_start", hour).groupBy("hour_start", "bus_id").agg(
+        F.count_if(on_time).alias("events_first"),
+        F.count(F.lit(1)).alias("events_final"),
+        F.count_if(on_time & incident).alias("incidents_first"),
+        F.count_if(incident).alias("incidents_final"),
+        F.max("broker_ts").alias("final_at"),
+    )
+    counts = ["events_first", "events_final", "incidents_first", "incidents_final"]
+    hours = per_bus.groupBy("hour_start").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.count_if(F.col("events_first") > 0).alias("buses_first"),
+        F.count(F.lit(1)).alias("buses_final"),
+        F.max("final_at").alias("final_at"),
+    )
+    return hours.where(F.col("events_first") < F.col("events_final"))
+
+
 def bus_daily_summary(labelled: DataFrame) -> DataFrame:
     """Per bus and UTC day: events, first/last report, speed figures, incident counts."""
     speed = F.when(~F.isnan("speed_kmh"), F.col("speed_kmh"))

@@ -22,6 +22,7 @@ from fleetpulse.operators import (
     metrics,
     parsing,
     quality,
+    repair,
     route,
     status,
     summaries,
@@ -266,3 +267,16 @@ def bus_trips(spark: SparkSession, base: str) -> DataFrame:
     position = ["topic", "partition", "offset", "lat", "lon", "own_key"]
     labelled = stored(feed.labelled.select("bus_id", "next_station", "event_ts", "event_type", *position), "labelled")
     return journeys.bus_trips(stored(journeys.station_arrivals(labelled), "visits"), labelled, feed.stations)
+
+
+def bus_bunching(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.bus_bunching(journeys.station_arrivals(Feed(spark, base).labelled))
+
+
+def hourly_restatements(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.hourly_restatements(Feed(spark, base).labelled)
+
+
+def repair_rejects(spark: SparkSession, base: str) -> DataFrame:
+    feed = Feed(spark, base)
+    return repair.repaired_events(repair.repair_rejects(feed.outcomes, feed.stations, feed.roster))
