@@ -8,7 +8,6 @@ best codewords lie close together is marked ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from pyspark.sql.types import (
 
 UNDETERMINED = "und"
 FEATURES = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that are no letters of ASCII become a space; others stay.
 _FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.int64)
 
@@ -82,7 +80,7 @@ class LanguageCodes:
             share = np.exp(loss.min(1, keepdims=True) - loss)
             share /= share.sum(1, keepdims=True)
             for i, best in enumerate(share.argmax(1)):
-                if part[i] and _LETTER.search(part[i]):
+                if any(map(str.isalpha, part[i] or "")):
                     names[begin + i] = self.languages[best]
                     score[begin + i] = share[i, best]
         return names, score, score < 0.5

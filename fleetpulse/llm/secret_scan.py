@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,21 +57,72 @@ NAME_WEIGHTS = {
 }
 
 
+@lru_cache(10_000)
 def name_weight(name: str) -> float:
     """Sensitivity of a variable or setting name, 0 to 1."""
     plain = re.sub(r"[^a-z]", "", name.lower())
     return max((w for word, w in NAME_WEIGHTS.items() if word in plain), default=0.0)
 
 
-def literal_strength(literal: str) -> float:
-    """How much a literal looks like a generated value rather than a word, 0 to 1."""
-    if len(literal) < 8 or re.search(r"\s", literal) or _PLACEHOLDER.search(literal):
-        return 0.0
-    if literal.isalpha() and (literal.islower() or literal.istitle()):
-        return 0.0
-    counts = Counter(literal)
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    return min(1.0, bits / 3.0)
+class _Value:
+    """A literal or a joined value, with as much of its text as scoring needs.
+
+    Joining two values costs no more for long ones, so a constant that grows line by line is
+    scored in time proportional to the text.
+    """
+
+    #: One less than the longest placeholder, which may span the joint of two parts.
+    _EDGE = 10
+
+    def __init__(self, parts: list, literals: list[str]):
+        """``parts`` are the places of literals (whose texts ``literals`` holds) and other values."""
+        self.parts = parts
+        self.reported = False
+        texts = iter(literals)
+        self.counts: dict[str, int] = {}
+        self.head = self.tail = ""
+        self.placeholder = False
+        for part in parts:
+            self._append(part if isinstance(part, _Value) else next(texts))
+
+    def _append(self, part: _Value | str) -> None:
+        if isinstance(part, str):
+            counts, head, tail = Counter(part), part[: self._EDGE], part[-self._EDGE :]
+            placeholder = _PLACEHOLDER.search(part)
+        else:
+            counts, head, tail, placeholder = part.counts, part.head, part.tail, part.placeholder
+        self.placeholder |= bool(placeholder or _PLACEHOLDER.search(self.tail + head))
+        if not self.counts:
+            self.counts = dict(counts)
+        else:
+            for letter, n in counts.items():
+                self.counts[letter] = self.counts.get(letter, 0) + n
+        self.head = (self.head + head)[: self._EDGE]
+        self.tail = (self.tail + tail)[-self._EDGE :]
+
+    def strength(self) -> float:
+        """How much the text looks like a generated value rather than a word, 0 to 1."""
+        length = sum(self.counts.values())
+        if length < 8 or self.placeholder or any(map(str.isspace, self.counts)):
+            return 0.0
+        if all(map(str.isalpha, self.counts)):
+            capitals = sum(n for letter, n in self.counts.items() if letter.isupper())
+            if capitals == 0 or capitals == 1 and self.head[0].isupper():
+                return 0.0
+        bits = -sum(n / length * math.log2(n / length) for n in self.counts.values())
+        return min(1.0, bits / 3.0)
+
+    def unreported(self) -> list[int]:
+        """Places of the literals that no earlier call has returned."""
+        places, left = [], [self]
+        while left:
+            part = left.pop()
+            if isinstance(part, int):
+                places.append(part)
+            elif not part.reported:
+                part.reported = True
+                left.extend(part.parts)
+        return places
 
 
 def _assigned_name(words: list[str], at: int) -> str:
@@ -118,7 +170,7 @@ def _after_type(words: list[str], at: int) -> int:
     return at
 
 
-def _values(words: list[str], ends: list[tuple[int, int]], at: int, constants: dict[str, list]) -> list[list]:
+def _values(words: list[str], ends: list[tuple[int, int]], at: int, constants: dict[str, _Value]) -> list[list]:
     """The values from place ``at`` on, several in a list; each is made of places and constants."""
     values: list[list] = [[]]
     depth, crossed = 0, False
@@ -157,21 +209,8 @@ def _values(words: list[str], ends: list[tuple[int, int]], at: int, constants: d
     return [value for value in values if value]
 
 
-def _places(value: list) -> list[int]:
-    """Places of all literals that a value is joined from, in order.
-
-    A constant used over and over counts eight times, enough for the least length of a
-    secret, so constants that double each other stay small.
-    """
-    places, uses, left = [], Counter(), [value]
-    while left:
-        part = left.pop()
-        if isinstance(part, int):
-            places.append(part)
-        elif uses[id(part)] < 8:
-            uses[id(part)] += 1
-            left.extend(reversed(part))
-    return places
+def _unquoted(word: str) -> str:
+    return word[1:-1] if word[0] in "\"'" else word
 
 
 def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]:
@@ -180,7 +219,7 @@ def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]
         return []
     tokens = list(_TOKEN.finditer(text))
     words, ends = [m[0] for m in tokens], [m.span() for m in tokens]
-    constants: dict[str, list] = {}
+    constants: dict[str, _Value] = {}
     spans: set[tuple[int, int]] = set()
     for i in range(1, len(words) - 1):
         if words[i] not in _OPERATORS:
@@ -192,14 +231,17 @@ def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]
         values = _values(words, ends, begin + 1, constants) if begin + 1 < len(words) else []
         if not values:
             continue
-        constants[name] = values[0] if len(values) == 1 else values
+        joined = []
+        for value in values:
+            literals = [_unquoted(words[place]) for place in value if isinstance(place, int)]
+            joined.append(_Value(value, literals))
+        constants[name] = joined[0] if len(joined) == 1 else _Value(joined, [])
         weight = name_weight(name)
-        for value in values if weight >= threshold else ():
-            places = _places(value)
-            quotes = [int(words[p][0] in "\"'") for p in places]
-            whole = "".join(words[p][q : len(words[p]) - q] for p, q in zip(places, quotes, strict=True))
-            if weight * literal_strength(whole) >= threshold:
-                spans.update((ends[p][0] + q, ends[p][1] - q) for p, q in zip(places, quotes, strict=True))
+        for value in joined if weight >= threshold else ():
+            if weight * value.strength() >= threshold:
+                for place in value.unreported():
+                    quote = int(words[place][0] in "\"'")
+                    spans.add((ends[place][0] + quote, ends[place][1] - quote))
     return sorted(s for s in spans if s[0] < s[1])
 
 
