@@ -1,19 +1,19 @@
 """Class-based bigram language model in the manner of Brown et al.
 
-An exchange algorithm sorts the commonest words and the endings of all others into
-classes so that the classes of neighbouring words tell most about each other. A text's
-probability is the product, over its tokens, of class transition and word emission.
+An exchange algorithm sorts the commonest words into classes so that the classes of
+neighbouring words tell most about each other. Every further word of the training texts, however
+rare, joins the class that fits the classes of its neighbours best. A text's probability is the
+product, over its tokens, of class transition and word emission.
 
-Words are counted over the whole training part. The commonest ones travel to the tasks in
-a table of bounded size; the counts of all others are joined to the texts they occur in.
+Words, counts and classes form a table that grows with the corpus. Its commonest words travel to
+the tasks in a table of bounded size; all others are joined to the texts they occur in.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,11 +32,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def ending(word: bytes, endings: int) -> int:
-    """Group of a word's last three bytes."""
-    return zlib.crc32(word[-3:]) % endings
-
-
 def count_words(texts: DataFrame, text: str = "text", held: int = 300_000) -> DataFrame:
     """(word, n) over all texts, with one end token per text."""
 
@@ -104,92 +99,159 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 6) -> np.nda
 
 @dataclass
 class ClassModel:
-    """The fitted tables that every task needs; their size does not grow with the corpus."""
+    """What every task needs to score texts; the size does not grow with the corpus.
+
+    Class number ``classes`` stands for words that training never saw.
+    """
 
     tokens: int
     distinct: int
+    opening: int
+    """Class of what stands before a text: the end of another."""
     known: dict[bytes, int]
-    known_counts: np.ndarray
-    known_units: np.ndarray
-    endings: int
-    first_ending: int
-    member: np.ndarray | None = None
-    transition: np.ndarray | None = None
-    emission: np.ndarray | None = None
-
-    def units(self, words: list[bytes], index: np.ndarray) -> np.ndarray:
-        """Unit of each word; ``index`` is its place among the known words or -1."""
-        unit = self.known_units[index]
-        for i in np.flatnonzero(index < 0):
-            unit[i] = self.first_ending + ending(words[i], self.endings)
-        return unit
+    """Place of each of the commonest words in the next three arrays."""
+    counts: np.ndarray
+    member: np.ndarray
+    emission: np.ndarray
+    """log10 probability of the word within its class."""
+    transition: np.ndarray
+    """log10 probability of a class (columns) after another (rows); for unseen words, of the word."""
 
 
-def fit(
-    texts: DataFrame,
-    text: str = "text",
-    classes: int = 64,
-    common: int = 895,
-    endings: int = 128,
-    table_words: int = 100_000,
-) -> tuple[ClassModel, DataFrame]:
-    """Count all words of ``texts`` and sort their units into classes.
-
-    Units are the end token, the ``common`` commonest words and ``endings`` groups of word
-    endings. ``table_words`` bounds the table of words sent to every task. Returns the model
-    and the counts (``word``, ``n``) of all words.
-    """
-    counts = stored(count_words(texts, text), "words")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word")
-    rows = rows.limit(table_words).collect()
-    known = {bytes(r["word"]): i for i, r in enumerate(rows)}
-    known[END] = len(known)
-    ended = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()
-    known_counts = np.array([*(r["n"] for r in rows), ended[0]], np.int64)
-    first_ending = common + 1
-    unit = [i if i < common else first_ending + ending(w, endings) for w, i in known.items()]
-    unit[-1] = common
-    size = first_ending + endings
-    units = np.array(unit)
-    model = ClassModel(tokens, distinct, known, known_counts, units, endings, first_ending)
+def _core_pairs(texts: DataFrame, core: dict[bytes, int]) -> np.ndarray:
+    """How often one core word follows another; END also opens every text."""
+    size = len(core)
 
     def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for content in batch["text"]:
-                words = [END, *words_of(content), END]
-                found = model.units(words, np.array([known.get(w, -1) for w in words]))
-                np.add.at(pairs, found[:-1] * size + found[1:], 1)
+                unit = np.array([core.get(w, -1) for w in (END, *words_of(content), END)])
+                both = (unit[:-1] >= 0) & (unit[1:] >= 0)
+                np.add.at(pairs, unit[:-1][both] * size + unit[1:][both], 1)
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at]})
 
+    found = texts.mapInPandas(followed, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = found.toArrow().to_pandas()
     pairs = np.zeros(size * size)
-    found = texts.select(F.col(text).alias("text")).mapInPandas(followed, "pair long, n long")
-    found = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
-    member = exchange_classes(pairs, classes)
+    return pairs.reshape(size, size)
+
+
+def _neighbours(texts: DataFrame, core: dict[bytes, int], member: np.ndarray, classes: int) -> DataFrame:
+    """(word, side, n) of all other words: classes of core words before (side < classes) and after them."""
+    kinds = np.append(member, -1)
+    held = 2_000_000
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place: dict[bytes, int] = {}
+        codes: list[np.ndarray] = []
+        size = 0
+
+        def summed() -> pd.DataFrame:
+            code, n = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
+            words = np.array([*place, None], object)[:-1]
+            return pd.DataFrame({"word": words[code // (2 * classes)], "side": code % (2 * classes), "n": n})
 
-    in_table = F.col("n") > F.lit(int(known_counts[len(rows) - 1]) if rows else 0)
-    if rows:
-        last = rows[-1]
-        in_table |= (F.col("n") == last["n"]) & (F.col("word") <= F.lit(bytes(last["word"])))
-    rare = counts.where(~in_table & (F.col("word") != F.lit(END)))
-    group = (F.crc32(F.substring("word", -3, 3)) % endings).alias("ending")
-    types = np.bincount(model.known_units, minlength=size)
-    for row in rare.groupBy(group).count().collect():
-        types[first_ending + row["ending"]] += row["count"]
+        for batch in batches:
+            for content in batch["text"]:
+                words = [END, *words_of(content), END]
+                kind = kinds[[core.get(w, -1) for w in words]]
+                rare = np.flatnonzero(kind < 0)
+                own = np.array([place.setdefault(words[i], len(place)) for i in rare], np.int64) * 2 * classes
+                before, after = kind[rare - 1], kind[(rare + 1) % len(kind)]
+                codes += [(own + before)[before >= 0], (own + classes + after)[after >= 0]]
+                size += len(rare)
+                if size > held:
+                    yield summed()
+                    place, codes, size = {}, [], 0
+        yield summed()
+
+    found = texts.mapInPandas(counted, "word binary, side int, n long")
+    return found.repartition("word").groupBy("word", "side").agg(F.sum("n").alias("n"))
+
+
+def _log_share(table: np.ndarray) -> np.ndarray:
+    """log10 of each row's shares, half a count added to all."""
+    return np.log10((table + 0.5) / (table + 0.5).sum(-1, keepdims=True))
+
+
+def fit(
+    texts: DataFrame, text: str = "text", classes: int = 64, core_words: int = 1000, table_words: int = 100_000
+) -> tuple[ClassModel, DataFrame]:
+    """Count all words of ``texts`` and give each a class.
 
+    The ``core_words`` commonest words are sorted by exchange, all others by their neighbours;
+    those that never stand beside a core word join the largest class. ``table_words`` bounds
+    the table sent to every task. Returns the model and the lexicon of all words:
+    ``word``, ``n``, ``member`` (the class) and ``emission``.
+    """
+    texts = texts.select(F.col(text).alias("text"))
+    counts = stored(count_words(texts), "words")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    commonest = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(core_words)
+    core = {END: 0} | {bytes(r["word"]): i for i, r in enumerate(commonest.collect(), 1)}
+    pairs = _core_pairs(texts, core)
+    member = exchange_classes(pairs, classes)
     one_hot = np.eye(classes)[member]
     table = one_hot.T @ pairs @ one_hot
-    transition = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * classes))
-    emission = np.log10(table.sum(0) + _ALPHA * (one_hot.T @ types + 1))
-    return replace(model, member=member, transition=transition, emission=emission), counts
+
+    # A word fits a class by how much likelier its neighbours make the class than chance does.
+    after, before = _log_share(table), _log_share(table.T)
+    fit_of = np.vstack([after - _log_share(table.sum(0)), before - _log_share(table.sum(1))])
+
+    @F.pandas_udf("int")
+    def best_class(neighbours: pd.Series) -> pd.Series:
+        best = []
+        for begin in range(0, len(neighbours), 500):
+            part = neighbours.iloc[begin : begin + 500].tolist()
+            n, side = np.divmod(np.concatenate(part), 2 * classes)
+            starts = np.cumsum([0, *map(len, part[:-1])])
+            best.append(np.add.reduceat(n[:, None] * fit_of[side], starts).argmax(1))
+        return pd.Series(np.concatenate([np.zeros(0, int), *best]), dtype="int32")
+
+    sides = F.collect_list(F.col("n") * (2 * classes) + F.col("side")).alias("neighbours")
+    others = _neighbours(texts, core, member, classes).groupBy("word").agg(sides)
+    others = stored(others.withColumn("member", best_class("neighbours")), "classes")
+    # What follows a core word: other core words, counted above, and the words classed just now.
+    entered = others.select("member", F.explode("neighbours").alias("code"))
+    entered = entered.select("member", (F.col("code") % (2 * classes)).alias("side"), F.expr(f"code div {2 * classes}").alias("n"))
+    for row in entered.where(F.col("side") < classes).groupBy("member", "side").agg(F.sum("n").alias("n")).collect():
+        table[row["side"], row["member"]] += row["n"]
+
+    spark = texts.sparkSession
+    sorted_core = spark.createDataFrame([(w, int(member[i])) for w, i in core.items()], "word binary, member int")
+    largest = int(np.bincount(member, minlength=classes).argmax())
+    known = others.select("word", "member").union(sorted_core)
+    lexicon = counts.join(known, "word", "left").fillna(largest, ["member"])
+    lexicon = stored(lexicon, "lexicon")
+    sizes = np.zeros((2, classes))
+    for row in lexicon.groupBy("member").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[:, row["member"]] = row["n"], row["words"]
+    weight = np.log10(sizes[0] + _ALPHA * (sizes[1] + 1))
+    weights = F.array(*[F.lit(float(w)) for w in weight])
+    lexicon = lexicon.withColumn("emission", F.log10(F.col("n") + _ALPHA) - F.get(weights, F.col("member")))
+
+    # A word never seen may come from any class, and says nothing about the next one.
+    rows = np.vstack([_log_share(table), _log_share(table.sum(0))])
+    unseen = np.log10((10**rows * 10 ** (np.log10(_ALPHA) - weight)).sum(1, keepdims=True))
+    top = lexicon.orderBy(F.desc("n"), "word").limit(table_words).collect()
+    model = ClassModel(
+        tokens,
+        distinct,
+        int(member[0]),
+        {bytes(r["word"]): i for i, r in enumerate(top)},
+        np.array([r["n"] for r in top], np.int64),
+        np.array([r["member"] for r in top], np.uint8),
+        np.array([r["emission"] for r in top], float),
+        np.hstack([rows, unseen]),
+    )
+    return model, lexicon
 
 
 def score_texts(
-    docs: DataFrame, model: ClassModel, counts: DataFrame, keep: list[str], text: str = "text"
+    docs: DataFrame, model: ClassModel, lexicon: DataFrame, keep: list[str], text: str = "text"
 ) -> DataFrame:
     """The ``keep`` columns with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
@@ -198,32 +260,42 @@ def score_texts(
     itself, an empty table gives no rows, and all other columns are left out.
     """
     floor = float(np.log10(model.tokens + model.distinct + 1))
+    unseen = len(model.transition) - 1
 
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        base_log = np.append(np.log10(model.known_counts + 1.0), 0.0)
-        word_log = np.append(np.log10(model.known_counts + _ALPHA), 0.0)
-        seen = np.append(model.known_counts > 0, False)
+    def read(texts: pd.Series) -> pd.DataFrame:
+        base_log = np.append(np.log10(model.counts + 1.0), 0.0)
+        emission, member = np.append(model.emission, 0.0), np.append(model.member, unseen).astype(np.uint8)
         found = []
         for content in texts:
-            words = [END, *words_of(content), END]
+            words = [*words_of(content), END]
             index = np.array([model.known.get(w, -1) for w in words])
-            kind = model.member[model.units(words, index)]
-            index = index[1:]
-            known, base = int(seen[index].sum()), base_log[index].sum() - len(index) * floor
-            own = model.transition[kind[:-1], kind[1:]] - model.emission[kind[1:]]
-            rare = [words[i + 1] for i in np.flatnonzero(index < 0)]
-            found.append((len(index), known, base, (own + word_log[index]).sum(), rare))
-        return pd.DataFrame(found, columns=["tokens", "known", "base", "own", "rare"])
-
-    kind = "tokens long, known long, base double, own double, rare array<binary>"
-    rows = docs.select(*keep, F.pandas_udf(scored, kind)(text).alias("found"))
+            rare = np.flatnonzero(index < 0)
+            base = base_log[index].sum() - len(index) * floor
+            own, kinds = emission[index].sum(), member[index].tobytes()
+            found.append((len(index), len(index) - len(rare), base, own, kinds, rare, [words[i] for i in rare]))
+        return pd.DataFrame(found, columns=["tokens", "known", "base", "own", "kinds", "at", "word"])
+
+    @F.pandas_udf("double")
+    def moves(kinds: pd.Series, rare: pd.Series) -> pd.Series:
+        found = []
+        for own, others in zip(kinds, rare, strict=True):
+            kind = np.frombuffer(bytes([model.opening]) + bytes(own), np.uint8).copy()
+            if others is not None:
+                at, member = np.divmod(others, 256)
+                kind[at + 1] = member
+            found.append(model.transition[kind[:-1], kind[1:]].sum())
+        return pd.Series(found, dtype="float64")
+
+    kind = "tokens long, known long, base double, own double, kinds binary, at array<int>, word array<binary>"
+    rows = docs.select(*keep, F.pandas_udf(read, kind)(text).alias("found"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = rows.select("row", F.explode("found.rare").alias("word")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
+    rare = rows.select("row", F.inline(F.arrays_zip("found.at", "found.word")))
+    rare = rare.join(lexicon, "word", "left").where("n IS NOT NULL")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("known"),
-        F.sum(F.log10(n + 1)).alias("base"),
-        F.sum(F.log10(n + _ALPHA)).alias("own"),
+        F.sum(F.log10(F.col("n") + 1)).alias("base"),
+        F.sum("emission").alias("own"),
+        F.collect_list(F.col("at").cast("long") * 256 + F.col("member")).alias("others"),
     )
     both = rows.join(rare, "row", "left")
     plus = {c: F.col(f"found.{c}") + F.coalesce(c, F.lit(0)) for c in ("known", "base", "own")}
@@ -233,5 +305,5 @@ def score_texts(
         plus["known"].alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         plus["base"].alias("base_score"),
-        plus["own"].alias("score"),
+        (plus["own"] + moves("found.kinds", "others")).alias("score"),
     )
