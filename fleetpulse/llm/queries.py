@@ -13,6 +13,7 @@ from fleetpulse.llm import (
     packing,
     personal_data,
     ranked_search,
+    repeated_passages,
     repeated_text,
     secret_scan,
     simhash_dedup,
@@ -112,10 +113,16 @@ def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """Per document: bytes in 400-byte strings that occur elsewhere too, and a digest of the rest."""
-    found = repeated_text.remove_repeats(read_table(spark, base, "documents"))
+    """Per document: bytes in 400-byte strings that occur elsewhere too, and a digest of the rest.
+
+    ``n_passages`` counts the passages of over 50 words that other documents hold, also those
+    that are shorter than 400 bytes and stay.
+    """
+    docs = read_table(spark, base, "documents")
+    found = repeated_text.remove_repeats(docs).join(repeated_passages.count_passages(docs), "doc_id", "left")
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    passages = F.coalesce("n_passages", F.lit(0)).alias("n_passages")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, passages)
 
 
 def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
