@@ -115,13 +115,13 @@ def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document: bytes in 400-byte strings that occur elsewhere too, and a digest of the rest.
 
-    ``n_passages`` counts the passages of over 50 words that other documents hold, also those
-    that are shorter than 400 bytes and stay.
+    ``n_shared`` is above 0 where a passage of over 50 words also stands in another document, be
+    it shorter than 400 bytes.
     """
     docs = read_table(spark, base, "documents")
-    found = repeated_text.remove_repeats(docs).join(repeated_passages.count_passages(docs), "doc_id", "left")
+    found = repeated_text.remove_repeats(docs).join(repeated_passages.count_shared_windows(docs), "doc_id", "left")
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    passages = F.coalesce("n_passages", F.lit(0)).alias("n_passages")
+    passages = F.coalesce("n_shared", F.lit(0)).alias("n_shared")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, passages)
 
 

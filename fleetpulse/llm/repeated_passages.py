@@ -1,8 +1,8 @@
 """Passages of many words that several documents share, whatever the length of their words.
 
-Of every few neighbouring windows of words only the least-hashed one is kept, so any passage
-of the full length leaves a window that it leaves elsewhere too. Where such a window is shared,
-all full-length windows around it are compared, which settles the exact length.
+Of every few neighbouring windows of words only the least-hashed one is kept (winnowing), so a
+long enough passage keeps the same window wherever it stands. Documents then share a passage
+if they share a kept window, and only a small part of all windows is compared.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.links import stored
-
 #: Neighbouring windows of which one is kept.
-_REACH = 8
+_REACH = 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -47,45 +45,27 @@ def kept_windows(hashes: np.ndarray) -> np.ndarray:
     return np.unique(views.argmin(1) + np.arange(len(views)))
 
 
-def _shared(windows: DataFrame) -> DataFrame:
-    """The windows (``key``, ``at``, ``code``) that documents of different keys hold."""
-    keys = windows.groupBy("code").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-    return windows.join(keys.where("least != most").select("code"), "code").select("key", "at")
-
-
-def count_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 51) -> DataFrame:
-    """(key, ``n_passages``) of the documents that share passages of at least ``words`` words.
+def count_shared_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 51) -> DataFrame:
+    """(key, ``n_shared``) of the documents that share a passage: how many kept windows they share.
 
-    Words are split at white space and must be equal byte for byte; overlapping shared windows
-    are one passage. Null, empty and shorter texts share nothing, and neither do rows without a
-    key or rows that repeat a key. ``words`` must be more than 8.
+    A passage of at least ``words`` words in documents of different keys is always found, one of
+    fewer than ``words`` - 19 never; in between it depends on the words. Words are split at white
+    space and must be equal byte for byte. Null, empty and shorter texts share nothing, and
+    neither do rows without a key or rows that repeat a key.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data"))
-    kind = f"key {docs.schema[key].dataType.simpleString()}, at int, code long"
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, places, codes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            keys, codes = [], [np.zeros(0, np.int64)]
             for own, data in zip(batch["key"], batch["data"], strict=True):
                 hashes = window_hashes((data or b"").split(), words - _REACH + 1)
-                places.append(kept_windows(hashes))
-                codes.append(hashes[places[-1]])
-                keys += [own] * len(places[-1])
-            yield pd.DataFrame({"key": keys, "at": np.concatenate(places), "code": np.concatenate(codes)})
-
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near = np.arange(1 - _REACH, 1)
-        for batch in batches:
-            for own, data, places in zip(batch["key"], batch["data"], batch["places"], strict=True):
-                hashes = window_hashes(data.split(), words)
-                at = np.unique(np.asarray(places)[:, None] + near)
-                at = at[(at >= 0) & (at < len(hashes))]
-                yield pd.DataFrame({"key": own, "at": at, "code": hashes[at]})
-
-    candidates = _shared(stored(rows.mapInPandas(kept, kind), "windows"))
-    candidates = candidates.groupBy("key").agg(F.collect_set("at").alias("places"))
-    full = stored(rows.join(candidates, "key").mapInPandas(around, kind), "passages")
-    places = _shared(full).groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("at"))
-    # A window that does not overlap the one before it begins another passage.
-    begins = F.filter("at", lambda p, i: (i == 0) | (p - F.get("at", i - 1) >= words))
-    return places.select(F.col("key").alias(key), F.size(begins).cast("long").alias("n_passages"))
+                codes.append(np.unique(hashes[kept_windows(hashes)]))
+                keys += [own] * len(codes[-1])
+            yield pd.DataFrame({"key": keys, "code": np.concatenate(codes)})
+
+    windows = rows.mapInPandas(kept, f"key {docs.schema[key].dataType.simpleString()}, code long")
+    # One row per window, added up before it is shuffled, however many documents hold it.
+    holders = windows.groupBy("code").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    shared = windows.join(holders.where("least != most").select("code"), "code")
+    return shared.groupBy(F.col("key").alias(key)).agg(F.count("*").alias("n_shared"))
