@@ -48,10 +48,10 @@ def kept_windows(hashes: np.ndarray) -> np.ndarray:
 def count_shared_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 51) -> DataFrame:
     """(key, ``n_shared``) of the documents that share a passage: how many kept windows they share.
 
-    A passage of at least ``words`` words in documents of different keys is always found, one of
+    A passage of at least ``words`` words in two documents is always found, one of
     fewer than ``words`` - 19 never; in between it depends on the words. Words are split at white
     space and must be equal byte for byte. Null, empty and shorter texts share nothing, and
-    neither do rows without a key or rows that repeat a key.
+    neither do rows without a key. Repeated rows are copies of each other.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data"))
 
@@ -66,6 +66,6 @@ def count_shared_windows(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     windows = rows.mapInPandas(kept, f"key {docs.schema[key].dataType.simpleString()}, code long")
     # One row per window, added up before it is shuffled, however many documents hold it.
-    holders = windows.groupBy("code").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-    shared = windows.join(holders.where("least != most").select("code"), "code")
+    shared = windows.groupBy("code").count().where("count > 1").select("code")
+    shared = windows.join(shared, "code")
     return shared.groupBy(F.col("key").alias(key)).agg(F.count("*").alias("n_shared"))
