@@ -119,10 +119,10 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     it shorter than 400 bytes.
     """
     docs = read_table(spark, base, "documents")
-    found = repeated_text.remove_repeats(docs).join(repeated_passages.count_shared_windows(docs), "doc_id", "left")
+    # The digest comes first, so that the join moves no texts.
     digest = F.sha2("kept", 256).alias("kept_sha256")
-    passages = F.coalesce("n_shared", F.lit(0)).alias("n_shared")
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, passages)
+    found = repeated_text.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    return found.join(repeated_passages.count_shared_windows(docs), "doc_id", "left").fillna(0, ["n_shared"])
 
 
 def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
