@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import microdegrees
 from fleetpulse.operators.parsing import accepted, strict_outcomes
+from fleetpulse.operators.route import station_revisions
 
 # The four labels, in rule order; NORMAL is the fallback.
 OFF_ROUTE = "OFF_ROUTE"
@@ -85,6 +86,35 @@ def labelled_events(bronze: DataFrame, station_dim: DataFrame, threshold: float
     return label_events(accepted(strict_outcomes(bronze, station_dim)), threshold)
 
 
+def version_in_force(periods: list[tuple]) -> Column:
+    """The highest route version announced when the message came in and valid at its event time.
+
+    ``periods`` lists (version, announced_at, valid_from) of every revision; null times mean
+    always. A late event from before a change is so judged by the rules of its own time, and
+    a message that came in before the announcement is never judged anew.
+    """
+    version = F.lit(None).cast("int")
+    for number, announced_at, valid_from in sorted(periods, key=lambda period: period[0]):
+        known = F.lit(True) if announced_at is None else F.col("broker_ts") >= F.lit(announced_at)
+        valid = F.lit(True) if valid_from is None else F.col("event_ts") >= F.lit(valid_from)
+        version = F.when(known & valid, F.lit(number)).otherwise(version)
+    return version
+
+
+def labelled_by_revision(bronze: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Accepted events, each labelled by the route revision in force for it (``route_version``).
+
+    ``revisions`` holds the station dimension of every revision with its ``version``,
+    ``announced_at`` and ``valid_from``. Events whose next station that revision lacks are left out.
+    """
+    periods = revisions.select("version", "announced_at", "valid_from").distinct().collect()
+    events = accepted(strict_outcomes(bronze, station_revisions(revisions)))
+    events = events.withColumn("route_version", version_in_force(periods))
+    events = events.withColumn("_rule", F.try_element_at("rules", F.col("route_version")))
+    events = events.where(F.col("_rule").isNotNull()).select("*", "_rule.*")
+    return label_events(events).drop("rules", "_rule")
+
+
 def classify_events(bronze: DataFrame, station_dim: DataFrame) -> DataFrame:
     """Every accepted event with its label."""
     return labelled_events(bronze, station_dim).select(*CLASSIFIED_COLUMNS)

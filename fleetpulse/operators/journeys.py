@@ -17,7 +17,12 @@ from fleetpulse.operators.classify import (
     OVERSPEED,
     position_key,
 )
-from fleetpulse.operators.sequences import seconds_between, with_previous, with_run_start
+from fleetpulse.operators.sequences import (
+    seconds_between,
+    with_previous,
+    with_run_start,
+    with_running_count,
+)
 
 VISIT_GAP_SECONDS = 120.0
 MIN_RUN = 3
@@ -189,6 +194,57 @@ def bus_trips(arrivals: DataFrame, labelled: DataFrame, stations: DataFrame) ->
     )
 
 
+def arrival_forecast(arrivals: DataFrame, stations: DataFrame, latest: int = 10) -> DataFrame:
+    """Per departure: when the bus reached the next station, and what earlier trips foretold.
+
+    The forecast is the median of the ``latest`` trips over the same stretch, by any bus, that
+    had ended when this one departed. Trips are numbered by their end within a stretch, so a
+    departure knows the number of the last trip before it and finds that trip's median by
+    equality, however busy the stretch.
+    """
+    order = ["arrived_at", "station_id"]
+    legs = with_previous(arrivals, ["bus_id"], order, ["station_id", "arrived_at", "departed_at"])
+    finished = (F.col("station_id") == F.col("prev_station_id") + 1) & (F.col("arrived_at") > F.col("prev_departed_at"))
+    trips = legs.where(finished).select(
+        "bus_id",
+        F.col("prev_station_id").alias("station_id"),
+        F.col("prev_arrived_at").alias("arrived_at"),
+        F.col("arrived_at").alias("next_arrived_at"),
+        seconds_between(F.col("arrived_at"), F.col("prev_departed_at")).alias("actual_seconds"),
+    )
+    terminus = stations.agg(F.max("station_id").alias("station_id"))
+    departures = arrivals.join(terminus, "station_id", "left_anti").join(trips, ["bus_id", *order], "left")
+
+    # Each departure stands at its own time and, if it became a trip, again at the trip's end.
+    marks = F.array(
+        F.struct(F.col("next_arrived_at").alias("at"), F.lit(False).alias("departs")),
+        F.struct(F.col("departed_at").alias("at"), F.lit(True).alias("departs")),
+    )
+    marked = departures.select(
+        "bus_id",
+        F.col("station_id").alias("from_station"),
+        "departed_at",
+        "next_arrived_at",
+        "actual_seconds",
+        F.inline(marks),
+    ).where(F.col("at").isNotNull())
+    marked = with_running_count(marked, ["from_station"], ["at", "departs", "bus_id"], ~F.col("departs"), "trip")
+    ended = marked.where(~F.col("departs"))
+    serves = F.explode(F.sequence(F.col("trip"), F.col("trip") + latest - 1)).alias("trip")
+    recent = ended.select("from_station", "actual_seconds", serves).groupBy("from_station", "trip").agg(
+        F.median("actual_seconds").alias("forecast_seconds"), F.count(F.lit(1)).alias("based_on")
+    )
+    return marked.where("departs").join(recent, ["from_station", "trip"], "left").select(
+        "bus_id",
+        "from_station",
+        "departed_at",
+        "next_arrived_at",
+        "actual_seconds",
+        "forecast_seconds",
+        F.coalesce("based_on", F.lit(0)).alias("based_on"),
+    )
+
+
 def bus_bunching(arrivals: DataFrame, gap_seconds: float = 120.0, min_visits: int = MIN_RUN) -> DataFrame:
     """Buses that follow closely behind the same other bus over at least three visits in a row.
 

@@ -65,6 +65,15 @@ def station_dimension(stations: DataFrame) -> DataFrame:
     )
 
 
+def station_revisions(revisions: DataFrame) -> DataFrame:
+    """One row per station of any revision, with its limit and points under each ``version``.
+
+    ``revisions`` holds the station dimension of every revision, each row with its ``version``.
+    """
+    rule = F.struct("version", F.struct("max_speed", "point_keys"))
+    return revisions.groupBy("station_id").agg(F.map_from_entries(F.collect_list(rule)).alias("rules"))
+
+
 def route_valid_points(stations: DataFrame) -> DataFrame:
     """Each station's valid positions as microdegree keys, one row per distinct key."""
     previous = F.coalesce(F.col("previous"), F.array())

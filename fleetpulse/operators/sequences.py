@@ -130,6 +130,21 @@ def with_run_start(
     )
 
 
+def with_running_count(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column, into: str = "running_count"
+) -> DataFrame:
+    """Adds ``into``: how many rows of the same key, up to and with this one, are ``counted``."""
+    keys = list(keys)
+    rows = sliced(df, keys, order[0]).withColumn("_one", counted.cast("long"))
+    per_slice = rows.groupBy(*keys, SLICE).agg(F.sum("_one").alias("_ones"))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(*keys, SLICE, F.coalesce(F.sum("_ones").over(before), F.lit(0)).alias("_before"))
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*_order_cols(order))
+    upto_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = _join_on_slice(rows.withColumn("_within", F.sum("_one").over(upto_here)), carried, keys)
+    return rows.withColumn(into, F.col("_before") + F.col("_within")).drop(SLICE, "_one", "_before", "_within")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two instants in seconds, fractions kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

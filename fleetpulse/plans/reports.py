@@ -269,6 +269,12 @@ def bus_trips(spark: SparkSession, base: str) -> DataFrame:
     return journeys.bus_trips(stored(journeys.station_arrivals(labelled), "visits"), labelled, feed.stations)
 
 
+def arrival_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The visits are stored first: the forecast reads them several times."""
+    feed = Feed(spark, base)
+    return journeys.arrival_forecast(stored(journeys.station_arrivals(feed.labelled), "visits"), feed.stations)
+
+
 def bus_bunching(spark: SparkSession, base: str) -> DataFrame:
     return journeys.bus_bunching(journeys.station_arrivals(Feed(spark, base).labelled))
 
