@@ -143,31 +143,33 @@ def find_personal_data(
     text: str = "text",
     disclosure: float = 0.5,
     contexts: int = 3,
+    into: str = "spans",
 ) -> DataFrame:
-    """The columns ``carry`` and ``spans``: kind, start, end (exclusive) and value of each find.
+    """The columns ``carry`` and ``into``: kind, start, end (exclusive) and value of each find.
 
     Offsets count code points; spans come by kind as in ``PATTERNS``, terms last, then by
     start. Null and empty texts have none; repeated rows each keep their row; an empty table
-    gives no rows; a carried column named ``spans`` is replaced.
+    gives no rows; a carried column named ``into`` is replaced, all others may have any name.
     """
-    carried = [c for c in carry if c != "spans"]
-    own_text = [] if text in carried else [F.col(text).alias("_text")]
-    whole = "_text" if own_text else text
-    rows = _with_pattern_spans(docs.select(*carried, *own_text), whole)
+    carried = {c: f"carried_{i}" for i, c in enumerate(carry) if c not in (text, into)}
+    rows = docs.select(F.col(text).alias("text"), *[F.col(c).alias(held) for c, held in carried.items()])
+    rows = _with_pattern_spans(rows, "text")
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
-    terms = disclosing_terms(rows.select(F.col(whole).alias("text"), "spans"), disclosure, contexts)
-    forms = rows.select("_row", F.explode(F.array_distinct(F.split(whole, _GAP))).alias("form"))
+    terms = disclosing_terms(rows.select("text", "spans"), disclosure, contexts)
+    forms = rows.select("_row", F.explode(F.array_distinct(F.split("text", _GAP))).alias("form"))
     marked = forms.withColumn("term", F.lower("form")).join(terms, "term", "left_semi").groupBy("_row")
     marked = marked.agg(F.array_join(F.sort_array(F.collect_set("form")), "|").alias("_forms"))
     marked = rows.join(stored(marked, "marked"), "_row", "left")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), "_forms", F.lit(f")(?!{_LETTER})"))
-    matches = F.regexp_extract_all(whole, pattern, F.lit(0))
+    matches = F.regexp_extract_all("text", pattern, F.lit(0))
     own = F.filter(
-        pattern_spans(F.col(whole), TERM, pattern, matches),
+        pattern_spans(F.col("text"), TERM, pattern, matches),
         lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
     )
     own = F.when(F.col("_forms").isNotNull(), own).otherwise(F.array().cast(_SPANS))
-    return marked.select(*carried, F.concat("spans", own).alias("spans"))
+    carried[text] = "text"
+    kept = [F.col(carried[c]).alias(c) for c in carry if c != into]
+    return marked.withColumn("spans", F.concat("spans", own)).select(*kept, F.col("spans").alias(into))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

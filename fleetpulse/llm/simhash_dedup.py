@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints within a few differing bits.
 
-Fingerprints that differ in at most ``bits`` bits agree on one of ``bits + 1`` bands, so
-they meet in that band's bucket. A bucket is searched through a hierarchical index: its
+Fingerprints that differ in at most ``bits`` bits leave at most ``bits`` bands unequal, so
+they agree on all others and meet in the bucket of those bands. More bands agree on more
+bits: the number of bands grows with the corpus, to keep the buckets small. A bucket is searched through a hierarchical index: its
 fingerprints are sorted by Gray rank, which puts alike ones side by side; an upper node
 keeps the bits all its members share, and a whole group is pruned as soon as the
 differences accumulated on the way down exceed the limit.
@@ -10,6 +11,7 @@ differences accumulated on the way down exceed the limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -113,22 +115,38 @@ def _linked(cell: dict[str, np.ndarray], bits: int) -> tuple[np.ndarray, np.ndar
     return codes[linked].view(np.int64), codes[roots[linked]].view(np.int64)
 
 
-def fingerprint_links(codes: DataFrame, bits: int = 4, cell_rows: int = 8192) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct ``code`` values within ``bits`` bits."""
-    width = 64 / (bits + 1)
-    edges = [round(i * width) for i in range(bits + 2)]
-    bands = F.array(
+def shared_bands(bits: int, bands: int) -> list[int]:
+    """Masks of the bits on which near fingerprints may agree: all choices of ``bands - bits`` bands."""
+    edges = [round(64 * i / bands) for i in range(bands + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(masks, bands - bits)]
+
+
+def bands_for(fingerprints: int, bits: int, bucket_rows: int) -> int:
+    """The fewest bands whose buckets hold at most ``bucket_rows`` evenly spread fingerprints."""
+    bands = bits + 1
+    while bands < 2 * bits and fingerprints > bucket_rows << (64 * (bands - bits) // bands):
+        bands += 1
+    return bands
+
+
+def fingerprint_links(
+    codes: DataFrame, bits: int = 4, cell_rows: int = 8192, bands: int | None = None
+) -> DataFrame:
+    """Links (``a``, ``b``) that connect all distinct ``code`` values within ``bits`` bits.
+
+    The number of ``bands`` follows from the number of codes unless given; it changes the
+    work, never the result.
+    """
+    masks = shared_bands(bits, bands or bands_for(codes.count(), bits, cell_rows))
+    signed = [mask - (mask >> 63 << 64) for mask in masks]
+    buckets = F.array(
         *[
-            F.struct(
-                F.lit(i).alias("band"),
-                F.shiftrightunsigned("code", low)
-                .bitwiseAND(F.lit((1 << (high - low)) - 1))
-                .alias("bucket"),
-            )
-            for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
+            F.struct(F.lit(i).alias("band"), F.col("code").bitwiseAND(F.lit(mask).cast("long")).alias("bucket"))
+            for i, mask in enumerate(signed)
         ]
     )
-    rows = codes.select("code", F.inline(bands))
+    rows = codes.select("code", F.inline(buckets))
     cells = into_cells(rows, ["band", "bucket"], "code", cell_rows)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
