@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads all that the one before kept. The stages before packing return the columns
-of ``documents``; texts change only where personal data is replaced.
+of ``documents``, whatever others it has beside ``doc_id`` and ``text``; texts change only
+where personal data is replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
@@ -22,42 +23,50 @@ from fleetpulse.llm.links import stored
 from fleetpulse.sources.tables import read_table
 
 
-def _row_key() -> Column:
-    """Name of a row that also tells rows of one doc_id, or of none, apart by their text."""
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that also tells rows of one doc_id, or of none, apart by their text."""
     number = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, "0")
-    return F.concat_ws(":", number, F.hex(F.xxhash64("text"))).alias("row_key")
+    key = _unused(docs, "row_key")
+    return docs.withColumn(key, F.concat_ws(":", number, F.hex(F.xxhash64("text")))), key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays ambiguous."""
-    model = language_id.fit(docs)
-    found = language_id.identify_languages(docs, model, "found_language")
-    known = F.col("found_language.lang") != language_id.UNDETERMINED
-    return found.where(known & ~F.col("found_language.ambiguous")).select(*docs.columns)
+    found = _unused(docs, "found_language")
+    docs_found = language_id.identify_languages(docs, language_id.fit(docs), found)
+    known = F.col(f"{found}.lang") != language_id.UNDETERMINED
+    return docs_found.where(known & ~F.col(f"{found}.ambiguous")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates, repeated rows once."""
-    keyed = docs.withColumn("row_key", _row_key())
-    groups = simhash_dedup.group_near_duplicates(keyed, "row_key")
-    first = stored(groups.where("row_key = component_id").select("row_key").distinct(), "first")
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    keyed, key = _keyed(docs)
+    groups = simhash_dedup.group_near_duplicates(keyed, key)
+    first = stored(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "first")
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    keyed = docs.withColumn("row_key", _row_key())
-    leaks = decontamination.find_passages(
-        keyed, read_table(spark, sf_dir, "benchmark"), "row_key"
-    )
-    leaks = stored(leaks.select("row_key").distinct(), "leaks")
-    return keyed.join(leaks, "row_key", "left_anti").drop("row_key")
+    keyed, key = _keyed(docs)
+    leaks = decontamination.find_passages(keyed, read_table(spark, sf_dir, "benchmark"), key)
+    leaks = stored(leaks.select(key).distinct(), "leaks")
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and remove terms that give it away."""
-    found = personal_data.find_personal_data(docs, docs.columns)
-    clean = personal_data.sanitised(F.col("text"), F.col("spans"))
+    spans = _unused(docs, "found_spans")
+    found = personal_data.find_personal_data(docs, docs.columns, into=spans)
+    clean = personal_data.sanitised(F.col("text"), F.col(spans))
     found = found.withColumn("text", clean)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
