@@ -35,3 +35,8 @@ def test_live_monitoring(spark, parts):
 
 def test_bronze_ingest(spark, parts):
     assert lake.bronze_ingest_job(spark, parts.base).count() == parts.messages.count() > 0
+
+
+def test_read_envelope_stream(spark, parts):
+    found = jobs.read_envelope_stream_job(spark, parts.base)
+    assert same_rows(found, parts.table(MESSAGES))
