@@ -40,3 +40,8 @@ def test_bronze_ingest(spark, parts):
 def test_read_envelope_stream(spark, parts):
     found = jobs.read_envelope_stream_job(spark, parts.base)
     assert same_rows(found, parts.table(MESSAGES))
+
+
+def test_live_window_metrics(spark, parts):
+    found = jobs.live_window_metrics_job(spark, parts.base)
+    assert same_rows(found, reports.bus_window_metrics(spark, parts.base))
