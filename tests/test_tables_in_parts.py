@@ -45,3 +45,8 @@ def test_read_envelope_stream(spark, parts):
 def test_live_window_metrics(spark, parts):
     found = jobs.live_window_metrics_job(spark, parts.base)
     assert same_rows(found, reports.bus_window_metrics(spark, parts.base))
+
+
+def test_read_payload_stream(spark, parts):
+    found = jobs.read_payload_stream_job(spark, parts.base)
+    assert same_rows(found, parts.bronze.select(*found.columns))
