@@ -50,3 +50,8 @@ def test_live_window_metrics(spark, parts):
 def test_read_payload_stream(spark, parts):
     found = jobs.read_payload_stream_job(spark, parts.base)
     assert same_rows(found, parts.bronze.select(*found.columns))
+
+
+def test_stream_current_fleet_state(spark, parts):
+    found = jobs.stream_current_fleet_state_job(spark, parts.base)
+    assert found.count() == parts.labelled.select("bus_id").distinct().count() > 0
