@@ -55,3 +55,8 @@ def test_read_payload_stream(spark, parts):
 def test_stream_current_fleet_state(spark, parts):
     found = jobs.stream_current_fleet_state_job(spark, parts.base)
     assert found.count() == parts.labelled.select("bus_id").distinct().count() > 0
+
+
+def test_stream_classified_events(spark, parts):
+    found = jobs.stream_classified_events_job(spark, parts.base)
+    assert same_rows(found, reports.classify_events(spark, parts.base))
