@@ -60,3 +60,8 @@ def test_stream_current_fleet_state(spark, parts):
 def test_stream_classified_events(spark, parts):
     found = jobs.stream_classified_events_job(spark, parts.base)
     assert same_rows(found, reports.classify_events(spark, parts.base))
+
+
+def test_stream_label_totals(spark, parts):
+    found = jobs.stream_label_totals_job(spark, parts.base)
+    assert same_rows(found, parts.labelled.groupBy("event_type").count())
