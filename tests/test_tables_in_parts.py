@@ -65,3 +65,8 @@ def test_stream_classified_events(spark, parts):
 def test_stream_label_totals(spark, parts):
     found = jobs.stream_label_totals_job(spark, parts.base)
     assert same_rows(found, parts.labelled.groupBy("event_type").count())
+
+
+def test_stream_rejects_quarantine(spark, parts):
+    found = jobs.stream_rejects_quarantine_job(spark, parts.base)
+    assert same_rows(found, reports.event_rejects(spark, parts.base))
