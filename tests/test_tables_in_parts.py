@@ -70,3 +70,8 @@ def test_stream_label_totals(spark, parts):
 def test_stream_rejects_quarantine(spark, parts):
     found = jobs.stream_rejects_quarantine_job(spark, parts.base)
     assert same_rows(found, reports.event_rejects(spark, parts.base))
+
+
+def test_stream_window_metrics_event_time(spark, parts):
+    found = jobs.stream_window_metrics_event_time_job(spark, parts.base)
+    assert same_rows(found, reports.bus_window_metrics(spark, parts.base))
