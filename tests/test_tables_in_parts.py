@@ -75,3 +75,8 @@ def test_stream_rejects_quarantine(spark, parts):
 def test_stream_window_metrics_event_time(spark, parts):
     found = jobs.stream_window_metrics_event_time_job(spark, parts.base)
     assert same_rows(found, reports.bus_window_metrics(spark, parts.base))
+
+
+def test_stream_window_metrics_processing_time(spark, parts):
+    found = jobs.stream_window_metrics_processing_time_job(spark, parts.base)
+    assert found.agg(F.sum("total_events")).first()[0] == parts.accepted.count() > 0
