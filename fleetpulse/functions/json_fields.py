@@ -39,8 +39,8 @@ PAYLOAD_SCHEMA = T.ArrayType(
 )
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_DECIMAL_TEXT = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)\s*$"
 
 
 def _end_mark(text: Column) -> Column:
@@ -135,13 +135,13 @@ def _is_number(k: Column) -> Column:
     return k.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def _is_string(k: Column) -> Column:
+def is_string(k: Column) -> Column:
     return k == "STRING"
 
 
 def as_string(field: Column, k: Column) -> Column:
     """The text of a JSON string field, verbatim; null for any other kind."""
-    return F.when(_is_string(k), field.cast("string"))
+    return F.when(is_string(k), field.cast("string"))
 
 
 def as_exact_int(field: Column, k: Column) -> Column:
@@ -154,10 +154,6 @@ def as_double(field: Column, k: Column) -> Column:
     return F.when(_is_number(k), field.try_cast("double"))
 
 
-def _stripped_text(field: Column) -> Column:
-    return F.regexp_replace(field.cast("string"), r"^\s+|\s+$", "")
-
-
 def coerce_id(field: Column, k: Column) -> Column:
     """Live-path id coercion.
 
@@ -165,9 +161,9 @@ def coerce_id(field: Column, k: Column) -> Column:
     space allowed) is read as that integer. Anything that does not fit in 32 bits,
     NaN, or other text gives null.
     """
-    text = _stripped_text(field)
+    text = field.cast("string")
     return F.when(_is_number(k), field.try_cast("double").try_cast("int")).when(
-        _is_string(k) & text.rlike(_INT_TEXT), text.try_cast("int")
+        is_string(k) & text.rlike(_INT_TEXT), text.try_cast("int")
     )
 
 
@@ -177,9 +173,9 @@ def coerce_measure(field: Column, k: Column) -> Column:
     A JSON number, or a string holding a decimal number, NaN or infinity (white
     space allowed), as a double; anything else gives null.
     """
-    text = _stripped_text(field)
+    text = field.cast("string")
     return F.when(_is_number(k), field.try_cast("double")).when(
-        _is_string(k) & text.rlike(_DECIMAL_TEXT), text.try_cast("double")
+        is_string(k) & text.rlike(_DECIMAL_TEXT), text.try_cast("double")
     )
 
 

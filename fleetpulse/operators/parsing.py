@@ -29,6 +29,7 @@ from fleetpulse.functions.json_fields import (
     fence,
     is_json_object,
     is_present,
+    is_string,
     kind,
     payload_elements,
     payload_fields,
@@ -74,6 +75,8 @@ REQUIRED_LIVE_FIELDS = (
     "acceleration_ms2",
 )
 
+INSTANT_FIELDS = ("timestamp", "ingestion_ts")
+
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ("not_object", "missing_field", "bad_id", "bad_station", "bad_number", "bad_timestamp")
 
@@ -81,12 +84,17 @@ def _kind_col(name: str) -> str:
     return f"_k_{name}"
 
 
+def _text_col(name: str) -> str:
+    return f"_t_{name}"
+
+
 def _parsed(bronze: DataFrame) -> DataFrame:
     """Key columns, broker time, payload text, the parsed payload and each field's JSON kind.
 
     Three projections: the parse, the payload's fields, then one kind per field. Later expressions refer
     to the kind columns, so each kind is computed once per row (Catalyst does not
-    inline a costly expression into several consumers).
+    inline a costly expression into several consumers). The texts of instants, which
+    reading them takes several looks at, are columns for the same reason.
     """
     parsed = bronze.select(
         *KEY_COLUMNS,
@@ -96,13 +104,21 @@ def _parsed(bronze: DataFrame) -> DataFrame:
     )
     fields = payload_fields(F.col("_elements"), F.col("value")).alias("p")
     parsed = parsed.select(*KEY_COLUMNS, "broker_ts", "value", fields)
-    return parsed.select("*", *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in WIRE_FIELDS])
+    return parsed.select(
+        "*",
+        *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in WIRE_FIELDS],
+        *[F.col("p")[name].try_cast("string").alias(_text_col(name)) for name in INSTANT_FIELDS],
+    )
 
 
 def _field(name: str) -> tuple[Column, Column]:
     return F.col("p")[name], F.col(_kind_col(name))
 
 
+def _instant(name: str) -> Column:
+    return parse_iso_instant(F.when(is_string(F.col(_kind_col(name))), F.col(_text_col(name))))
+
+
 def lenient_fields(prefix: str = "", only: Sequence[str] | None = None) -> list[Column]:
     """Lenient typed columns from ``_parsed`` rows (all ten, or the names in ``only``).
 
@@ -114,12 +130,12 @@ def lenient_fields(prefix: str = "", only: Sequence[str] | None = None) -> list[
         as_exact_int(*_field("bus_id")).alias(prefix + "bus_id"),
         as_exact_int(*_field("driver_id")).alias(prefix + "driver_id"),
         as_exact_int(*_field("next_station")).alias(prefix + "next_station"),
-        parse_iso_instant(as_string(*_field("timestamp"))).alias(prefix + "event_ts"),
+        _instant("timestamp").alias(prefix + "event_ts"),
         as_double(*_field("lat")).alias(prefix + "lat"),
         as_double(*_field("lon")).alias(prefix + "lon"),
         as_double(*_field("speed_kmh")).alias(prefix + "speed_kmh"),
         as_double(*_field("acceleration_ms2")).alias(prefix + "acceleration_ms2"),
-        parse_iso_instant(as_string(*_field("ingestion_ts"))).alias(prefix + "ingestion_ts"),
+        _instant("ingestion_ts").alias(prefix + "ingestion_ts"),
     ]
     if only is None:
         return columns
@@ -164,7 +180,7 @@ def strict_outcomes(bronze: DataFrame, station_dim: DataFrame, with_lenient: boo
         coerce_id(*_field("bus_id")).alias("bus_id"),
         coerce_id(*_field("driver_id")).alias("driver_id"),
         as_exact_int(*_field("next_station")).alias("next_station"),
-        parse_iso_instant(as_string(*_field("timestamp"))).alias("event_ts"),
+        _instant("timestamp").alias("event_ts"),
         as_double(*_field("lat")).alias("lat"),
         as_double(*_field("lon")).alias("lon"),
         coerce_measure(*_field("speed_kmh")).alias("speed_kmh"),

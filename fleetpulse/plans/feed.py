@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import classify, envelopes, parsing, quality, route, status
-from fleetpulse.session import keep_last_of_repeated_names, use_utc
+from fleetpulse.session import compile_long_steps, keep_last_of_repeated_names, use_utc
 from fleetpulse.sources.tables import read_table, spread
 
 MESSAGES = "bus_messages"
@@ -29,6 +29,7 @@ class Feed:
         self.base = base
         use_utc(spark)
         keep_last_of_repeated_names(spark)
+        compile_long_steps(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)

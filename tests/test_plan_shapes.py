@@ -3,8 +3,11 @@ map-side partial aggregation, and per-task limits before top-n shuffles."""
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 from fleetpulse.plans import reports
+from fleetpulse.plans.feed import Feed
 
 
 def plan_of(df) -> str:
@@ -19,6 +22,16 @@ def test_labelling_is_one_parse_and_one_broadcast_join(spark):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_instants_are_taken_from_the_payload_once(spark):
+    plan = plan_of(Feed(spark, data_dir("sf0.001")).lenient_only("event_ts"))
+    assert len(re.findall(r"\.timestamp as string\)", plan)) == 1
+
+
+def test_long_steps_are_compiled(spark):
+    Feed(spark, data_dir("sf0.001"))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_window_metrics_shuffle_once_after_partial_aggregation(spark):
     plan = plan_of(reports.bus_window_metrics(spark, data_dir("sf0.001")))
     main = plan.split("BroadcastExchange")[0]
