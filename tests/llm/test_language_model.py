@@ -34,6 +34,17 @@ def test_every_word_has_a_class_of_its_language(corpus):
     assert sum(min(pair) for pair in of.values()) < 0.02 * len(rows)
 
 
+def test_words_among_rare_ones_join_the_class_of_the_nearest_common_words(spark):
+    """In these made-up texts, the middle one of three rare words never stands beside a common word."""
+    texts = [f"{a} {b} " * 20 + f"{a} x{i}{a} mid{i}{a} y{i}{a} {b}" for i in range(40) for a, b in (("ba", "do"), ("sel", "tor"))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    _, lexicon = class_lm.fit(docs, classes=5, core_words=4)
+    of = {bytes(r["word"]).decode(): r["member"] for r in lexicon.collect()}
+    assert len(of) == 5 + 2 * 3 * 40
+    one, other = ({of[f"mid{i}{a}"] for i in range(40)} for a in ("ba", "sel"))
+    assert len(one) == len(other) == 1 and one != other
+
+
 @pytest.mark.parametrize("table", [5, 100_000])
 def test_score_is_the_sum_of_moves_and_emissions(corpus, table):
     texts, docs = corpus
