@@ -10,12 +10,18 @@ A payload is parsed once with ``from_json`` into a struct whose fields are
   ``"12"`` or ``12.0`` as an id become null;
 * the strict (live) policy coerces ids and measures, even from strings.
 
+Reading values out of variants is slow, and nearly all payloads hold each field in
+its declared kind. ``plain_fields`` reads those with a typed schema; only the other
+payloads need variants.
+
 Everything stays a SQL expression, so the parse runs inside whole-stage codegen
 and Catalyst prunes fields nobody reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +44,23 @@ PAYLOAD_SCHEMA = T.ArrayType(
     T.StructType([T.StructField(name, T.VariantType()) for name in WIRE_FIELDS])
 )
 
+# The kind that each field is declared to have.
+_DECLARED = {
+    "bus_id": T.IntegerType(),
+    "driver_id": T.IntegerType(),
+    "next_station": T.IntegerType(),
+    "lat": T.DoubleType(),
+    "lon": T.DoubleType(),
+    "speed_kmh": T.DoubleType(),
+    "acceleration_ms2": T.DoubleType(),
+}
+_UNREADABLE = "_corrupt_record"
+_ENDS_WITH_ONLY_BRACE = r"^[^}]*+\}\z"
+
+# What a text field may hold when the JSON value was a number, a constant or an array, and not a
+# string. A bare NaN or infinity comes in quotes.
+_BARE_VALUE = r"^([\[\"]|([-+.0-9eE]*|true|false)$)"
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL_TEXT = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)\s*$"
@@ -57,6 +80,30 @@ def _has_no_json_number(text: Column) -> Column:
     return text.rlike(_NO_JSON_NUMBER) & outside_strings.rlike(_NO_JSON_NUMBER)
 
 
+def typed_payload(text: Column, names: Sequence[str] = WIRE_FIELDS) -> Column:
+    """The named fields read as their declared types, for ``plain_fields`` to judge."""
+    fields = [T.StructField(name, _DECLARED.get(name, T.StringType())) for name in names]
+    schema = T.StructType([*fields, T.StructField(_UNREADABLE, T.StringType())])
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNREADABLE})
+
+
+def plain_fields(typed: Column, text: Column, names: Sequence[str] = WIRE_FIELDS) -> Column:
+    """The ``typed_payload`` of a text that surely is one JSON object with each named field in its
+    declared kind; null for any other text, which may still be an object.
+
+    The only closing brace of such a text is its last character, so nothing follows the object.
+    Ids are integers, measures finite numbers and the event id a string that is no number.
+    """
+    plain = typed[_UNREADABLE].isNull() & text.rlike(_ENDS_WITH_ONLY_BRACE)
+    for name in names:
+        plain = plain & typed[name].isNotNull()
+        if _DECLARED.get(name) == T.DoubleType():
+            plain = plain & (F.abs(typed[name]) < F.lit(float("inf")))
+    if "event_id" in names:
+        plain = plain & ~typed["event_id"].rlike(_BARE_VALUE)
+    return F.when(plain & ~_has_no_json_number(text), typed)
+
+
 def payload_elements(text: Column) -> Column:
     """Parse payload text once, as the first element of an array that a mark of its own ends.
 

@@ -8,13 +8,13 @@
   strings. Every other row gets the first reason it fails, so accepted rows and
   rejects partition the input exactly.
 
-Both read bronze-shaped rows (``value`` as text plus broker coordinates) and parse
-each payload once.
+Both read bronze-shaped rows (``value`` as text plus broker coordinates) and share
+one parse, in which the policies differ only for payloads that are not as declared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from fleetpulse.functions.json_fields import (
     kind,
     payload_elements,
     payload_fields,
+    plain_fields,
+    typed_payload,
 )
 from fleetpulse.functions.timefmt import parse_iso_instant
 
@@ -88,26 +90,29 @@ def _text_col(name: str) -> str:
     return f"_t_{name}"
 
 
-def _parsed(bronze: DataFrame) -> DataFrame:
-    """Key columns, broker time, payload text, the parsed payload and each field's JSON kind.
+def _parsed(bronze: DataFrame, names: Sequence[str] = WIRE_FIELDS) -> DataFrame:
+    """Key columns, broker time, payload text and the parsed payload with the named fields.
 
-    Three projections: the parse, the payload's fields, then one kind per field. Later expressions refer
+    A payload with all these fields in their declared kinds is in ``plain``. Any other is in ``p``,
+    as variants, with one column per field for its JSON kind. Later expressions refer
     to the kind columns, so each kind is computed once per row (Catalyst does not
     inline a costly expression into several consumers). The texts of instants, which
     reading them takes several looks at, are columns for the same reason.
     """
+    value, plain = F.col("value"), F.col("plain")
     parsed = bronze.select(
-        *KEY_COLUMNS,
-        F.col("timestamp").alias("broker_ts"),
-        "value",
-        payload_elements(F.col("value")).alias("_elements"),
+        *KEY_COLUMNS, F.col("timestamp").alias("broker_ts"), "value", typed_payload(value, names).alias("_typed")
     )
-    fields = payload_fields(F.col("_elements"), F.col("value")).alias("p")
-    parsed = parsed.select(*KEY_COLUMNS, "broker_ts", "value", fields)
+    kept = [*KEY_COLUMNS, "broker_ts", "value"]
+    parsed = parsed.select(*kept, plain_fields(F.col("_typed"), value, names).alias("plain"))
+    parsed = parsed.select(*kept, "plain", F.when(plain.isNull(), payload_elements(value)).alias("_elements"))
+    fields = F.when(plain.isNull(), payload_fields(F.col("_elements"), value))
+    parsed = parsed.select(*kept, "plain", fields.alias("p"))
+    texts = [name for name in INSTANT_FIELDS if name in names]
     return parsed.select(
         "*",
-        *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in WIRE_FIELDS],
-        *[F.col("p")[name].try_cast("string").alias(_text_col(name)) for name in INSTANT_FIELDS],
+        *[kind(F.col("p")[name]).alias(_kind_col(name)) for name in names],
+        *[F.coalesce(plain[name], F.col("p")[name].try_cast("string")).alias(_text_col(name)) for name in texts],
     )
 
 
@@ -115,8 +120,19 @@ def _field(name: str) -> tuple[Column, Column]:
     return F.col("p")[name], F.col(_kind_col(name))
 
 
+def _read(name: str, otherwise: Callable[[Column, Column], Column]) -> Column:
+    """A field as declared, or what ``otherwise`` makes of its variant and kind."""
+    return F.coalesce(F.col("plain")[name], otherwise(*_field(name)))
+
+
+def _measure(name: str, otherwise: Callable[[Column, Column], Column]) -> Column:
+    """As ``_read``; a plain minus zero becomes zero, as in a variant."""
+    return F.coalesce(F.col("plain")[name] + F.lit(0.0), otherwise(*_field(name)))
+
+
 def _instant(name: str) -> Column:
-    return parse_iso_instant(F.when(is_string(F.col(_kind_col(name))), F.col(_text_col(name))))
+    is_text = F.col("plain").isNotNull() | is_string(F.col(_kind_col(name)))
+    return F.when(is_text, parse_iso_instant(F.col(_text_col(name))))
 
 
 def lenient_fields(prefix: str = "", only: Sequence[str] | None = None) -> list[Column]:
@@ -125,21 +141,19 @@ def lenient_fields(prefix: str = "", only: Sequence[str] | None = None) -> list[
     A field keeps its value only when it has the declared JSON kind; a payload
     that is not an object has no fields, so all its columns are null.
     """
-    columns = [
-        as_string(*_field("event_id")).alias(prefix + "event_id"),
-        as_exact_int(*_field("bus_id")).alias(prefix + "bus_id"),
-        as_exact_int(*_field("driver_id")).alias(prefix + "driver_id"),
-        as_exact_int(*_field("next_station")).alias(prefix + "next_station"),
-        _instant("timestamp").alias(prefix + "event_ts"),
-        as_double(*_field("lat")).alias(prefix + "lat"),
-        as_double(*_field("lon")).alias(prefix + "lon"),
-        as_double(*_field("speed_kmh")).alias(prefix + "speed_kmh"),
-        as_double(*_field("acceleration_ms2")).alias(prefix + "acceleration_ms2"),
-        _instant("ingestion_ts").alias(prefix + "ingestion_ts"),
-    ]
-    if only is None:
-        return columns
-    return [c for c, name in zip(columns, LENIENT_COLUMNS[3:]) if name in only]
+    columns = {
+        "event_id": lambda: _read("event_id", as_string),
+        "bus_id": lambda: _read("bus_id", as_exact_int),
+        "driver_id": lambda: _read("driver_id", as_exact_int),
+        "next_station": lambda: _read("next_station", as_exact_int),
+        "event_ts": lambda: _instant("timestamp"),
+        "lat": lambda: _measure("lat", as_double),
+        "lon": lambda: _measure("lon", as_double),
+        "speed_kmh": lambda: _measure("speed_kmh", as_double),
+        "acceleration_ms2": lambda: _measure("acceleration_ms2", as_double),
+        "ingestion_ts": lambda: _instant("ingestion_ts"),
+    }
+    return [read().alias(prefix + name) for name, read in columns.items() if only is None or name in only]
 
 
 def parse_lenient(bronze: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -149,7 +163,10 @@ def parse_lenient(bronze: DataFrame, only: Sequence[str] | None = None) -> DataF
     filters from re-running the parse but also stops column pruning, so naming the
     fields here is what lets Catalyst drop the others (and prune the JSON schema).
     """
-    return fence(_parsed(bronze).select(*KEY_COLUMNS, *lenient_fields(only=only), "broker_ts", "value"))
+    names = [
+        field for field in WIRE_FIELDS if only is None or ("event_ts" if field == "timestamp" else field) in only
+    ]
+    return fence(_parsed(bronze, names).select(*KEY_COLUMNS, *lenient_fields(only=only), "broker_ts", "value"))
 
 
 def parse_events_lenient(bronze: DataFrame) -> DataFrame:
@@ -166,7 +183,8 @@ def strict_outcomes(bronze: DataFrame, station_dim: DataFrame, with_lenient: boo
     keys the labelling needs, so no later join is required. ``with_lenient`` also
     returns the lenient columns, prefixed ``l_``, from the same single parse.
     """
-    parsed = _parsed(bronze)
+    names = WIRE_FIELDS if with_lenient else ("event_id", *REQUIRED_LIVE_FIELDS)
+    parsed, plain = _parsed(bronze, names), F.col("plain").isNotNull()
     present = F.lit(True)
     for name in REQUIRED_LIVE_FIELDS:
         present = present & is_present(F.col(_kind_col(name)))
@@ -174,17 +192,17 @@ def strict_outcomes(bronze: DataFrame, station_dim: DataFrame, with_lenient: boo
         *KEY_COLUMNS,
         "broker_ts",
         "value",
-        is_json_object(F.col("p")).alias("_object"),
-        present.alias("_present"),
-        as_string(*_field("event_id")).alias("event_id"),
-        coerce_id(*_field("bus_id")).alias("bus_id"),
-        coerce_id(*_field("driver_id")).alias("driver_id"),
-        as_exact_int(*_field("next_station")).alias("next_station"),
+        (plain | is_json_object(F.col("p"))).alias("_object"),
+        (plain | present).alias("_present"),
+        _read("event_id", as_string).alias("event_id"),
+        _read("bus_id", coerce_id).alias("bus_id"),
+        _read("driver_id", coerce_id).alias("driver_id"),
+        _read("next_station", as_exact_int).alias("next_station"),
         _instant("timestamp").alias("event_ts"),
-        as_double(*_field("lat")).alias("lat"),
-        as_double(*_field("lon")).alias("lon"),
-        coerce_measure(*_field("speed_kmh")).alias("speed_kmh"),
-        coerce_measure(*_field("acceleration_ms2")).alias("acceleration_ms2"),
+        _measure("lat", as_double).alias("lat"),
+        _measure("lon", as_double).alias("lon"),
+        _measure("speed_kmh", coerce_measure).alias("speed_kmh"),
+        _measure("acceleration_ms2", coerce_measure).alias("acceleration_ms2"),
         *(lenient_fields("l_") if with_lenient else []),
     )
     typed = fence(typed)

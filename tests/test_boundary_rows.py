@@ -14,6 +14,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.json_fields import plain_fields, typed_payload
 from fleetpulse.operators import classify, parsing, quality, route
 from fleetpulse.session import keep_last_of_repeated_names
 
@@ -78,6 +79,14 @@ CASES = [
     # Present but no id.
     ('"bus_id": {"a": 1, "a": 2}', "bad_id", False),
     ('"driver_id": [1]', "bad_id", True),
+    # A repeated name counts as its last value says, whatever its kind.
+    ('"bus_id": 7, "bus_id": "x"', "bad_id", False),
+    ('"speed_kmh": "x", "speed_kmh": 70.5', "OVERSPEED", True),
+    ('"event_id": 12', "NORMAL", False),
+    ('"event_id": -Infinity', "NORMAL", False),
+    ('"event_id": [1]', "NORMAL", False),
+    ('"bus_id": 3000000000', "bad_id", False),
+    ('"bus_id": 1.5', "NORMAL", False),
 ]
 
 
@@ -136,6 +145,14 @@ def outcomes(spark):
     return labels, rejects, kept
 
 
+def test_only_payloads_as_declared_are_plain(spark):
+    changes = [{}, {"speed_kmh": 40}, {"event_id": "12"}, '"event_id": 12', '"bus_id": 7, "bus_id": "x"', "+{}", '"lat": NaN']
+    rows = spark.createDataFrame([(i, _payload(change)) for i, change in enumerate(changes)], "i int, value string")
+    typed = rows.select("i", "value", typed_payload(F.col("value")).alias("typed"))
+    plain = typed.where(plain_fields(F.col("typed"), F.col("value")).isNotNull())
+    assert {row["i"] for row in plain.collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("case", range(len(CASES)))
 def test_boundary_row(outcomes, case):
     labels, rejects, kept = outcomes
