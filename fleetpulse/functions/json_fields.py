@@ -55,7 +55,10 @@ _DECLARED = {
     "acceleration_ms2": T.DoubleType(),
 }
 _UNREADABLE = "_corrupt_record"
-_ENDS_WITH_ONLY_BRACE = r"^[^}]*+\}\z"
+
+# Text whose only closing brace is its last character, and which has no plus where a number could begin
+# and no "-I". More than eight of these signs elsewhere are left to the full check.
+_SIMPLE_OBJECT = r"^[^}+I]*+(?:(?:(?<![:,\[\s])\+|(?<!-)I)[^}+I]*+){0,8}+\}\z"
 
 # What a text field may hold when the JSON value was a number, a constant or an array, and not a
 # string. A bare NaN or infinity comes in quotes.
@@ -94,14 +97,14 @@ def plain_fields(typed: Column, text: Column, names: Sequence[str] = WIRE_FIELDS
     The only closing brace of such a text is its last character, so nothing follows the object.
     Ids are integers, measures finite numbers and the event id a string that is no number.
     """
-    plain = typed[_UNREADABLE].isNull() & text.rlike(_ENDS_WITH_ONLY_BRACE)
+    plain = typed[_UNREADABLE].isNull() & text.rlike(_SIMPLE_OBJECT)
     for name in names:
         plain = plain & typed[name].isNotNull()
         if _DECLARED.get(name) == T.DoubleType():
             plain = plain & (F.abs(typed[name]) < F.lit(float("inf")))
     if "event_id" in names:
         plain = plain & ~typed["event_id"].rlike(_BARE_VALUE)
-    return F.when(plain & ~_has_no_json_number(text), typed)
+    return F.when(plain, typed)
 
 
 def payload_elements(text: Column) -> Column:

@@ -85,6 +85,9 @@ CASES = [
     ('"event_id": 12', "NORMAL", False),
     ('"event_id": -Infinity', "NORMAL", False),
     ('"event_id": [1]', "NORMAL", False),
+    ('"timestamp": -INF', "not_object", False),
+    ('"firmware":\n +5', "not_object", False),
+    ({"firmware": "I+I+I+I+I+I+I"}, "NORMAL", True),
     ('"bus_id": 3000000000', "bad_id", False),
     ('"bus_id": 1.5', "NORMAL", False),
 ]
