@@ -40,10 +40,10 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _replay(feed: Feed, root: str) -> DataFrame:
-    """The stored topic as a stream of micro-batches in broker order."""
-    write_in_broker_order(feed.table(MESSAGES), f"{root}/topic", REPLAY_BATCHES)
+    """The stored topic as a stream of micro-batches in broker order, each read by all cores."""
     cores = feed.spark.sparkContext.defaultParallelism
-    return read_envelope_stream(feed.spark, f"{root}/topic", max_files_per_trigger=1, spread_to=cores)
+    write_in_broker_order(feed.table(MESSAGES), f"{root}/topic", REPLAY_BATCHES, files_per_piece=cores)
+    return read_envelope_stream(feed.spark, f"{root}/topic", max_files_per_trigger=cores)
 
 
 def read_payload_stream_job(spark: SparkSession, base: str) -> DataFrame:

@@ -103,6 +103,22 @@ def test_incremental_metrics_take_each_message_once(spark, scratch_dir):
     assert rows_of(log.table(spark)) == once and log.rows(spark).count() == len(once)
 
 
+def test_every_core_reads_its_own_files_of_a_replayed_span(spark, scratch_dir):
+    spans, cores = [], spark.sparkContext.defaultParallelism
+
+    def note(batch, batch_id):
+        files = F.count_distinct("file").alias("files")
+        spans.append(batch.agg(F.min("timestamp"), F.max("timestamp"), files, F.count("*")).first())
+
+    topic = jobs._replay(Feed(spark, data_dir(SMALL)), scratch_dir).withColumn("file", F.input_file_name())
+    checkpoint = f"{scratch_dir}/_checkpoint"
+    writer = topic.writeStream.foreachBatch(note).option("checkpointLocation", checkpoint)
+    run_to_end(writer.trigger(availableNow=True).start())
+    assert [span["files"] for span in spans] == [cores] * jobs.REPLAY_BATCHES
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(span[3] for span in spans) == Feed(spark, data_dir(SMALL)).messages.count()
+
+
 def test_compaction_leaves_one_row_per_key(spark):
     base = data_dir(SMALL)
     feed = Feed(spark, base)
